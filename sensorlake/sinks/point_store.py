@@ -57,14 +57,19 @@ def store_rows_from_points(
     )
 
 
-def append_to_store(rows: DataFrame, store_path: str) -> None:
-    """Append store rows, partitioned by measurement and UTC date."""
+def append_to_store(rows: DataFrame, store_path: str, writer: str = "main") -> None:
+    """Append store rows, partitioned by measurement and UTC date.
+
+    Each concurrent writer (for example the readings and the smoke query)
+    appends under its own ``writer=<name>`` folder, so their output commits
+    never share a temporary folder; readers see all writers as one table.
+    """
     (
         _store_rows(rows)
         .withColumn("date", utc_day(F.col("time")))
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(store_path)
+        .parquet(f"{store_path.rstrip('/')}/writer={writer}")
     )
 
 
@@ -79,7 +84,10 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """All stored rows (every write, not yet reduced), in store columns."""
     if not _exists(spark, store_path):
         return spark.createDataFrame([], POINT_STORE)
-    schema = T.StructType(POINT_STORE.fields + [T.StructField("date", T.DateType())])
+    schema = T.StructType(
+        POINT_STORE.fields
+        + [T.StructField("writer", T.StringType()), T.StructField("date", T.DateType())]
+    )
     raw = spark.read.schema(schema).option("basePath", store_path).parquet(store_path)
     return raw.select(*STORE_COLUMNS)
 
@@ -134,7 +142,7 @@ def compact_store(spark: SparkSession, store_path: str) -> str:
     kept = latest_points(read_store(spark, store_path), keep_store_columns=True)
     token = uuid.uuid4().hex[:12]
     staging = f"{store_path.rstrip('/')}.compacting-{token}"
-    append_to_store(kept.select(*STORE_COLUMNS), staging)
+    append_to_store(kept.select(*STORE_COLUMNS), staging, writer="compacted")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     live = jvm.org.apache.hadoop.fs.Path(store_path)

@@ -44,7 +44,10 @@ class JobPaths:
     checkpoints: str
 
 
-def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def start_batch_query(
+    stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str
+) -> StreamingQuery:
+    """Start a ``foreachBatch`` query with its own checkpoint location."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -90,7 +93,7 @@ def readings_batch_handler(
                 for more in outputs[1:]:
                     points = points.unionByName(more)
                 append_to_store(
-                    store_rows_from_points(points, generation, "partition", "offset"), paths.store
+                    store_rows_from_points(points, generation, "partition", "offset"), paths.store, "readings"
                 )
             append_new_records(quarantine(decoded), paths.quarantine)
         finally:
@@ -99,11 +102,16 @@ def readings_batch_handler(
     return handle
 
 
+def smoke_alert_stream(records: DataFrame) -> DataFrame:
+    """Smoke-topic records as alerts with event time declared."""
+    return alerts_event_time(smoke_alerts(smoke_messages(records)))
+
+
 def smoke_batch_handler(paths: JobPaths, generation: int = 0):
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = batch.dropDuplicates(RECORD_POSITION)
         points = smoke_points(alerts, carry=RECORD_POSITION)
-        append_to_store(store_rows_from_points(points, generation, "partition", "offset"), paths.store)
+        append_to_store(store_rows_from_points(points, generation, "partition", "offset"), paths.store, "smoke")
 
     return handle
 
@@ -124,7 +132,7 @@ def start_readings_job(
     handle = readings_batch_handler(
         paths, temperature=temperature, pressure_table=pressure_table, generation=generation
     )
-    return _start(stream, handle, f"{paths.checkpoints}/readings", available_now, name)
+    return start_batch_query(stream, handle, f"{paths.checkpoints}/readings", available_now, name)
 
 
 def start_smoke_job(
@@ -136,8 +144,8 @@ def start_smoke_job(
     name: str = "smoke_points",
 ) -> StreamingQuery:
     """Start the smoke query: one alert point per smoke message."""
-    stream = alerts_event_time(smoke_alerts(smoke_messages(records)))
-    return _start(stream, smoke_batch_handler(paths, generation), f"{paths.checkpoints}/smoke", available_now, name)
+    stream = smoke_alert_stream(records)
+    return start_batch_query(stream, smoke_batch_handler(paths, generation), f"{paths.checkpoints}/smoke", available_now, name)
 
 
 def run_telemetry_job(
@@ -204,7 +212,7 @@ def land_decoded_readings(
         finally:
             decoded.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now, "land_decoded_readings")
+    return start_batch_query(stream, handle, checkpoint, available_now, "land_decoded_readings")
 
 
 def land_stream(
@@ -229,7 +237,7 @@ def land_stream(
         rows = transform(batch) if transform else batch
         append_new_records(rows, target, partition_col=partition_col, offset_col=offset_col)
 
-    return _start(stream, handle, checkpoint, available_now, name)
+    return start_batch_query(stream, handle, checkpoint, available_now, name)
 
 
 def write_downsampled_points(
@@ -248,9 +256,9 @@ def write_downsampled_points(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         points = temperature_points(batch, carry=())
-        append_to_store(store_rows_from_points(points, generation, None, None), store)
+        append_to_store(store_rows_from_points(points, generation, None, None), store, "downsample")
 
-    return _start(window_means, handle, checkpoint, available_now, "downsample_points")
+    return start_batch_query(window_means, handle, checkpoint, available_now, "downsample_points")
 
 
 def collect_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
