@@ -10,15 +10,21 @@ from sensorlake.schemas import READING_FEED
 FEED_KEY = ["source_partition", "source_offset"]
 
 
-def drop_replayed_records(feed: DataFrame) -> DataFrame:
+def drop_replayed_records(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per feed position ``(source_partition, source_offset)``.
 
     A consumer restart lands a run of records again as exact copies at the
     same position, so any copy may be kept.  Re-sent readings sit at new
-    positions and are kept.  The shuffle is on the position, which spreads
-    evenly however skewed the sensors are, and is combined map-side first.
+    positions and are kept.
+
+    Because copies are equal in every column, the rows are reduced with a
+    plain ``distinct`` over the wanted ``columns`` plus the position: a hash
+    aggregation on a narrow projection, combined map-side before the
+    shuffle, which spreads evenly however skewed the sensors are.
     """
-    return feed.dropDuplicates(FEED_KEY)
+    if columns:
+        feed = feed.select(*dict.fromkeys([*columns, *FEED_KEY]))
+    return feed.distinct()
 
 
 def readings_unique_by_id(feed: DataFrame) -> DataFrame:

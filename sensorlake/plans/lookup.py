@@ -13,6 +13,9 @@ from sensorlake.operators.points import pressure_points as to_pressure_points
 from sensorlake.plans.readings import _FEED, distinct_feed
 from sensorlake.sources.pressure import pressure_table
 
+# Feed columns a lookup reads, besides the feed position.
+LOOKUP_INPUT = ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"]
+
 
 def _table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pressure_table(spark, tables_dir=tables_dir)
@@ -46,7 +49,7 @@ _KEYED_FEED = f"""
 
 
 def lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.lookup_pressure(distinct_feed(spark, tables_dir), _table(spark, tables_dir))
+    return lookup.lookup_pressure(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
 
 
 LOOKUP_PRESSURE_SQL = f"""
@@ -57,7 +60,7 @@ FROM {_KEYED_FEED} f LEFT JOIN {_PICKED} p ON f.k = p.sensor_id
 
 
 def lookup_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.lookup_outcome_counts(distinct_feed(spark, tables_dir), _table(spark, tables_dir))
+    return lookup.lookup_outcome_counts(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
 
 
 LOOKUP_OUTCOME_COUNTS_SQL = f"""
@@ -75,7 +78,7 @@ GROUP BY t.outcome
 
 
 def invalid_sensor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.invalid_sensor_ids(distinct_feed(spark, tables_dir))
+    return lookup.invalid_sensor_ids(distinct_feed(spark, tables_dir, LOOKUP_INPUT))
 
 
 INVALID_SENSOR_IDS_SQL = f"""
@@ -106,7 +109,7 @@ GROUP BY m.sensor_id, m.rows, m.max_version
 
 
 def pressure_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    looked_up = lookup.join_pressure(distinct_feed(spark, tables_dir), _table(spark, tables_dir))
+    looked_up = lookup.join_pressure(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
     return to_pressure_points(looked_up)
 
 
@@ -119,7 +122,7 @@ FROM ({LOOKUP_PRESSURE_SQL})
 
 
 def lookup_pressure_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.lookup_pressure_as_of(distinct_feed(spark, tables_dir), _table(spark, tables_dir))
+    return lookup.lookup_pressure_as_of(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
 
 
 LOOKUP_PRESSURE_AS_OF_SQL = f"""

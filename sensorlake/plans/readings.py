@@ -25,9 +25,14 @@ def reading_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in READING_FEED])
 
 
-def distinct_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per feed record (restart copies removed)."""
-    return records.drop_replayed_records(reading_feed(spark, tables_dir))
+def distinct_feed(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per feed record (restart copies removed), with ``columns``
+    and the feed position, or every column when none are named."""
+    return records.drop_replayed_records(reading_feed(spark, tables_dir), columns)
+
+
+VALUE_COLUMNS = ["sensor_id", "reading_timestamp", "reading_value"]
+SIX_FIELDS = READING_FEED.fieldNames()[:6]
 
 
 # -- record identity ---------------------------------------------------------
@@ -65,7 +70,7 @@ _FEED = "(SELECT DISTINCT ON (source_partition, source_offset) * FROM reading_fe
 
 
 def temperature_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return to_temperature_points(distinct_feed(spark, tables_dir))
+    return to_temperature_points(distinct_feed(spark, tables_dir, VALUE_COLUMNS))
 
 
 TEMPERATURE_POINTS_SQL = f"""
@@ -78,7 +83,7 @@ FROM {_FEED}
 
 def readings_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading as one line of JSON with the six reading fields."""
-    feed = distinct_feed(spark, tables_dir)
+    feed = distinct_feed(spark, tables_dir, SIX_FIELDS)
     text = reading_json(*[F.col(c) for c in READING_FEED.fieldNames()[:6]])
     return feed.select("source_partition", "source_offset", text.alias("text"))
 
@@ -87,15 +92,15 @@ def readings_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_average_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.window_means(distinct_feed(spark, tables_dir), "1 hour")
+    return windows.window_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "1 hour")
 
 
 def window_average_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.window_means(distinct_feed(spark, tables_dir), "1 hour", "15 minutes")
+    return windows.window_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "1 hour", "15 minutes")
 
 
 def window_average_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.session_means(distinct_feed(spark, tables_dir), "30 minutes")
+    return windows.session_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "30 minutes")
 
 
 _WINDOW_OUT = """sensor_id, reading_timestamp, reading_value, CAST(0 AS BIGINT) AS reading_id,
@@ -156,7 +161,7 @@ def daily_mean_temperature_points(spark: SparkSession, tables_dir: str) -> DataF
     The day is a one-day tumbling window, so the point's time is the next UTC
     midnight.
     """
-    feed = distinct_feed(spark, tables_dir)
+    feed = distinct_feed(spark, tables_dir, VALUE_COLUMNS)
     daily = (
         windows.with_values(feed)
         .groupBy("sensor_id", utc_day_end(F.col("reading_timestamp")).alias("day_end"))
@@ -185,7 +190,9 @@ GROUP BY sensor_id, 2
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.late_readings(distinct_feed(spark, tables_dir))
+    return lateness.late_readings(
+        distinct_feed(spark, tables_dir, ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"])
+    )
 
 
 LATE_READINGS_SQL = f"""
@@ -203,8 +210,10 @@ WHERE w IS NOT NULL AND epoch_us(reading_timestamp) < w
 
 
 def approx_distinct_sensors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_sensors_daily(distinct_feed(spark, tables_dir))
+    return sketches.approx_distinct_sensors_daily(
+        distinct_feed(spark, tables_dir, ["sensor_id", "reading_timestamp"])
+    )
 
 
 def approx_value_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_value_quantiles_daily(distinct_feed(spark, tables_dir))
+    return sketches.approx_value_quantiles_daily(distinct_feed(spark, tables_dir, VALUE_COLUMNS))

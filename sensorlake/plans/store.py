@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.points import point_columns, temperature_points
-from sensorlake.plans.readings import distinct_feed
+from sensorlake.plans.readings import VALUE_COLUMNS, distinct_feed
 from sensorlake.schemas import POINT_STORE
 from sensorlake.session import new_work_dir
 from sensorlake.sinks import line_protocol
@@ -64,7 +64,7 @@ def write_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = _import_store(spark, tables_dir, "write_points_table")
     batch_id = next_batch_id(spark, store)
-    points = temperature_points(distinct_feed(spark, tables_dir))
+    points = temperature_points(distinct_feed(spark, tables_dir, VALUE_COLUMNS))
     append_to_store(store_rows_from_points(points, batch_id), store)
     return point_columns(latest_points(read_store(spark, store)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import alerts, frames, offsets
 from sensorlake.operators.points import smoke_points as to_smoke_points
-from sensorlake.plans.readings import distinct_feed, window_average_tumbling
+from sensorlake.plans.readings import SIX_FIELDS, distinct_feed, window_average_tumbling
 from sensorlake.sources.pressure import read_schema_registry
 from sensorlake.sources.topics import (
     READINGS_TOPIC,
@@ -38,7 +38,10 @@ def smoke_records(spark: SparkSession, tables_dir: str, streaming: bool = False)
 def decoded(spark: SparkSession, tables_dir: str, keep=("value",)) -> DataFrame:
     """Every distinct readings record with its decode status and fields."""
     schemas = read_schema_registry(spark, tables_dir)
-    return frames.decode_records(distinct_records(reading_records(spark, tables_dir)), schemas, keep=list(keep))
+    columns = ["value", "timestamp", *keep]
+    return frames.decode_records(
+        distinct_records(reading_records(spark, tables_dir), columns), schemas, keep=list(keep)
+    )
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def encode_readings(spark: SparkSession, tables_dir: str, schema_id: int = TARGE
     """Each feed record as a framed Avro payload under ``schema_id``."""
     writer = _writer_schema(spark, tables_dir, schema_id)
     return frames.encode_readings(
-        distinct_feed(spark, tables_dir),
+        distinct_feed(spark, tables_dir, SIX_FIELDS),
         schema_id,
         writer,
         keep=["source_partition", "source_offset", "reading_id"],

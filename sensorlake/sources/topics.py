@@ -62,14 +62,18 @@ def read_topic(
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def distinct_records(records: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record: rows repeating a topic position are copies.
 
     A consumer restart can land a run of records twice; the copies share the
-    topic, partition and offset.  The shuffle is on the record position, which
-    spreads evenly whatever the message keys are.
+    topic, partition and offset and are equal in every column, so a
+    ``distinct`` over the wanted ``columns`` plus the position keeps each
+    record once.  It is a hash aggregation combined map-side, and the
+    shuffle spreads evenly whatever the message keys are.
     """
-    return records.dropDuplicates(key or RECORD_KEY)
+    if columns:
+        records = records.select(*dict.fromkeys([*columns, *RECORD_KEY]))
+    return records.distinct()
 
 
 def readings_source(records: DataFrame) -> DataFrame:
