@@ -45,18 +45,21 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    """Table folders: a regular scale and a small one full of nulls and repeats."""
+    folder = f"{data_dir}/{request.param}"
+    return folder, duck(folder)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_sql(spark, sf001, con, name):
+def test_query_matches_sql(spark, tables, name):
+    folder, con = tables
     query, sql = CASES[name]
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
     expected = result.fetchall()
-    df = query(spark, sf001)
+    df = query(spark, folder)
     assert sorted(df.columns) == sorted(columns)
     actual = [tuple(r) for r in df.select(*columns).collect()]
     ok, why = rows_match(actual, expected)
