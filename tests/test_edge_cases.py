@@ -346,3 +346,27 @@ def test_double_text_is_shortest_round_trip(spark):
     assert out[5e-324] == "4.9E-324" or out[5e-324] == "5.0E-324"
     for v, t in out.items():
         assert float(t) == v
+
+
+def test_line_export_to_gzip_files_and_chunked_sends(spark, tmp_path):
+    lines = spark.range(2500).select(F.concat(F.lit("m f="), F.col("id").cast("string"), F.lit("i 1")).alias("line"))
+    lines = lines.repartition(3)
+    line_protocol.write_lines_gzip(lines, str(tmp_path / "lines"))
+    written = list((tmp_path / "lines").glob("*.gz"))
+    assert written and spark.read.text(str(tmp_path / "lines")).count() == 2500
+    sent_dir = tmp_path / "sent"
+    sent_dir.mkdir()
+
+    def make_transport(folder=str(sent_dir)):
+        import uuid
+
+        def send(chunk):
+            with open(f"{folder}/{uuid.uuid4().hex}.txt", "w") as out:
+                out.write("\n".join(chunk))
+
+        return send
+
+    line_protocol.send_lines(lines, make_transport)
+    chunks = [p.read_text().split("\n") for p in sent_dir.iterdir()]
+    assert max(len(c) for c in chunks) <= 1000
+    assert sorted(x for c in chunks for x in c) == sorted(r["line"] for r in lines.collect())
