@@ -11,7 +11,6 @@ run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators.alerts import smoke_alerts
 from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
