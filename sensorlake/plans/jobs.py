@@ -13,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.alerts import smoke_alerts
+from sensorlake.plans.readings import (
+    WINDOW_AVERAGE_SESSION_SQL,
+    WINDOW_AVERAGE_SLIDING_SQL,
+    WINDOW_AVERAGE_TUMBLING_SQL,
+)
 from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
 from sensorlake.operators.points import point_columns
 from sensorlake.plans.topics import reading_records, smoke_records
@@ -132,6 +137,13 @@ def readings_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records").select(*TOPIC_RECORD.fieldNames())
 
 
+# Each distinct topic record once, all columns unchanged.
+READINGS_SOURCE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") *
+FROM reading_messages
+"""
+
+
 def readings_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with event time declared pass through the stream unchanged."""
     work = new_work_dir(spark, "readings_event_time")
@@ -201,6 +213,27 @@ def _collect_windows(spark: SparkSession, stream: DataFrame, name: str) -> DataF
     return spark.read.parquet(f"{work}/windows")
 
 
+def _closed(window_sql: str) -> str:
+    """Rows of a window query whose end is at or before the final watermark:
+    the greatest event time of all records minus 5 seconds."""
+    return f"""
+SELECT * FROM ({window_sql})
+WHERE reading_timestamp <= (SELECT max(reading_timestamp) FROM reading_feed) - INTERVAL 5 SECOND
+"""
+
+
+STREAMING_WINDOW_AVERAGE_TUMBLING_SQL = _closed(WINDOW_AVERAGE_TUMBLING_SQL)
+STREAMING_WINDOW_AVERAGE_SLIDING_SQL = _closed(WINDOW_AVERAGE_SLIDING_SQL)
+STREAMING_WINDOW_AVERAGE_SESSION_SQL = _closed(WINDOW_AVERAGE_SESSION_SQL)
+
+# Closed hourly means as temperature points at the window end.
+DOWNSAMPLE_TO_POINT_STORE_SQL = f"""
+SELECT 'temperature_readings' AS measurement, reading_timestamp AS time, sensor_id AS sensor,
+       'temperature' AS field, reading_value AS value_double, CAST(NULL AS BIGINT) AS value_long
+FROM ({STREAMING_WINDOW_AVERAGE_TUMBLING_SQL})
+"""
+
+
 def streaming_window_average_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = streaming_window_means(feed_stream(spark, tables_dir), "1 hour")
     return _collect_windows(spark, stream, "streaming_window_average_tumbling")

@@ -56,6 +56,20 @@ def _import_store(spark: SparkSession, tables_dir: str, name: str) -> str:
     return store
 
 
+def _latest_sql(rows: str, columns: str) -> str:
+    return f"""
+SELECT {columns}
+FROM (
+  SELECT *, element_at(tags, 'sensor')[1] AS sensor,
+         row_number() OVER (
+           PARTITION BY measurement, element_at(tags, 'sensor')[1], time, field
+           ORDER BY batch_id DESC, source_partition DESC NULLS LAST, source_offset DESC NULLS LAST,
+                    value_double DESC NULLS LAST, value_long DESC NULLS LAST) AS rn
+  FROM {rows})
+WHERE rn = 1
+"""
+
+
 def write_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge temperature points of the landed feed into a copy of the store.
 
@@ -69,6 +83,20 @@ def write_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return point_columns(latest_points(read_store(spark, store)))
 
 
+# The store after merging the feed's temperature points as one newer batch.
+WRITE_POINTS_TABLE_SQL = _latest_sql(
+    """(
+  SELECT measurement, time, tags, field, value_double, value_long, batch_id,
+         source_partition, source_offset FROM points
+  UNION ALL
+  SELECT 'temperature_readings', reading_timestamp, map(['sensor'], [sensor_id]), 'temperature',
+         reading_value, CAST(NULL AS BIGINT), (SELECT coalesce(max(batch_id), -1) + 1 FROM points),
+         source_partition, source_offset
+  FROM (SELECT DISTINCT ON (source_partition, source_offset) * FROM reading_feed))""",
+    "measurement, time, sensor, field, value_double, value_long",
+)
+
+
 def point_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact a copy of the store to one row per point and read it back."""
     store = _import_store(spark, tables_dir, "point_store_compaction")
@@ -87,6 +115,13 @@ def point_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The compacted store: one row per point, the last write with its sequence.
+POINT_STORE_COMPACTION_SQL = _latest_sql(
+    "points",
+    "measurement, time, sensor, field, value_double, value_long, batch_id, source_partition, source_offset",
+)
+
+
 def write_points_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_protocol.line_protocol_lines(points_latest(spark, tables_dir))
 

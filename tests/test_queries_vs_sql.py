@@ -34,6 +34,22 @@ CASES = {
     "window_average_sliding": (readings.window_average_sliding, readings.WINDOW_AVERAGE_SLIDING_SQL),
     "window_average_session": (readings.window_average_session, readings.WINDOW_AVERAGE_SESSION_SQL),
     "late_readings": (readings.late_readings, readings.LATE_READINGS_SQL),
+    "write_points_table": (store.write_points_table, store.WRITE_POINTS_TABLE_SQL),
+    "point_store_compaction": (store.point_store_compaction, store.POINT_STORE_COMPACTION_SQL),
+    "readings_source": (jobs.readings_source, jobs.READINGS_SOURCE_SQL),
+    "streaming_window_average_tumbling": (
+        jobs.streaming_window_average_tumbling,
+        jobs.STREAMING_WINDOW_AVERAGE_TUMBLING_SQL,
+    ),
+    "streaming_window_average_sliding": (
+        jobs.streaming_window_average_sliding,
+        jobs.STREAMING_WINDOW_AVERAGE_SLIDING_SQL,
+    ),
+    "streaming_window_average_session": (
+        jobs.streaming_window_average_session,
+        jobs.STREAMING_WINDOW_AVERAGE_SESSION_SQL,
+    ),
+    "downsample_to_point_store": (jobs.downsample_to_point_store, jobs.DOWNSAMPLE_TO_POINT_STORE_SQL),
 }
 
 
