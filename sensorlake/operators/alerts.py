@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def smoke_alerts(messages: DataFrame) -> DataFrame:
+ARRIVAL = "arrival"
+PROCESSING = "processing"
+
+
+def smoke_alerts(messages: DataFrame, clock: str = ARRIVAL) -> DataFrame:
     """Turn each smoke message into an alert.
 
     The payload text is the sensor id exactly as sent (not trimmed or
-    validated; null and empty stay as they are), the count is 1 and the alert
-    time is the message's arrival on the topic.  Alerts are never summed or
+    validated; null and empty stay as they are) and the count is 1.  By
+    default the alert time is the message's arrival on the topic, which is
+    the same on every replay.  ``clock="processing"`` stamps the time the
+    batch runs instead; it is the same for every alert of a micro-batch, so
+    one sensor's alerts in a batch share a point.  Alerts are never summed or
     merged here; ``partition`` and ``offset`` identify the message.
     """
+    if clock not in (ARRIVAL, PROCESSING):
+        raise ValueError(f"clock must be {ARRIVAL!r} or {PROCESSING!r}")
+    stamp = F.col("arrival_ts") if clock == ARRIVAL else F.current_timestamp()
     return messages.select(
         "partition",
         "offset",
         F.col("message").alias("sensor_id"),
         F.lit(1).cast("int").alias("count"),
-        F.col("arrival_ts").alias("alert_ts"),
+        stamp.alias("alert_ts"),
     )
 
 

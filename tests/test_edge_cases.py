@@ -370,3 +370,15 @@ def test_line_export_to_gzip_files_and_chunked_sends(spark, tmp_path):
     chunks = [p.read_text().split("\n") for p in sent_dir.iterdir()]
     assert max(len(c) for c in chunks) <= 1000
     assert sorted(x for c in chunks for x in c) == sorted(r["line"] for r in lines.collect())
+
+
+def test_alerts_use_arrival_time_unless_processing_time_is_asked_for(spark):
+    from sensorlake.operators.alerts import smoke_alerts
+
+    messages = smoke_source(_records(spark, [b"7", b"8"]))
+    arrival = {r["offset"]: r["alert_ts"] for r in smoke_alerts(messages).collect()}
+    assert arrival == {0: dt.datetime(1970, 1, 1), 1: dt.datetime(1970, 1, 1, 0, 0, 0, 1000)}
+    stamped = smoke_alerts(messages, clock="processing").collect()
+    assert len({r["alert_ts"] for r in stamped}) == 1 and stamped[0]["alert_ts"].year >= 2024
+    with pytest.raises(ValueError):
+        smoke_alerts(messages, clock="wall")
