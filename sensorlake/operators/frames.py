@@ -111,16 +111,13 @@ def encode_readings(
 ) -> DataFrame:
     """Each reading as a framed Avro payload under the caller's schema id.
 
-    ``readings`` holds the six reading fields; ``keep`` columns are passed
+    ``readings`` holds the reading fields; ``keep`` columns are passed
     through.  The schema id is an argument: nothing is registered from
     inside a task.  Readings that do not fit the writer schema (an id beyond
-    32 bits) get a null payload.
+    32 bits) get a null payload.  The body is built from column expressions,
+    so encoding stays inside the JVM.
     """
-    fields = [c for c in READING_FIELDS if c != "reading_timestamp"]
-    prepared = readings.select(
-        *[k for k in keep if k not in fields],
-        *fields,
-        epoch_ms(F.col("reading_timestamp")).alias("reading_timestamp_ms"),
-    )
-    encoded = avro.encode_bodies(prepared, writer_schema)
-    return encoded.select(*keep, avro.frame(schema_id, F.col("body")).alias("payload"))
+    values = {name: F.col(name) for name in READING_FIELDS if name in readings.columns}
+    values["reading_timestamp"] = epoch_ms(F.col("reading_timestamp"))
+    body = avro.encode_body_column(writer_schema, values)
+    return readings.select(*keep, avro.frame(schema_id, body).alias("payload"))

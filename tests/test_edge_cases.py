@@ -25,7 +25,7 @@ READING_DDL = (
 
 
 def ms(n: int) -> dt.datetime:
-    return dt.datetime.fromtimestamp(n / 1000, tz=UTC)
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=n)
 
 
 def feed(spark, rows):
@@ -382,3 +382,27 @@ def test_alerts_use_arrival_time_unless_processing_time_is_asked_for(spark):
     assert len({r["alert_ts"] for r in stamped}) == 1 and stamped[0]["alert_ts"].year >= 2024
     with pytest.raises(ValueError):
         smoke_alerts(messages, clock="wall")
+
+
+def test_column_encoder_matches_golden_bodies_and_the_codec(spark):
+    rows = [
+        (1, "g1", ms(1704067201000), 21.5, "ok", "7"),
+        (-1, None, ms(0), None, None, None),
+        (2**31 - 1, "é€😀", ms(-1), float("nan"), "", "-0"),
+        (-(2**31), "x" * 300, ms(253402300799999), -0.0, "\n", "+7"),
+        (2**31, "too big", ms(0), 1.0, None, "7"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "reading_id bigint, reading_guid string, reading_timestamp timestamp, reading_value double, "
+        "reading_description string, sensor_id string",
+    )
+    out = [r["payload"] for r in frames.encode_readings(df, 1, SCHEMA_1, keep=["reading_id"]).orderBy("reading_id").collect()]
+    by_id = {row[0]: p for row, p in zip(sorted(rows), out)}
+    assert bytes(by_id[1]).hex() == "0000000001" + GOLDEN[0][1]
+    assert bytes(by_id[-1]).hex() == "0000000001" + GOLDEN[1][1]
+    assert by_id[2**31] is None
+    encoder = avro.Encoder(SCHEMA_1)
+    for row, millis in zip(rows[2:4], [-1, 253402300799999]):
+        values = [row[0], row[1], millis, row[3], row[4], row[5]]
+        assert bytes(by_id[row[0]])[5:] == encoder.encode(values)

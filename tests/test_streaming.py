@@ -17,7 +17,7 @@ UTC = dt.timezone.utc
 
 
 def ms(n: int) -> dt.datetime:
-    return dt.datetime.fromtimestamp(n / 1000, tz=UTC)
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=n)
 
 
 def _write_batches(spark, folder, batches):
