@@ -3,9 +3,8 @@
 A framed payload is byte 0x00, the writer schema id as 4 big-endian bytes, then
 one record in Avro binary encoding.  The frame header is split and checked with
 built-in column expressions.  Spark has no built-in Avro body codec without
-the external Avro package.  Bodies are encoded with column expressions
-(``encode_body_column``), so encoding stays in the JVM; they are decoded by
-the small codec below, run batch-wise over Arrow record batches with
+the external Avro package, so the record bodies are decoded and encoded by the
+small codec below, run batch-wise over Arrow record batches with
 ``mapInArrow``.  Arrow keeps null and NaN distinct, which a pandas round trip
 would not.
 
@@ -303,89 +302,6 @@ class Encoder:
         return bytes(out)
 
 
-# --------------------------------------------------------------------------
-# Encoding as column expressions (no Python in tasks).
-
-
-def _hex_byte(value: Column) -> Column:
-    return F.lpad(F.hex(value), 2, "0")
-
-
-def _varint_hex(value: Column) -> Column:
-    """Zigzag variable-length encoding of a long, as hex text."""
-    zz = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
-    pieces = []
-    for k in range(10):
-        group = F.shiftrightunsigned(zz, 7 * k).bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(zz, 7 * (k + 1)) != 0
-        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        needed = F.lit(True) if k == 0 else F.shiftrightunsigned(zz, 7 * k) != 0
-        pieces.append(F.when(needed, _hex_byte(byte)))
-    return F.concat_ws("", *pieces)
-
-
-def _little_endian_hex(bits: Column, width: int) -> Column:
-    text = F.lpad(F.hex(bits), width * 2, "0")
-    text = F.substring(text, -width * 2, width * 2)
-    return F.concat(*[F.substring(text, 2 * i + 1, 2) for i in reversed(range(width))])
-
-
-def _value_hex(kind: str, value: Column) -> Column:
-    """Hex text of one non-null value of an Avro primitive kind."""
-    if kind in ("int", "long"):
-        return _varint_hex(value.cast("long"))
-    if kind == "double":
-        bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
-                               F.coalesce(value.cast("double"), F.lit(0.0)))
-        return _little_endian_hex(bits.cast("long"), 8)
-    if kind == "float":
-        bits = F.call_function("java_method", F.lit("java.lang.Float"), F.lit("floatToIntBits"),
-                               F.coalesce(value.cast("float"), F.lit(0.0).cast("float")))
-        return _little_endian_hex(bits.cast("int"), 4)
-    if kind == "boolean":
-        return F.when(value, F.lit("01")).otherwise(F.lit("00"))
-    raw = F.encode(value, "UTF-8") if kind == "string" else value.cast("binary")
-    return F.concat(_varint_hex(F.octet_length(raw).cast("long")), F.hex(raw))
-
-
-def encode_body_column(writer_json: str, values: dict[str, Column]) -> Column:
-    """The Avro binary body of one record of ``writer_json``, as a column.
-
-    ``values`` maps writer field names to columns; fields without a column
-    are written as null.  The result is null when a value does not fit its
-    field (null in a non-union field, an int outside 32 bits).  Everything is
-    a built-in expression, so encoding runs inside the JVM.
-    """
-    parts = []
-    fits = F.lit(True)
-    for name, branches, is_union in record_fields(writer_json):
-        value = values.get(name)
-        kinds = [b for b in branches if b != "null"]
-        if value is None:
-            if "null" not in branches:
-                raise ValueError(f"no value for required writer field {name!r}")
-            parts.append(F.lit(_varint_hex_literal(branches.index("null"))))
-            continue
-        kind = kinds[0]
-        encoded = _value_hex(kind, value)
-        if is_union:
-            encoded = F.concat(F.lit(_varint_hex_literal(branches.index(kind))), encoded)
-        if kind == "int":
-            fits = fits & (value.isNull() | value.cast("long").between(_INT32_MIN, _INT32_MAX))
-        if "null" in branches:
-            parts.append(F.when(value.isNull(), F.lit(_varint_hex_literal(branches.index("null")))).otherwise(encoded))
-        else:
-            fits = fits & value.isNotNull()
-            parts.append(encoded)
-    return F.when(fits, F.unhex(F.concat(*parts)))
-
-
-def _varint_hex_literal(value: int) -> str:
-    out = bytearray()
-    _write_long(out, value)
-    return out.hex().upper()
-
-
 # --------------------------------------------------------------------------
 # Spark jobs over batches of records.
 
@@ -458,3 +374,36 @@ def decode_bodies(
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return frames.mapInArrow(run, out_schema)
+
+
+def encode_bodies(
+    readings: DataFrame,
+    writer_json: str,
+    *,
+    body_col: str = "body",
+) -> DataFrame:
+    """Encode the six reading fields of each row as a body of ``writer_json``.
+
+    ``readings`` must hold the reading fields with ``reading_timestamp_ms`` as
+    epoch milliseconds.  The result keeps every input column and adds the
+    body; a row whose values do not fit the writer schema (an id beyond 32
+    bits, a null in a required field) gets a null body.
+    """
+    encoder = Encoder(writer_json)
+    names = [name for name, _, _ in READING_READER]
+    names[2] = "reading_timestamp_ms"
+    out_schema = T.StructType(readings.schema.fields + [T.StructField(body_col, T.BinaryType(), True)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(n).to_pylist() for n in names]
+            bodies = []
+            for values in zip(*columns):
+                try:
+                    bodies.append(encoder.encode(list(values)))
+                except AvroError:
+                    bodies.append(None)
+            arrays = list(batch.columns) + [pa.array(bodies, type=pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
+
+    return readings.mapInArrow(run, out_schema)

@@ -384,7 +384,7 @@ def test_alerts_use_arrival_time_unless_processing_time_is_asked_for(spark):
         smoke_alerts(messages, clock="wall")
 
 
-def test_column_encoder_matches_golden_bodies_and_the_codec(spark):
+def test_encoder_matches_golden_bodies_and_the_codec(spark):
     rows = [
         (1, "g1", ms(1704067201000), 21.5, "ok", "7"),
         (-1, None, ms(0), None, None, None),
