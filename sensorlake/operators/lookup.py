@@ -159,27 +159,22 @@ def pressure_duplicate_keys(table: DataFrame) -> DataFrame:
     )
 
 
-# An instant before any arrival: table rows without ``updated_at`` are visible
-# from the beginning of time.
-_ALWAYS = "0001-01-01 00:00:00"
-
-
 def pressure_history(table: DataFrame) -> DataFrame:
     """The lookup answer per key as a step function of time.
 
-    One row per key and distinct ``updated_at``: from that instant until the
-    next one, a lookup returns ``pressure`` (best visible row so far).  Rows
-    with a null ``updated_at`` count from the beginning of time.  Windows run
-    per key over the table, never over readings.
+    One row per key and distinct ``updated_at``: from ``valid_from`` until
+    ``valid_to`` (null: still current), a lookup returns ``pressure``, the
+    best row visible by then.  Rows with a null ``updated_at`` count from the
+    beginning of time and give ``valid_from`` null, which sorts first.
+    Windows run per key over the table, never over readings.
     """
-    since = F.coalesce(F.col("updated_at"), F.to_timestamp(F.lit(_ALWAYS)))
-    rows = table.withColumn("valid_from", since)
-    upto = Window.partitionBy("sensor_id").orderBy("valid_from").rangeBetween(
+    rows = table.withColumn("valid_from", F.col("updated_at"))
+    upto = Window.partitionBy("sensor_id").orderBy(F.col("valid_from").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     best = F.max_by(F.struct("pressure", "version"), _pick_order()).over(upto)
     steps = rows.withColumn("best", best).groupBy("sensor_id", "valid_from").agg(F.first("best").alias("best"))
-    following = Window.partitionBy("sensor_id").orderBy("valid_from")
+    following = Window.partitionBy("sensor_id").orderBy(F.col("valid_from").asc_nulls_first())
     return steps.select(
         "sensor_id",
         "valid_from",
@@ -211,7 +206,7 @@ def lookup_pressure_as_of(
     keyed = readings.withColumn("h_probe", sensor_key(F.col("sensor_id")))
     cond = (
         (keyed["h_probe"] == side["h_key"])
-        & (side["h_from"] <= keyed["arrival_ts"])
+        & (side["h_from"].isNull() | (side["h_from"] <= keyed["arrival_ts"]))
         & (side["h_to"].isNull() | (keyed["arrival_ts"] < side["h_to"]))
     )
     joined = keyed.join(side, cond, "left")

@@ -40,3 +40,31 @@ def readings_unique_by_id(feed: DataFrame) -> DataFrame:
     return feed.groupBy("reading_id").agg(first.alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in columns]
     )
+
+
+def sensor_health_daily(readings: DataFrame) -> DataFrame:
+    """Per sensor id text and UTC day: how much and how well a sensor reported.
+
+    ``readings`` holds one row per record.  Counts records, null values, NaN
+    values, infinite values and the -999.0 sentinel some devices send when
+    their probe fails, plus how late the latest record of the day arrived
+    after it was measured (negative when the device clock runs ahead).  One
+    partial aggregation, so hot sensors are reduced before the shuffle.
+    """
+    from sensorlake.functions.timefn import utc_day
+
+    value = F.col("reading_value")
+    lag_ms = F.unix_millis("arrival_ts") - F.unix_millis("reading_timestamp")
+    return readings.groupBy("sensor_id", utc_day(F.col("reading_timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(F.isnan(value)).alias("nan_values"),
+        F.count_if(F.abs(value) == F.lit(float("inf"))).alias("infinite_values"),
+        F.count_if(value == F.lit(SENTINEL_VALUE)).alias("sentinel_values"),
+        F.max(lag_ms).alias("max_arrival_lag_ms"),
+        F.count_if(lag_ms < 0).alias("early_arrivals"),
+    )
+
+
+# The value devices report when their probe fails.
+SENTINEL_VALUE = -999.0

@@ -138,3 +138,27 @@ FROM {_KEYED_FEED} f
 LEFT JOIN visible v
   ON v.source_partition = f.source_partition AND v.source_offset = f.source_offset AND v.rn = 1
 """
+
+
+def pressure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a lookup of each key returns over time, one row per table update."""
+    return lookup.pressure_history(_table(spark, tables_dir))
+
+
+# Per key and update instant: the best row among those visible by then.
+# A null instant means visible from the beginning and sorts first.
+PRESSURE_HISTORY_SQL = """
+WITH steps AS (SELECT DISTINCT sensor_id, updated_at AS valid_from FROM sensor_pressure),
+best AS (
+  SELECT s.sensor_id, s.valid_from, p.pressure,
+         row_number() OVER (PARTITION BY s.sensor_id, s.valid_from
+                            ORDER BY p.version DESC, coalesce(p.pressure, 0.0) DESC,
+                                     p.pressure IS NOT NULL DESC) AS rn
+  FROM steps s JOIN sensor_pressure p
+    ON p.sensor_id = s.sensor_id
+   AND (p.updated_at IS NULL OR (s.valid_from IS NOT NULL AND p.updated_at <= s.valid_from)))
+SELECT sensor_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY sensor_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       coalesce(pressure, 0.0) AS pressure
+FROM best WHERE rn = 1
+"""

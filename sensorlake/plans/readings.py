@@ -217,3 +217,25 @@ def approx_distinct_sensors_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_value_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_value_quantiles_daily(distinct_feed(spark, tables_dir, VALUE_COLUMNS))
+
+
+def sensor_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-sensor reporting health: volume, bad values and arrival lag."""
+    return records.sensor_health_daily(
+        distinct_feed(spark, tables_dir, [*VALUE_COLUMNS, "arrival_ts"])
+    )
+
+
+SENSOR_HEALTH_DAILY_SQL = f"""
+SELECT sensor_id,
+       CAST(to_timestamp(epoch_ms(reading_timestamp) // 86400000 * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS readings,
+       count(*) FILTER (WHERE reading_value IS NULL) AS null_values,
+       count(*) FILTER (WHERE isnan(reading_value)) AS nan_values,
+       count(*) FILTER (WHERE isinf(reading_value)) AS infinite_values,
+       count(*) FILTER (WHERE reading_value = -999.0) AS sentinel_values,
+       max(epoch_ms(arrival_ts) - epoch_ms(reading_timestamp)) AS max_arrival_lag_ms,
+       count(*) FILTER (WHERE epoch_ms(arrival_ts) < epoch_ms(reading_timestamp)) AS early_arrivals
+FROM {_FEED}
+GROUP BY 1, 2
+"""
