@@ -7,12 +7,13 @@ an append-mode window.  This finds those readings after the fact.
 
 The watermark before a record is a running maximum over the whole feed in
 arrival order, which naively needs one task to walk every record.  Instead
-the feed is cut into arrival-time slices: (1) each slice's greatest event
-time is computed in parallel; (2) a running maximum over the slice summaries
-(one row per slice, a small table) gives the watermark at each slice start;
-(3) within each slice, a window over that slice's records adds the records
-before it.  Every step but (2) is spread over all tasks, and (2) grows with
-the time span covered, not with the data volume.
+the feed is range-partitioned on the full arrival order (arrival time, then
+partition, then offset) into slices of balanced size, so even a flood that
+arrives at one instant is split, and the slices are checkpointed so their
+bounds stay fixed: (1) each slice's greatest event time is computed in
+parallel; (2) a running maximum over the slice summaries (one row per slice)
+gives the watermark at each slice start; (3) within each slice, a window over
+that slice's records adds the records before it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.sizing import bounded_broadcast
 from sensorlake.operators.windows import duration_micros
+from sensorlake.session import shared_dir
 
 ARRIVAL_ORDER = ["arrival_ts", "source_partition", "source_offset"]
 
@@ -29,7 +31,7 @@ ARRIVAL_ORDER = ["arrival_ts", "source_partition", "source_offset"]
 def late_readings(
     readings: DataFrame,
     delay: str = "5 seconds",
-    slice_size: str = "1 minute",
+    slices: int | None = None,
     max_broadcast_slices: int = 5_000_000,
 ) -> DataFrame:
     """Readings whose event time is behind the watermark when they arrive.
@@ -37,10 +39,12 @@ def late_readings(
     For a record r in arrival order (arrival_ts, partition, offset), W(r) is
     the greatest ``reading_timestamp`` of all records before r minus
     ``delay``; r is late when ``reading_timestamp < W(r)``.  The first record
-    has no watermark.
+    has no watermark.  ``slices`` is the number of arrival-order slices
+    (default: the session's shuffle partitions).
     """
+    spark = readings.sparkSession
+    count = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     delay_us = duration_micros(delay)
-    slice_us = duration_micros(slice_size)
     rows = readings.select(
         "source_partition",
         "source_offset",
@@ -48,17 +52,22 @@ def late_readings(
         "sensor_id",
         "reading_timestamp",
         "arrival_ts",
-        F.floor(F.unix_micros("arrival_ts") / F.lit(slice_us)).alias("slice"),
         F.unix_micros("reading_timestamp").alias("event_us"),
     )
-    slice_max = rows.groupBy("slice").agg(F.max("event_us").alias("slice_max"))
+    shared_dir(spark)
+    ranged = (
+        rows.repartitionByRange(max(count, 1), *ARRIVAL_ORDER)
+        .withColumn("slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    slice_max = ranged.groupBy("slice").agg(F.max("event_us").alias("slice_max"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_start = bounded_broadcast(
         slice_max.select("slice", F.max("slice_max").over(before).alias("prior_max")),
         max_broadcast_slices,
     )
     within = Window.partitionBy("slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("local_max", F.max("event_us").over(within)).join(slice_start, "slice")
+    seen = ranged.withColumn("local_max", F.max("event_us").over(within)).join(slice_start, "slice")
     max_before = F.greatest(F.col("local_max"), F.col("prior_max"))
     mark_us = max_before - F.lit(delay_us)
     late = seen.where(max_before.isNotNull() & (F.col("event_us") < mark_us))

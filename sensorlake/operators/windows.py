@@ -89,34 +89,37 @@ def session_means(readings: DataFrame, gap: str, slice_size: str = "1 hour") ->
     Readings exactly ``gap`` apart, or at equal times, share a session.  The
     session is stamped with its last reading's time plus ``gap``.
 
-    Plan: (1) per sensor and time slice, order readings and cut local
-    sessions with ``lag``; (2) reduce each local session to start, end, sum
-    and count; (3) per sensor, order the local sessions and merge neighbours
-    whose gap is at most ``gap``; (4) add up sums and counts.  Step (1) sorts
-    only one slice of one sensor per group, and step (3) sees at most one row
-    per session or slice, so a sensor with a third of all readings still
-    spreads over many tasks.
+    Plan: (1) add up values per sensor and instant, so readings at one instant
+    become one row; (2) per sensor and time slice, order the instants and cut
+    local sessions with ``lag``; (3) reduce each local session to start, end,
+    sum and count; (4) per sensor, order the local sessions and merge
+    neighbours whose gap is at most ``gap``; (5) add up sums and counts.
+    Step (2) sorts at most one row per distinct instant of one slice of one
+    sensor, and step (4) at most one row per session or slice, so a sensor
+    holding a third of all readings, even at a single instant, still spreads
+    over many tasks.
     """
     gap_us = duration_micros(gap)
     slice_us = duration_micros(slice_size)
-    ts_us = F.unix_micros("reading_timestamp")
-    rows = with_values(readings).select(
-        "sensor_id",
-        ts_us.alias("t"),
-        "reading_value",
-        F.floor(ts_us / F.lit(slice_us)).alias("slice"),
+    instants = (
+        with_values(readings)
+        .select("sensor_id", F.unix_micros("reading_timestamp").alias("t"), "reading_value")
+        .groupBy("sensor_id", "t")
+        .agg(F.sum("reading_value").alias("total"), F.count("reading_value").alias("n"))
+        .withColumn("slice", F.floor(F.col("t") / F.lit(slice_us)))
     )
     in_slice = Window.partitionBy("sensor_id", "slice").orderBy("t")
-    starts = (F.lag("t").over(in_slice).isNull()) | (F.col("t") - F.lag("t").over(in_slice) > gap_us)
+    previous = F.lag("t").over(in_slice)
+    starts = previous.isNull() | (F.col("t") - previous > gap_us)
     local = (
-        rows.withColumn("starts", starts.cast("int"))
+        instants.withColumn("starts", starts.cast("int"))
         .withColumn("local_id", F.sum("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("sensor_id", "slice", "local_id")
         .agg(
             F.min("t").alias("first_t"),
             F.max("t").alias("last_t"),
-            F.sum("reading_value").alias("total"),
-            F.count("reading_value").alias("n"),
+            F.sum("total").alias("total"),
+            F.sum("n").alias("n"),
         )
     )
     by_sensor = Window.partitionBy("sensor_id").orderBy("first_t")

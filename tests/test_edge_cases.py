@@ -193,6 +193,8 @@ def test_late_readings_match_a_sequential_walk(spark):
     for i in range(300):
         event = rng.randrange(0, 600_000)
         arrival = event + rng.choice([0, 0, 0, 20_000, -3_000, 300_000])
+        if i % 3 == 0:
+            arrival = 400_000  # a third of the rows arrive at one instant
         data.append((i, None, ms(event), 1.0, None, "s", ms(arrival), i % 3, i))
     df = spark.createDataFrame(data, READING_DDL)
     ordered = sorted(data, key=lambda r: (r[6], r[7], r[8]))
@@ -202,7 +204,7 @@ def test_late_readings_match_a_sequential_walk(spark):
         if top is not None and r[2] < top - dt.timedelta(seconds=5):
             expected.add((r[7], r[8]))
         top = r[2] if top is None else max(top, r[2])
-    got = {(r["source_partition"], r["source_offset"]) for r in late_readings(df, slice_size="7 seconds").collect()}
+    got = {(r["source_partition"], r["source_offset"]) for r in late_readings(df, slices=5).collect()}
     assert got == expected and expected
 
 
