@@ -166,20 +166,25 @@ def pressure_history(table: DataFrame) -> DataFrame:
     ``valid_to`` (null: still current), a lookup returns ``pressure``, the
     best row visible by then.  Rows with a null ``updated_at`` count from the
     beginning of time and give ``valid_from`` null, which sorts first.
-    Windows run per key over the table, never over readings.
+
+    Rows are first reduced to the best one per key and instant (a partial
+    aggregate), so the running best per key orders one row per distinct
+    update instant, however many rows a key has.
     """
-    rows = table.withColumn("valid_from", F.col("updated_at"))
+    order = _pick_order()
+    steps = table.groupBy("sensor_id", F.col("updated_at").alias("valid_from")).agg(
+        F.max_by(F.struct(F.col("pressure"), order.alias("o")), order).alias("step")
+    )
     upto = Window.partitionBy("sensor_id").orderBy(F.col("valid_from").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    best = F.max_by(F.struct("pressure", "version"), _pick_order()).over(upto)
-    steps = rows.withColumn("best", best).groupBy("sensor_id", "valid_from").agg(F.first("best").alias("best"))
     following = Window.partitionBy("sensor_id").orderBy(F.col("valid_from").asc_nulls_first())
+    best = F.max_by(F.col("step"), F.col("step.o")).over(upto)
     return steps.select(
         "sensor_id",
         "valid_from",
         F.lead("valid_from").over(following).alias("valid_to"),
-        F.coalesce(F.col("best.pressure"), F.lit(0.0)).alias("pressure"),
+        F.coalesce(best.getField("pressure"), F.lit(0.0)).alias("pressure"),
     )
 
 
