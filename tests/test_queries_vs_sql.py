@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import rows_match
+from compare import rows_match
 from sensorlake.plans import jobs, lookup, readings, store, topics
 
 TABLES = ["reading_feed", "reading_messages", "smoke_messages", "sensor_pressure", "points", "schema_registry"]
