@@ -63,10 +63,16 @@ def append_to_store(rows: DataFrame, store_path: str, writer: str = "main") -> N
     Each concurrent writer (for example the readings and the smoke query)
     appends under its own ``writer=<name>`` folder, so their output commits
     never share a temporary folder; readers see all writers as one table.
+
+    Rows are range-partitioned on (measurement, date, time) first: each
+    write task then covers one contiguous stretch of time and writes one or
+    two files, instead of every task writing a small file into every date,
+    and a busy date is still split over several tasks.
     """
     (
         _store_rows(rows)
         .withColumn("date", utc_day(F.col("time")))
+        .repartitionByRange(*PARTITION_COLUMNS, "time")
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(f"{store_path.rstrip('/')}/writer={writer}")

@@ -48,6 +48,8 @@ def append_new_records(
         )
         present = spark.read.parquet(target).where(window).select(*key)
         rows = rows.join(present, key, "left_anti")
+    if partition_by:
+        rows = rows.repartitionByRange(*partition_by, *key)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
