@@ -408,3 +408,11 @@ def test_encoder_matches_golden_bodies_and_the_codec(spark):
     for row, millis in zip(rows[2:4], [-1, 253402300799999]):
         values = [row[0], row[1], millis, row[3], row[4], row[5]]
         assert bytes(by_id[row[0]])[5:] == encoder.encode(values)
+
+
+def test_frames_without_payload_are_kept_apart_for_rejects(spark):
+    from sensorlake.sinks.topics import split_publishable
+
+    frames = spark.createDataFrame([(b"k", b"\x00v"), (None, None)], "key binary, payload binary")
+    sendable, unsendable = split_publishable(frames)
+    assert sendable.count() == 1 and unsendable.count() == 1
