@@ -126,6 +126,48 @@ def write_points_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_protocol.line_protocol_lines(points_latest(spark, tables_dir))
 
 
+# Lines of the writable latest points.  DuckDB prints a double's shortest
+# round-trip digits; they are re-spelled in line protocol's number format.
+WRITE_POINTS_LINES_SQL = rf"""
+WITH p AS (
+  SELECT * FROM ({POINTS_LATEST_SQL})
+  WHERE NOT ((value_double IS NULL AND value_long IS NULL)
+             OR (value_long IS NULL AND (isnan(value_double) OR isinf(value_double)))
+             OR coalesce(sensor LIKE '%' || chr(10) || '%' OR sensor LIKE '%' || chr(13) || '%', false))),
+t AS (
+  SELECT *, CAST(value_double AS VARCHAR) AS s FROM p),
+a AS (
+  SELECT *, CASE WHEN starts_with(s, '-') THEN '-' ELSE '' END AS sign, ltrim(s, '-') AS u FROM t),
+d AS (
+  SELECT *,
+    CASE WHEN contains(u, 'e') THEN rtrim(replace(split_part(u, 'e', 1), '.', ''), '0')
+         WHEN split_part(u, '.', 1) = '0' THEN rtrim(ltrim(split_part(u, '.', 2), '0'), '0')
+         ELSE rtrim(split_part(u, '.', 1) || split_part(u, '.', 2), '0') END AS digits,
+    CASE WHEN contains(u, 'e') THEN CAST(split_part(u, 'e', 2) AS INTEGER)
+         WHEN split_part(u, '.', 1) = '0'
+           THEN -(length(split_part(u, '.', 2)) - length(ltrim(split_part(u, '.', 2), '0')) + 1)
+         ELSE length(split_part(u, '.', 1)) - 1 END AS e
+  FROM a),
+v AS (
+  SELECT *,
+    CASE WHEN value_long IS NOT NULL THEN CAST(value_long AS VARCHAR) || 'i'
+         WHEN digits = '' THEN sign || '0.0'
+         WHEN e BETWEEN 0 AND 6
+           THEN sign || rpad(left(digits, CAST(e + 1 AS INTEGER)), CAST(e + 1 AS INTEGER), '0') || '.'
+                || coalesce(nullif(substr(digits, e + 2), ''), '0')
+         WHEN e BETWEEN -3 AND -1 THEN sign || '0.' || repeat('0', CAST(-e - 1 AS INTEGER)) || digits
+         ELSE sign || left(digits, 1) || '.' || coalesce(nullif(substr(digits, 2), ''), '0')
+              || 'E' || CAST(e AS VARCHAR) END AS value_text
+  FROM d)
+SELECT measurement, sensor, time, field,
+       measurement
+       || CASE WHEN sensor IS NOT NULL AND sensor <> ''
+               THEN ',sensor=' || regexp_replace(sensor, '([ ,=])', '\\\1', 'g') ELSE '' END
+       || ' ' || field || '=' || value_text || ' ' || CAST(epoch_ms(time) AS VARCHAR) AS line
+FROM v
+"""
+
+
 def line_protocol_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_protocol.line_protocol_rejects(points_latest(spark, tables_dir))
 

@@ -50,6 +50,7 @@ CASES = {
         jobs.STREAMING_WINDOW_AVERAGE_SESSION_SQL,
     ),
     "downsample_to_point_store": (jobs.downsample_to_point_store, jobs.DOWNSAMPLE_TO_POINT_STORE_SQL),
+    "write_points_lines": (store.write_points_lines, store.WRITE_POINTS_LINES_SQL),
     "sensor_health_daily": (readings.sensor_health_daily, readings.SENSOR_HEALTH_DAILY_SQL),
     "pressure_history": (lookup.pressure_history, lookup.PRESSURE_HISTORY_SQL),
 }
