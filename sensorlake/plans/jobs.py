@@ -103,6 +103,19 @@ def telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_view(spark, paths.store)
 
 
+def telemetry_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service as one batch over the landed topics (a backfill)."""
+    paths = _paths(spark, "telemetry_backfill")
+    jobs.backfill_points(
+        reading_records(spark, tables_dir),
+        smoke_records(spark, tables_dir),
+        read_schema_registry(spark, tables_dir),
+        _pressure_loader(spark, tables_dir),
+        paths,
+    )
+    return _store_view(spark, paths.store)
+
+
 def land_decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, "land_decoded_readings")
     landed = f"{paths.store}-landed"

@@ -187,6 +187,26 @@ def run_telemetry_job(
             raise query.exception()
 
 
+def backfill_points(
+    reading_records: DataFrame,
+    smoke_records: DataFrame,
+    writer_schemas: dict[int, str],
+    pressure_table: Callable[[], DataFrame],
+    paths: JobPaths,
+    *,
+    generation: int = 0,
+) -> None:
+    """Write the points of landed topic records as one batch.
+
+    Runs the streaming jobs' own per-batch work on static tables, so a
+    backfill writes exactly the points the live jobs would have written;
+    the point store's write sequence makes re-running it harmless.
+    """
+    decoded = readings_event_time(decode_records(reading_records, writer_schemas, keep=["value"]))
+    readings_batch_handler(paths, pressure_table=pressure_table, generation=generation)(decoded, 0)
+    smoke_batch_handler(paths, generation)(smoke_alert_stream(smoke_records), 0)
+
+
 def land_decoded_readings(
     records: DataFrame,
     writer_schemas: dict[int, str],

@@ -176,5 +176,7 @@ def test_streams_equal_their_batch_queries(spark, sf001):
         .unionByName(jobs.pressure_point_job(spark, sf001))
     )
     assert telemetry.exceptAll(parts).count() == 0 and parts.exceptAll(telemetry).count() == 0
+    backfill = jobs.telemetry_backfill(spark, sf001)
+    assert backfill.exceptAll(telemetry).count() == 0 and telemetry.exceptAll(backfill).count() == 0
     looked_up = lookup.lookup_pressure(spark, sf001)
     assert jobs.streaming_lookup_pressure(spark, sf001).exceptAll(looked_up).count() == 0
