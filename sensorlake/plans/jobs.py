@@ -221,7 +221,7 @@ def streaming_lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _collect_windows(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     work = new_work_dir(spark, name)
-    query = jobs.collect_stream(spark, stream, f"{work}/windows", f"{work}/checkpoint")
+    query = jobs.append_stream_table(stream, f"{work}/windows", f"{work}/checkpoint", available_now=True)
     _await(query)
     return spark.read.parquet(f"{work}/windows")
 

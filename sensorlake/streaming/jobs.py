@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -281,13 +281,19 @@ def write_downsampled_points(
     return start_batch_query(window_means, handle, checkpoint, available_now, "downsample_points")
 
 
-def collect_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table (append output mode)."""
-    return (
+def append_stream_table(
+    stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = False
+) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table in append output mode.
+
+    The file sink's commit log makes the output exactly-once across restarts.
+    """
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

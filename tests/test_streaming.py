@@ -76,7 +76,7 @@ def test_watermark_drops_rows_behind_it_only_in_later_batches(spark, tmp_path):
         ],
     )
     means = streaming_window_means(_stream(spark, folder), "10 seconds")
-    query = jobs.collect_stream(spark, means, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query = jobs.append_stream_table(means, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     rows = spark.read.parquet(str(tmp_path / "out")).orderBy("reading_timestamp").collect()
     got = [(int(r["reading_timestamp"].replace(tzinfo=UTC).timestamp() * 1000), r["reading_value"]) for r in rows]
