@@ -155,37 +155,91 @@ class Resolver:
         self.reader = reader
         self.fields = record_fields(writer_json)
         slot = {name: i for i, (name, _, _) in enumerate(reader)}
-        self.steps = []  # (branches, is_union, reader slot or None)
+        # One step per writer field: (branches, is_union, reader slot or
+        # None, the reader's kind, whether the reader field is nullable).
+        self.steps = []
         written = set()
         for name, branches, is_union in self.fields:
             target = slot.get(name)
+            want, nullable = None, True
             if target is not None:
-                want = reader[target][1]
+                _, want, nullable = reader[target]
                 usable = [b for b in branches if b == "null" or want in _PROMOTIONS[b]]
                 if not [b for b in usable if b != "null"]:
                     raise ValueError(f"field {name!r} cannot resolve to {want}")
                 written.add(name)
-            self.steps.append((branches, is_union, target))
+            self.steps.append((branches, is_union, target, want, nullable))
         for name, _, nullable in reader:
             if name not in written and not nullable:
                 raise ValueError(f"writer lacks required field {name!r}")
 
     def decode(self, body: bytes) -> list:
+        """The reader's field values, or ``AvroError`` for a bad body.
+
+        Single-byte varints, the common case for ids, union branches and
+        short lengths, are read inline; running off the end of the body
+        surfaces as one ``AvroError``.
+        """
         out = [None] * len(self.reader)
         pos = 0
-        for branches, is_union, target in self.steps:
-            if is_union:
-                index, pos = _read_long(body, pos)
-                if index < 0 or index >= len(branches):
-                    raise AvroError("union branch out of range")
-                kind = branches[index]
-            else:
-                kind = branches[0]
-            value, pos = _read_value(body, pos, kind)
-            if target is not None:
-                if value is None and not self.reader[target][2]:
-                    raise AvroError("null in a required field")
-                out[target] = _promote(value, kind, self.reader[target][1])
+        end = len(body)
+        try:
+            for branches, is_union, target, want, nullable in self.steps:
+                if is_union:
+                    byte = body[pos]
+                    if byte < 0x80:
+                        index = (byte >> 1) ^ -(byte & 1)
+                        pos += 1
+                    else:
+                        index, pos = _read_long(body, pos)
+                    if not 0 <= index < len(branches):
+                        raise AvroError("union branch out of range")
+                    kind = branches[index]
+                else:
+                    kind = branches[0]
+                if kind == "null":
+                    value = None
+                elif kind == "string" or kind == "bytes":
+                    byte = body[pos]
+                    if byte < 0x80:
+                        size = (byte >> 1) ^ -(byte & 1)
+                        pos += 1
+                    else:
+                        size, pos = _read_long(body, pos)
+                    stop = pos + size
+                    if size < 0 or stop > end:
+                        raise AvroError("bad length")
+                    value = body[pos:stop]
+                    if kind == "string":
+                        value = value.decode("utf-8", "replace")
+                    pos = stop
+                elif kind == "int" or kind == "long":
+                    byte = body[pos]
+                    if byte < 0x80:
+                        value = (byte >> 1) ^ -(byte & 1)
+                        pos += 1
+                    else:
+                        value, pos = _read_long(body, pos)
+                    if kind == "int" and not _INT32_MIN <= value <= _INT32_MAX:
+                        raise AvroError("int out of range")
+                elif kind == "double":
+                    value = struct.unpack_from("<d", body, pos)[0]
+                    pos += 8
+                elif kind == "float":
+                    value = struct.unpack_from("<f", body, pos)[0]
+                    pos += 4
+                else:
+                    value = body[pos] != 0
+                    pos += 1
+                if target is not None:
+                    if value is None:
+                        if not nullable:
+                            raise AvroError("null in a required field")
+                    elif kind != want:
+                        value = _promote(value, kind, want)
+                    out[target] = value
+        except (IndexError, struct.error) as exc:
+            raise AvroError("truncated body") from exc
         return out
 
 
@@ -209,36 +263,6 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     return value, pos
 
 
-def _read_value(buf: bytes, pos: int, kind: str):
-    if kind == "null":
-        return None, pos
-    if kind in ("int", "long"):
-        value, pos = _read_long(buf, pos)
-        if kind == "int" and not _INT32_MIN <= value <= _INT32_MAX:
-            raise AvroError("int out of range")
-        return value, pos
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise AvroError("truncated double")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise AvroError("truncated float")
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "boolean":
-        if pos + 1 > len(buf):
-            raise AvroError("truncated boolean")
-        return buf[pos] != 0, pos + 1
-    size, pos = _read_long(buf, pos)
-    if size < 0 or pos + size > len(buf):
-        raise AvroError("bad length")
-    raw = bytes(buf[pos : pos + size])
-    pos += size
-    if kind == "string":
-        return raw.decode("utf-8", "replace"), pos
-    return raw, pos
-
-
 def _promote(value, kind: str, want: str):
     if value is None or kind == want:
         return value
@@ -344,33 +368,33 @@ def decode_bodies(
     out_schema = T.StructType(keep + fields + [T.StructField("body_ok", T.BooleanType(), True)])
     arrow_types = [_ARROW_TYPES[k] for _, k, _ in READING_READER]
 
+    empty = [None] * len(READING_READER)
+
+    def decode_one(sid, body):
+        if body is None:
+            return empty, None
+        resolver = resolvers.get(sid)
+        if resolver is None:
+            return empty, False
+        try:
+            values = resolver.decode(body)
+        except AvroError:
+            return empty, False
+        millis = values[2]
+        if millis is None or not _MS_MIN <= millis <= _MS_MAX:
+            return empty, False
+        return values, True
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(schema_id_col).to_pylist()
             bodies = batch.column(body_col).to_pylist()
-            columns = [[] for _ in READING_READER]
-            status = []
-            for sid, body in zip(ids, bodies):
-                values = None
-                ok = None
-                if body is not None:
-                    resolver = resolvers.get(sid)
-                    ok = False
-                    if resolver is not None:
-                        try:
-                            values = resolver.decode(body)
-                            ms = values[2]
-                            ok = ms is not None and _MS_MIN <= ms <= _MS_MAX
-                        except AvroError:
-                            values = None
-                    if not ok:
-                        values = None
-                status.append(ok)
-                for i, col in enumerate(columns):
-                    col.append(None if values is None else values[i])
+            results = [decode_one(sid, body) for sid, body in zip(ids, bodies)]
+            rows = [values for values, _ in results]
+            columns = list(zip(*rows)) if rows else [() for _ in READING_READER]
             arrays = [batch.column(f.name) for f in keep]
-            arrays += [pa.array(col, type=t) for col, t in zip(columns, arrow_types)]
-            arrays.append(pa.array(status, type=pa.bool_()))
+            arrays += [pa.array(list(col), type=t) for col, t in zip(columns, arrow_types)]
+            arrays.append(pa.array([ok for _, ok in results], type=pa.bool_()))
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return frames.mapInArrow(run, out_schema)
