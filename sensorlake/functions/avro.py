@@ -288,30 +288,47 @@ class Encoder:
 
     def __init__(self, writer_json: str, reader=READING_READER):
         slot = {name: i for i, (name, _, _) in enumerate(reader)}
-        self.steps = []  # (branches, is_union, reader slot or None)
+        # One step per writer field: (is_union, reader slot or None, the
+        # union index of null or None, the value's kind, its union index).
+        self.steps = []
         for name, branches, is_union in record_fields(writer_json):
             if name not in slot and "null" not in branches:
                 raise ValueError(f"no value for required writer field {name!r}")
-            self.steps.append((branches, is_union, slot.get(name)))
+            kinds = [b for b in branches if b != "null"]
+            kind = kinds[0] if kinds else "null"
+            null_index = branches.index("null") if "null" in branches else None
+            self.steps.append((is_union, slot.get(name), null_index, kind, branches.index(kind)))
 
     def encode(self, values: list) -> bytes:
+        """The body for ``values``, or ``AvroError`` when they do not fit."""
         out = bytearray()
-        for branches, is_union, source in self.steps:
+        for is_union, source, null_index, kind, value_index in self.steps:
             value = None if source is None else values[source]
             if value is None:
-                if "null" not in branches:
+                if null_index is None:
                     raise AvroError("null for a required field")
-                kind = "null"
-            else:
-                kind = next(b for b in branches if b != "null")
+                if is_union:
+                    _write_long(out, null_index)
+                continue
             if is_union:
-                _write_long(out, branches.index(kind))
-            if kind in ("int", "long"):
+                _write_long(out, value_index)
+            if kind == "string" or kind == "bytes":
+                raw = value.encode("utf-8") if isinstance(value, str) else bytes(value)
+                size = len(raw)
+                if size < 64:
+                    out.append(size << 1)
+                else:
+                    _write_long(out, size)
+                out += raw
+            elif kind == "int" or kind == "long":
                 value = int(value)
                 lo, hi = (_INT32_MIN, _INT32_MAX) if kind == "int" else (_INT64_MIN, _INT64_MAX)
                 if not lo <= value <= hi:
                     raise AvroError(f"{kind} out of range")
-                _write_long(out, value)
+                if -64 <= value < 64:
+                    out.append((value << 1) ^ (value >> 63))
+                else:
+                    _write_long(out, value)
             elif kind == "double":
                 value = float(value)
                 out += _CANONICAL_NAN if value != value else struct.pack("<d", value)
@@ -319,10 +336,6 @@ class Encoder:
                 out += struct.pack("<f", float(value))
             elif kind == "boolean":
                 out.append(1 if value else 0)
-            elif kind in ("string", "bytes"):
-                raw = value.encode("utf-8") if isinstance(value, str) else bytes(value)
-                _write_long(out, len(raw))
-                out += raw
         return bytes(out)
 
 
