@@ -358,15 +358,19 @@ def decode_bodies(
     writer_schemas: dict[int, str],
     *,
     schema_id_col: str = "schema_id",
-    body_col: str = "body",
+    value_col: str = "value",
+    error_col: str = "frame_error",
+    keep_value: bool = False,
 ) -> DataFrame:
-    """Decode framed bodies into the reading fields.
-
-    ``frames`` carries a writer schema id and a body per row (null for rows
-    that already failed the frame check).  The result keeps every input
-    column except the body and adds the six reading fields (the timestamp as
-    epoch milliseconds in ``reading_timestamp_ms``) and ``body_ok``: true when
-    the body decoded, false when it did not, null when there was no body.
+    """Decode the bodies of framed payloads into the reading fields.
+
+    ``frames`` carries the framed payload, its writer schema id and the
+    frame-check error (null when the frame is sound).  Each payload crosses
+    into Python once; the body is the payload after its 5-byte header.  The
+    result keeps the input columns (the payload only with ``keep_value``) and
+    adds the six reading fields (the timestamp as epoch milliseconds in
+    ``reading_timestamp_ms``) and ``body_ok``: true when the body decoded,
+    false when it did not, null for frames that failed their check.
     """
     resolvers = {}
     for sid, text in writer_schemas.items():
@@ -375,7 +379,7 @@ def decode_bodies(
         except ValueError:
             resolvers[int(sid)] = None
 
-    keep = [f for f in frames.schema.fields if f.name != body_col]
+    keep = [f for f in frames.schema.fields if keep_value or f.name != value_col]
     fields = _reader_struct(READING_READER)
     fields[2] = T.StructField("reading_timestamp_ms", T.LongType(), True)
     out_schema = T.StructType(keep + fields + [T.StructField("body_ok", T.BooleanType(), True)])
@@ -383,9 +387,10 @@ def decode_bodies(
 
     empty = [None] * len(READING_READER)
 
-    def decode_one(sid, body):
-        if body is None:
+    def decode_one(sid, value, error):
+        if error is not None or value is None:
             return empty, None
+        body = value[5:]
         resolver = resolvers.get(sid)
         if resolver is None:
             return empty, False
@@ -401,8 +406,9 @@ def decode_bodies(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(schema_id_col).to_pylist()
-            bodies = batch.column(body_col).to_pylist()
-            results = [decode_one(sid, body) for sid, body in zip(ids, bodies)]
+            values = batch.column(value_col).to_pylist()
+            errors = batch.column(error_col).to_pylist()
+            results = [decode_one(*row) for row in zip(ids, values, errors)]
             rows = [values for values, _ in results]
             columns = list(zip(*rows)) if rows else [() for _ in READING_READER]
             arrays = [batch.column(f.name) for f in keep]

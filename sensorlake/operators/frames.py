@@ -39,10 +39,9 @@ def decode_records(
         F.col("timestamp").alias("arrival_ts"),
         avro.frame_schema_id(value).alias("schema_id"),
         error.alias("frame_error"),
-        F.when(error.isNull(), avro.frame_body(value)).alias("body"),
-        *keep,
+        *dict.fromkeys(["value", *keep]),
     )
-    decoded = avro.decode_bodies(framed, writer_schemas)
+    decoded = avro.decode_bodies(framed, writer_schemas, keep_value="value" in keep)
     status = F.coalesce(
         F.col("frame_error"), F.when(F.col("body_ok"), F.lit(OK)).otherwise(F.lit(avro.BAD_BODY))
     )
