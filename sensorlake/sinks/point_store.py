@@ -86,8 +86,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """All stored rows (every write, not yet reduced), in store columns."""
+def read_store(
+    spark: SparkSession,
+    store_path: str,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Stored rows (every write, not yet reduced), in store columns.
+
+    ``start`` and ``end`` (instants, end exclusive) limit the rows by point
+    time; they also bound the ``date`` partition column, so only the
+    matching date folders are listed and read.
+    """
     if not _exists(spark, store_path):
         return spark.createDataFrame([], POINT_STORE)
     schema = T.StructType(
@@ -95,6 +105,10 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
         + [T.StructField("writer", T.StringType()), T.StructField("date", T.DateType())]
     )
     raw = spark.read.schema(schema).option("basePath", store_path).parquet(store_path)
+    if start is not None:
+        raw = raw.where((F.col("date") >= utc_day(F.lit(start).cast("timestamp"))) & (F.col("time") >= F.lit(start)))
+    if end is not None:
+        raw = raw.where((F.col("date") <= utc_day(F.lit(end).cast("timestamp"))) & (F.col("time") < F.lit(end)))
     return raw.select(*STORE_COLUMNS)
 
 

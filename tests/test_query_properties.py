@@ -180,3 +180,13 @@ def test_streams_equal_their_batch_queries(spark, sf001):
     assert backfill.exceptAll(telemetry).count() == 0 and telemetry.exceptAll(backfill).count() == 0
     looked_up = lookup.lookup_pressure(spark, sf001)
     assert jobs.streaming_lookup_pressure(spark, sf001).exceptAll(looked_up).count() == 0
+
+
+def test_time_range_reads_prune_date_partitions(spark, sf001):
+    start, end = dt.datetime(2026, 11, 5), dt.datetime(2026, 11, 7)
+    path = store._import_store(spark, sf001, "pruning")
+    window = read_store(spark, path, start, end)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:300]
+    whole = read_store(spark, path).where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    assert window.count() == whole.count() > 0
