@@ -151,25 +151,73 @@ def next_batch_id(spark: SparkSession, store_path: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def compact_store(spark: SparkSession, store_path: str) -> str:
-    """Rewrite the store so each point is stored once; returns the store path.
-
-    The compacted copy is written next to the store and fully committed
-    before it takes the store's place; the old files are moved aside to
-    ``<store>.replaced-<id>`` (kept, for the operator to remove after
-    checking), so a failure at any point leaves a complete store.
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def _date_folders(spark: SparkSession, store_path: str, first, last) -> list[str]:
+    """Folders ``writer=*/measurement=*/date=D`` with ``first <= D <= last``."""
+    fs, Path = _hadoop_fs(spark, store_path)
+    found = []
+    for writer in fs.listStatus(Path(store_path)):
+        if not writer.isDirectory() or not writer.getPath().getName().startswith("writer="):
+            continue
+        for measurement in fs.listStatus(writer.getPath()):
+            if not measurement.isDirectory():
+                continue
+            for date in fs.listStatus(measurement.getPath()):
+                name = date.getPath().getName()
+                if not date.isDirectory() or not name.startswith("date="):
+                    continue
+                day = name.split("=", 1)[1]
+                if (first is None or day >= first) and (last is None or day <= last):
+                    found.append(date.getPath().toString())
+    return found
+
+
+def compact_store(spark: SparkSession, store_path: str, start=None, end=None) -> str:
+    """Rewrite stored rows so each point is stored once; returns the store path.
+
+    With ``start`` or ``end`` given, only the UTC date folders from the day of
+    ``start`` through the day of ``end`` are rewritten, each one whole.  The compacted rows are
+    written and committed in a staging folder first, then moved into the
+    store as a new writer folder; only after that are the old date folders
+    moved aside to ``<store>.replaced-<id>`` (kept for the operator to remove
+    after checking).  At every moment a reader sees every point: at worst a
+    point is stored twice with the same write sequence, which reads the same.
     """
-    kept = latest_points(read_store(spark, store_path), keep_store_columns=True)
+    fs, Path = _hadoop_fs(spark, store_path)
+    root = store_path.rstrip("/")
+    if start is not None or end is not None:
+        bounds = spark.range(1).select(
+            (utc_day(F.lit(start).cast("timestamp")) if start is not None else F.lit(None)).cast("string").alias("a"),
+            (utc_day(F.lit(end).cast("timestamp")) if end is not None else F.lit(None)).cast("string").alias("b"),
+        ).first()
+        first, last = bounds["a"], bounds["b"]
+    else:
+        first = last = None
+    old_folders = _date_folders(spark, root, first, last)
+    if not old_folders:
+        return store_path
+    rows = read_store(spark, root)
+    if first is not None:
+        rows = rows.where(utc_day(F.col("time")) >= F.lit(first).cast("date"))
+    if last is not None:
+        rows = rows.where(utc_day(F.col("time")) <= F.lit(last).cast("date"))
+    kept = latest_points(rows, keep_store_columns=True)
     token = uuid.uuid4().hex[:12]
-    staging = f"{store_path.rstrip('/')}.compacting-{token}"
-    append_to_store(kept.select(*STORE_COLUMNS), staging, writer="compacted")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    live = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = live.getFileSystem(conf)
-    aside = jvm.org.apache.hadoop.fs.Path(f"{store_path.rstrip('/')}.replaced-{token}")
-    if fs.exists(live) and not fs.rename(live, aside):
-        raise OSError(f"could not move the old store aside: {store_path}")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), live):
-        raise OSError(f"could not move the compacted store into place: {store_path}")
+    writer = f"compacted-{token}"
+    staging = f"{root}.compacting-{token}"
+    append_to_store(kept.select(*STORE_COLUMNS), staging, writer=writer)
+    if not fs.rename(Path(f"{staging}/writer={writer}"), Path(f"{root}/writer={writer}")):
+        raise OSError(f"could not move the compacted rows into the store: {store_path}")
+    aside = f"{root}.replaced-{token}"
+    for folder in old_folders:
+        relative = folder[folder.index("/writer=") + 1 :]
+        target = Path(f"{aside}/{relative}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(Path(folder), target):
+            raise OSError(f"could not move an old folder aside: {folder}")
     return store_path

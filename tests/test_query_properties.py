@@ -190,3 +190,18 @@ def test_time_range_reads_prune_date_partitions(spark, sf001):
     assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:300]
     whole = read_store(spark, path).where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     assert window.count() == whole.count() > 0
+
+
+def test_compacting_a_time_range_keeps_what_readers_see(spark, sf001):
+    from sensorlake.sinks.point_store import compact_store
+
+    path = store._import_store(spark, sf001, "range_compaction")
+    view = latest_points(read_store(spark, path))
+    before = spark.createDataFrame(view.collect(), view.schema)
+    compact_store(spark, path, dt.datetime(2026, 11, 10), dt.datetime(2026, 11, 12))
+    after_rows = read_store(spark, path)
+    after = latest_points(after_rows)
+    assert before.count() == after.count()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    inside = after_rows.where((F.col("time") >= "2026-11-10") & (F.col("time") < "2026-11-12"))
+    assert inside.count() == inside.withColumn("s", F.col("tags")["sensor"]).dropDuplicates(["measurement", "s", "time", "field"]).count()
