@@ -205,3 +205,18 @@ def test_compacting_a_time_range_keeps_what_readers_see(spark, sf001):
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     inside = after_rows.where((F.col("time") >= "2026-11-10") & (F.col("time") < "2026-11-12"))
     assert inside.count() == inside.withColumn("s", F.col("tags")["sensor"]).dropDuplicates(["measurement", "s", "time", "field"]).count()
+
+
+def test_command_line_backfill_compact_and_export(spark, sf001, tmp_path):
+    from sensorlake.__main__ import main
+
+    store_path, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
+    assert main(["backfill", "--tables-dir", sf001, "--store", store_path, "--quarantine", quarantine], spark) == 0
+    backfilled = point_columns(latest_points(read_store(spark, store_path)))
+    assert backfilled.exceptAll(jobs.telemetry_job(spark, sf001)).count() == 0
+    points = backfilled.count()
+    assert main(["compact", "--store", store_path], spark) == 0
+    assert read_store(spark, store_path).count() == points
+    lines, rejects = str(tmp_path / "lines"), str(tmp_path / "rejects")
+    assert main(["export-lines", "--store", store_path, "--lines", lines, "--rejects", rejects], spark) == 0
+    assert spark.read.text(lines).count() + spark.read.parquet(rejects).count() == points
