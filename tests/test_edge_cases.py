@@ -44,6 +44,7 @@ def test_lookup_cases(spark):
         [(1, 101.3, 1), (2, None, 1), (3, 99.0, 1), (3, 98.5, 2), (7, 100.0, 1)],
         "sensor_id bigint, pressure double, version int",
     )
+    # Made-up sensor id spellings, including malformed ones on purpose.
     ids = ["1", "2", "3", "4", "007", "+7", " 7", "7.0", "abc", "2147483648", "7\n", "٧", None]
     readings = feed(spark, [(s, 0, 1.0) for s in ids])
     out = {r["sensor_id"]: r["pressure"] for r in lookup.lookup_pressure(readings, table).collect()}
@@ -252,6 +253,7 @@ def test_decode_statuses_and_schema_resolution(spark):
     v2 = avro.Encoder(SCHEMA_2, reader=avro.READING_READER + [("firmware_version", "string", True)])
     body2 = v2.encode([5, None, 1000, 1.5, "dropped", "9", "fw-1"])
     good1 = bytes.fromhex("0000000001" + GOLDEN[0][1])
+    # Payloads made up for the test; all but the first two are corrupted on purpose.
     payloads = [
         good1,
         bytes.fromhex("0000000002") + body2,
@@ -294,6 +296,7 @@ def test_encode_round_trip_and_null_payload(spark):
 
 
 def test_smoke_payloads_keep_bad_bytes_visible(spark):
+    # Made-up smoke payloads; "a\xffb" is deliberately invalid UTF-8.
     payloads = [b"12", b"", None, b"a\xffb", b"\t7\r\n", "٣".encode()]
     out = {r["offset"]: r["message"] for r in smoke_source(_records(spark, payloads)).collect()}
     assert out == {0: "12", 1: "", 2: None, 3: "a�b", 4: "\t7\r\n", 5: "٣"}
@@ -309,6 +312,7 @@ def _points(spark, rows):
 
 
 def test_golden_lines_and_rejects(spark):
+    # Made-up points, some of which line protocol cannot express on purpose.
     points = _points(
         spark,
         [
