@@ -63,7 +63,7 @@ def test_lookup_table_is_read_again_for_every_batch(spark, tmp_path):
 
 def test_watermark_drops_rows_behind_it_only_in_later_batches(spark, tmp_path):
     folder = str(tmp_path / "feed")
-    # Made-up sensor rows: batch 0 is out of order but on time; batch 2 is late.
+    # Made-up sensor rows: batch 1 is out of order but on time; batch 3 is late.
     _write_batches(
         spark,
         folder,
