@@ -16,6 +16,7 @@ present.  A job resumes from the committed offsets of its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -203,8 +204,17 @@ def backfill_points(
     the point store's write sequence makes re-running it harmless.
     """
     decoded = readings_event_time(decode_records(reading_records, writer_schemas, keep=["value"]))
-    readings_batch_handler(paths, pressure_table=pressure_table, generation=generation)(decoded, 0)
-    smoke_batch_handler(paths, generation)(smoke_alert_stream(smoke_records), 0)
+    readings = readings_batch_handler(paths, pressure_table=pressure_table, generation=generation)
+    smoke = smoke_batch_handler(paths, generation)
+    # The two parts write to separate writer folders, so they run side by
+    # side as concurrent Spark jobs, as the two live queries do.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        parts = [
+            pool.submit(readings, decoded, 0),
+            pool.submit(smoke, smoke_alert_stream(smoke_records), 0),
+        ]
+        for part in parts:
+            part.result()
 
 
 def land_decoded_readings(
