@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
 from sensorlake.schemas import READING_FEED
