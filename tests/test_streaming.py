@@ -95,3 +95,37 @@ def test_replayed_batches_land_once(spark, tmp_path):
     append_new_records(more, target)
     rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert rows == [(0, 1, "a"), (0, 2, "b"), (0, 3, "c"), (1, 2, "d")]
+
+
+def test_a_failed_table_read_fails_the_batch_and_a_restart_retries_it(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    _write_batches(spark, folder, [[("7", 0, 1.0, 0)]])
+    attempts = []
+
+    def table():
+        attempts.append(1)
+        if len(attempts) == 1:
+            raise ConnectionError("lookup database unavailable (simulated)")
+        return spark.createDataFrame([(7, 42.0, 1, None)], "sensor_id bigint, pressure double, version int, updated_at timestamp")
+
+    def run():
+        query = jobs.land_stream(
+            _stream(spark, folder),
+            str(tmp_path / "out"),
+            str(tmp_path / "checkpoint"),
+            partition_col="source_partition",
+            offset_col="source_offset",
+            transform=lambda batch: lookup_pressure(batch, table()),
+            available_now=True,
+        )
+        try:
+            query.awaitTermination()
+        except Exception:
+            return False
+        return True
+
+    assert not run()
+    assert not os.path.exists(str(tmp_path / "out"))
+    assert run()
+    out = [r["pressure"] for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert out == [42.0]
