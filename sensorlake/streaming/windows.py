@@ -5,8 +5,9 @@ The stream is watermarked on ``reading_timestamp``; in append mode a window
 its partial sums live in the state store until then, surviving restarts
 through the checkpoint.  Readings behind the watermark are dropped, as a live
 job must; Spark checks late rows against the watermark of an earlier batch,
-so a row is dropped only once it is behind that one.  Copies of a record landed twice are removed first, keyed by the
-feed position plus the event time so their state expires with the watermark.
+so a row is dropped only once it is behind that one.  Copies of a record
+landed twice are removed first, keyed by the feed position plus the event
+time so their state expires with the watermark.
 """
 
 from __future__ import annotations
