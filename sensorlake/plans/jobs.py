@@ -34,7 +34,9 @@ from sensorlake.streaming.windows import streaming_session_means, streaming_wind
 
 def _paths(spark: SparkSession, name: str) -> jobs.JobPaths:
     work = new_work_dir(spark, name)
-    return jobs.JobPaths(store=f"{work}/store", quarantine=f"{work}/quarantine", checkpoints=f"{work}/checkpoints")
+    return jobs.JobPaths(
+        store=f"{work}/store", quarantine=f"{work}/quarantine", checkpoints=f"{work}/checkpoints"
+    )
 
 
 def _await(query) -> None:
@@ -48,6 +50,7 @@ def _store_view(spark: SparkSession, store: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed as a stream with its declared schema."""
     return stream_table(spark, tables_dir, "reading_feed", READING_FEED)
 
 
@@ -59,6 +62,7 @@ def _pressure_loader(spark: SparkSession, tables_dir: str):
 
 
 def temperature_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings topic, decode it, and store a temperature point per reading."""
     paths = _paths(spark, "temperature_point_job")
     query = jobs.start_readings_job(
         reading_records(spark, tables_dir, streaming=True),
@@ -71,12 +75,16 @@ def temperature_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smoke_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the smoke topic and store an alert point per message."""
     paths = _paths(spark, "smoke_alert_job")
     _await(jobs.start_smoke_job(smoke_records(spark, tables_dir, streaming=True), paths, available_now=True))
     return _store_view(spark, paths.store)
 
 
 def pressure_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream readings, look each up in the lookup table re-read per batch, and store pressure
+    points.
+    """
     paths = _paths(spark, "pressure_point_job")
     query = jobs.start_readings_job(
         reading_records(spark, tables_dir, streaming=True),
@@ -91,6 +99,9 @@ def pressure_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service: temperature, pressure and smoke points into one store, the readings
+    topic read once.
+    """
     paths = _paths(spark, "telemetry_job")
     jobs.run_telemetry_job(
         reading_records(spark, tables_dir, streaming=True),
@@ -117,6 +128,9 @@ def telemetry_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the readings topic as a decoded table by date, quarantining bad records, each
+    record once.
+    """
     paths = _paths(spark, "land_decoded_readings")
     landed = f"{paths.store}-landed"
     query = jobs.land_decoded_readings(
@@ -174,6 +188,7 @@ def readings_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed stream with reading_timestamp declared as event time (5-second bound)."""
     return event_time.readings_event_time(feed_stream(spark, tables_dir))
 
 
@@ -195,7 +210,9 @@ def alerts_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alerts_event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_time.alerts_event_time(smoke_alerts(smoke_messages(smoke_records(spark, tables_dir, streaming=True))))
+    """Smoke alerts as a stream with alert_ts declared as event time (5-second bound)."""
+    messages = smoke_messages(smoke_records(spark, tables_dir, streaming=True))
+    return event_time.alerts_event_time(smoke_alerts(messages))
 
 
 def streaming_lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +225,9 @@ def streaming_lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame
         f"{work}/checkpoint",
         partition_col="source_partition",
         offset_col="source_offset",
-        transform=lambda batch: lookup_pressure(batch.dropDuplicates(["source_partition", "source_offset"]), load()),
+        transform=lambda batch: lookup_pressure(
+            batch.dropDuplicates(["source_partition", "source_offset"]), load()
+        ),
         available_now=True,
         name="streaming_lookup_pressure",
     )
@@ -248,16 +267,19 @@ FROM ({STREAMING_WINDOW_AVERAGE_TUMBLING_SQL})
 
 
 def streaming_window_average_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly window means on the feed stream, each written once its window closes."""
     stream = streaming_window_means(feed_stream(spark, tables_dir), "1 hour")
     return _collect_windows(spark, stream, "streaming_window_average_tumbling")
 
 
 def streaming_window_average_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding window means on the feed stream, each written once closed."""
     stream = streaming_window_means(feed_stream(spark, tables_dir), "1 hour", "15 minutes")
     return _collect_windows(spark, stream, "streaming_window_average_sliding")
 
 
 def streaming_window_average_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session means on the feed stream, each written once the session closes."""
     stream = streaming_session_means(feed_stream(spark, tables_dir), "30 minutes")
     return _collect_windows(spark, stream, "streaming_window_average_session")
 

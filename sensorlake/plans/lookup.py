@@ -22,6 +22,9 @@ def _table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one pressure per key that a lookup returns, with its version and the key's row
+    count.
+    """
     return lookup.current_pressure(_table(spark, tables_dir)).drop("stored_null")
 
 
@@ -49,6 +52,9 @@ _KEYED_FEED = f"""
 
 
 def lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its sensor's pressure: a value, 0.0 for a miss or stored null, null
+    for a bad id.
+    """
     return lookup.lookup_pressure(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
 
 
@@ -60,7 +66,9 @@ FROM {_KEYED_FEED} f LEFT JOIN {_PICKED} p ON f.k = p.sensor_id
 
 
 def lookup_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.lookup_outcome_counts(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
+    """How many readings hit, found a stored null, missed, or carried an unparsable id."""
+    feed = distinct_feed(spark, tables_dir, LOOKUP_INPUT)
+    return lookup.lookup_outcome_counts(feed, _table(spark, tables_dir))
 
 
 LOOKUP_OUTCOME_COUNTS_SQL = f"""
@@ -78,6 +86,9 @@ GROUP BY t.outcome
 
 
 def invalid_sensor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor id spellings that cannot be looked up, with the reason and how many readings
+    carry each.
+    """
     return lookup.invalid_sensor_ids(distinct_feed(spark, tables_dir, LOOKUP_INPUT))
 
 
@@ -94,6 +105,7 @@ GROUP BY sensor_id
 
 
 def pressure_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with several table rows and whether their greatest version is tied."""
     return lookup.pressure_duplicate_keys(_table(spark, tables_dir))
 
 
@@ -109,7 +121,9 @@ GROUP BY m.sensor_id, m.rows, m.max_version
 
 
 def pressure_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    looked_up = lookup.join_pressure(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
+    """A pressure point per reading, stamped with the reading's arrival time."""
+    feed = distinct_feed(spark, tables_dir, LOOKUP_INPUT)
+    looked_up = lookup.join_pressure(feed, _table(spark, tables_dir))
     return to_pressure_points(looked_up)
 
 
@@ -122,7 +136,9 @@ FROM ({LOOKUP_PRESSURE_SQL})
 
 
 def lookup_pressure_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookup.lookup_pressure_as_of(distinct_feed(spark, tables_dir, LOOKUP_INPUT), _table(spark, tables_dir))
+    """Pressure per reading as the lookup table stood when the reading arrived."""
+    feed = distinct_feed(spark, tables_dir, LOOKUP_INPUT)
+    return lookup.lookup_pressure_as_of(feed, _table(spark, tables_dir))
 
 
 LOOKUP_PRESSURE_AS_OF_SQL = f"""

@@ -39,6 +39,9 @@ SIX_FIELDS = READING_FEED.fieldNames()[:6]
 
 
 def drop_replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed record once: copies a consumer restart landed twice are removed, re-sent
+    readings kept.
+    """
     return distinct_feed(spark, tables_dir)
 
 
@@ -49,6 +52,9 @@ FROM reading_feed
 
 
 def readings_unique_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per reading id, its first arrival: removes restart copies and producer re-sends
+    alike.
+    """
     return records.readings_unique_by_id(reading_feed(spark, tables_dir))
 
 
@@ -70,6 +76,9 @@ _FEED = "(SELECT DISTINCT ON (source_partition, source_offset) * FROM reading_fe
 
 
 def temperature_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A temperature point per feed record at the reading's own time, with the feed position as
+    write sequence.
+    """
     return to_temperature_points(distinct_feed(spark, tables_dir, VALUE_COLUMNS))
 
 
@@ -92,14 +101,17 @@ def readings_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_average_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per sensor and one-hour window, as readings stamped with the window end."""
     return windows.window_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "1 hour")
 
 
 def window_average_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per sensor over one-hour windows sliding every 15 minutes."""
     return windows.window_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "1 hour", "15 minutes")
 
 
 def window_average_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per sensor over sessions split by silences longer than 30 minutes."""
     return windows.session_means(distinct_feed(spark, tables_dir, VALUE_COLUMNS), "30 minutes")
 
 
@@ -190,6 +202,7 @@ GROUP BY sensor_id, 2
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that arrived behind the 5-second watermark of the arrival order."""
     return lateness.late_readings(
         distinct_feed(spark, tables_dir, ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"])
     )
@@ -210,12 +223,14 @@ WHERE w IS NOT NULL AND epoch_us(reading_timestamp) < w
 
 
 def approx_distinct_sensors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and an estimate of distinct sensor ids per UTC day."""
     return sketches.approx_distinct_sensors_daily(
         distinct_feed(spark, tables_dir, ["sensor_id", "reading_timestamp"])
     )
 
 
 def approx_value_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value count and approximate median and 95th percentile per sensor and UTC day."""
     return sketches.approx_value_quantiles_daily(distinct_feed(spark, tables_dir, VALUE_COLUMNS))
 
 

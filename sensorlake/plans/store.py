@@ -33,6 +33,7 @@ def stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The point store as the time-series database shows it: the last write per point."""
     return latest_points(stored_points(spark, tables_dir))
 
 
@@ -123,6 +124,7 @@ POINT_STORE_COMPACTION_SQL = _latest_sql(
 
 
 def write_points_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest points as line-protocol text, one line per writable point."""
     return line_protocol.line_protocol_lines(points_latest(spark, tables_dir))
 
 
@@ -169,6 +171,7 @@ FROM v
 
 
 def line_protocol_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest points line protocol cannot express, with the reason."""
     return line_protocol.line_protocol_rejects(points_latest(spark, tables_dir))
 
 

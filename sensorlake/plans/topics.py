@@ -26,12 +26,14 @@ TARGET_SCHEMA_ID = 1
 
 
 def reading_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+    """Records of the readings topic from its landed table, batch or stream."""
     return read_topic(
         spark, READINGS_TOPIC, tables_dir=tables_dir, table="reading_messages", streaming=streaming
     )
 
 
 def smoke_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+    """Records of the smoke topic from its landed table, batch or stream."""
     return read_topic(spark, SMOKE_TOPIC, tables_dir=tables_dir, table="smoke_messages", streaming=streaming)
 
 
@@ -45,14 +47,19 @@ def decoded(spark: SparkSession, tables_dir: str, keep=("value",)) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings of the decodable readings-topic records, each writer schema resolved by
+    name.
+    """
     return frames.decoded_readings(decoded(spark, tables_dir, keep=()))
 
 
 def decode_readings_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine: undecodable readings-topic records with raw bytes and reason."""
     return frames.quarantine(decoded(spark, tables_dir))
 
 
 def frame_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record counts and arrival span per decode status and writer schema id."""
     return frames.frame_validation_report(decoded(spark, tables_dir, keep=()))
 
 
@@ -91,6 +98,8 @@ def window_average_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumed offsets, counts and arrival span per topic partition: where a restart resumes.
+    """
     both = reading_records(spark, tables_dir).unionByName(smoke_records(spark, tables_dir))
     return offsets.source_offset_ranges(both)
 
@@ -108,16 +117,20 @@ FROM r GROUP BY topic, "partition"
 
 
 def smoke_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoke-topic payloads as text, invalid UTF-8 replaced so bad bytes stay visible."""
     return to_smoke_source(smoke_records(spark, tables_dir))
 
 
 def smoke_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert of count 1 per smoke message, at the message's arrival."""
     return alerts.smoke_alerts(smoke_source(spark, tables_dir))
 
 
 def smoke_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An integer count point per smoke alert."""
     return to_smoke_points(smoke_alerts(spark, tables_dir))
 
 
 def smoke_alerts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per sensor id text and one-minute window, for alarm dashboards."""
     return alerts.alerts_per_window(smoke_alerts(spark, tables_dir), "1 minute")
