@@ -420,3 +420,35 @@ def test_frames_without_payload_are_kept_apart_for_rejects(spark):
     frames = spark.createDataFrame([(b"k", b"\x00v"), (None, None)], "key binary, payload binary")
     sendable, unsendable = split_publishable(frames)
     assert sendable.count() == 1 and unsendable.count() == 1
+
+
+@pytest.mark.parametrize("seed,gap_s,slice_s", [(1, 4, 1), (2, 10, 3), (3, 2, 60), (4, 30, 7)])
+def test_sessions_match_brute_force_across_slices(spark, seed, gap_s, slice_s):
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(600):
+        sensor = rng.choice(["a", "hot", "hot", "hot", None, "b"])
+        at = rng.choice([rng.randrange(0, 300_000), 150_000])  # many readings share one instant
+        rows.append((sensor, at, rng.choice([float(rng.randrange(100)), None])))
+    expected = _sessions_by_hand(rows, gap_s * 1000)
+    got = _means(windows.session_means(feed(spark, rows), f"{gap_s} seconds", f"{slice_s} seconds"))
+    assert [(g[0], g[1]) for g in got] == [(e[0], e[1]) for e in expected]
+    assert all(math.isclose(g[2], e[2]) for g, e in zip(got, expected))
+
+
+@pytest.mark.parametrize("seed,slices", [(5, 1), (6, 3), (7, 17)])
+def test_late_readings_match_a_walk_for_any_slicing(spark, seed, slices):
+    rng = random.Random(seed)
+    data = []
+    for i in range(250):
+        event = rng.randrange(0, 200_000)
+        arrival = rng.choice([event, event + 60_000, event - 2_000, 100_000])
+        data.append((i, None, ms(event), 1.0, None, "s", ms(arrival), rng.randrange(3), i))
+    df = spark.createDataFrame(data, READING_DDL)
+    expected, top = set(), None
+    for r in sorted(data, key=lambda r: (r[6], r[7], r[8])):
+        if top is not None and r[2] < top - dt.timedelta(seconds=5):
+            expected.add((r[7], r[8]))
+        top = r[2] if top is None else max(top, r[2])
+    got = {(r["source_partition"], r["source_offset"]) for r in late_readings(df, slices=slices).collect()}
+    assert got == expected
