@@ -15,6 +15,7 @@ present.  A job resumes from the committed offsets of its checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -48,7 +49,13 @@ class JobPaths:
 def start_batch_query(
     stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str
 ) -> StreamingQuery:
-    """Start a ``foreachBatch`` query with its own checkpoint location."""
+    """Start a ``foreachBatch`` query with its own checkpoint location.
+
+    The query is named ``name``, with a suffix when a query of that name is
+    already running in the session (two runs of one job side by side).
+    """
+    if name in {query.name for query in stream.sparkSession.streams.active}:
+        name = f"{name}-{uuid.uuid4().hex[:8]}"
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
