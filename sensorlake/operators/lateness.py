@@ -81,3 +81,28 @@ def late_readings(
         F.timestamp_micros(mark_us).alias("watermark"),
         F.floor((mark_us - F.col("event_us")) / F.lit(1000)).cast("long").alias("behind_ms"),
     )
+
+
+def late_readings_per_sensor_daily(readings: DataFrame, late: DataFrame) -> DataFrame:
+    """Per sensor id text and UTC day: readings, late readings, worst lag.
+
+    ``readings`` holds one row per record and ``late`` the rows of
+    ``late_readings`` for them.  Both sides are reduced to one row per
+    sensor and day before they are joined, so the join is between two
+    small aggregates.  Helps tune the watermark delay per fleet.
+    """
+    from sensorlake.functions.timefn import utc_day
+
+    day = utc_day(F.col("reading_timestamp")).alias("day")
+    totals = readings.groupBy("sensor_id", day).agg(F.count(F.lit(1)).alias("readings"))
+    behind = late.groupBy("sensor_id", day).agg(
+        F.count(F.lit(1)).alias("late_readings"), F.max("behind_ms").alias("max_behind_ms")
+    )
+    joined = totals.join(behind, totals["sensor_id"].eqNullSafe(behind["sensor_id"]) & (totals["day"] == behind["day"]), "left")
+    return joined.select(
+        totals["sensor_id"],
+        totals["day"],
+        "readings",
+        F.coalesce(F.col("late_readings"), F.lit(0)).alias("late_readings"),
+        "max_behind_ms",
+    )

@@ -201,11 +201,18 @@ GROUP BY sensor_id, 2
 # -- lateness and sketches ---------------------------------------------------------
 
 
+LATENESS_INPUT = ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"]
+
+
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings that arrived behind the 5-second watermark of the arrival order."""
-    return lateness.late_readings(
-        distinct_feed(spark, tables_dir, ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"])
-    )
+    return lateness.late_readings(distinct_feed(spark, tables_dir, LATENESS_INPUT))
+
+
+def late_readings_per_sensor_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: readings, how many arrived late, and the worst lag."""
+    feed = distinct_feed(spark, tables_dir, LATENESS_INPUT)
+    return lateness.late_readings_per_sensor_daily(feed, lateness.late_readings(feed))
 
 
 LATE_READINGS_SQL = f"""
@@ -254,3 +261,19 @@ SELECT sensor_id,
 FROM {_FEED}
 GROUP BY 1, 2
 """
+
+
+LATE_READINGS_PER_SENSOR_DAILY_SQL = f"""
+WITH late AS ({LATE_READINGS_SQL}),
+totals AS (
+  SELECT sensor_id, CAST(to_timestamp(epoch_ms(reading_timestamp) // 86400000 * 86400)
+                         AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings
+  FROM {_FEED} GROUP BY 1, 2),
+behind AS (
+  SELECT sensor_id, CAST(to_timestamp(epoch_ms(reading_timestamp) // 86400000 * 86400)
+                         AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) AS late_readings, max(behind_ms) AS max_behind_ms
+  FROM late GROUP BY 1, 2)
+SELECT t.sensor_id, t.day, t.readings, coalesce(b.late_readings, 0) AS late_readings, b.max_behind_ms
+FROM totals t LEFT JOIN behind b ON t.sensor_id IS NOT DISTINCT FROM b.sensor_id AND t.day = b.day
+"""

@@ -51,6 +51,10 @@ CASES = {
     ),
     "downsample_to_point_store": (jobs.downsample_to_point_store, jobs.DOWNSAMPLE_TO_POINT_STORE_SQL),
     "write_points_lines": (store.write_points_lines, store.WRITE_POINTS_LINES_SQL),
+    "late_readings_per_sensor_daily": (
+        readings.late_readings_per_sensor_daily,
+        readings.LATE_READINGS_PER_SENSOR_DAILY_SQL,
+    ),
     "sensor_health_daily": (readings.sensor_health_daily, readings.SENSOR_HEALTH_DAILY_SQL),
     "pressure_history": (lookup.pressure_history, lookup.PRESSURE_HISTORY_SQL),
 }
