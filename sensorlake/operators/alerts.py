@@ -50,3 +50,22 @@ def alerts_per_window(alerts: DataFrame, size: str = "1 minute") -> DataFrame:
             "alerts",
         )
     )
+
+
+def alert_bursts(alerts: DataFrame, gap: str = "1 minute", slice_size: str = "1 hour") -> DataFrame:
+    """Runs of alerts per sensor id text, split where alerts are more than ``gap`` apart.
+
+    Collapses alarm storms into incidents: one row per run with its first
+    and last alert time and the number of alerts.  Null ids form one group
+    and the empty text another.  Uses the skew-safe session plan, so one
+    sensor flooding the topic still spreads over many tasks.
+    """
+    from sensorlake.operators.windows import sessions
+
+    runs = sessions(alerts, "sensor_id", "alert_ts", gap, slice_size)
+    return runs.select(
+        "sensor_id",
+        F.timestamp_micros("first_t").alias("first_alert"),
+        F.timestamp_micros("last_t").alias("last_alert"),
+        F.col("n").cast("long").alias("alerts"),
+    )

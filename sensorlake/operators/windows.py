@@ -83,38 +83,45 @@ def duration_micros(duration: str) -> int:
     return total
 
 
-def session_means(readings: DataFrame, gap: str, slice_size: str = "1 hour") -> DataFrame:
-    """Mean per sensor session; a silence longer than ``gap`` starts a new one.
-
-    Readings exactly ``gap`` apart, or at equal times, share a session.  The
-    session is stamped with its last reading's time plus ``gap``.
-
-    Plan: (1) add up values per sensor and instant, so readings at one instant
-    become one row; (2) per sensor and time slice, order the instants and cut
-    local sessions with ``lag``; (3) reduce each local session to start, end,
-    sum and count; (4) per sensor, order the local sessions and merge
-    neighbours whose gap is at most ``gap``; (5) add up sums and counts.
-    Step (2) sorts at most one row per distinct instant of one slice of one
-    sensor, and step (4) at most one row per session or slice, so a sensor
-    holding a third of all readings, even at a single instant, still spreads
-    over many tasks.
+def sessions(
+    rows: DataFrame,
+    key: str,
+    ts: str,
+    gap: str,
+    slice_size: str = "1 hour",
+    value: str | None = None,
+) -> DataFrame:
+    """Activity sessions per ``key``: a silence longer than ``gap`` splits them.
+
+    Rows exactly ``gap`` apart, or at equal times, share a session.  Returns
+    ``key``, ``first_t`` and ``last_t`` (epoch microseconds of the first and
+    last row), ``n`` (rows) and, with ``value``, ``total`` (sum of the values).
+
+    Plan: (1) add up rows per key and instant, so rows at one instant become
+    one row; (2) per key and time slice, order the instants and cut local
+    sessions with ``lag``; (3) reduce each local session to first, last, sum
+    and count; (4) per key, order the local sessions and merge neighbours
+    whose gap is at most ``gap``; (5) add up sums and counts.  Step (2) sorts
+    at most one row per distinct instant of one slice of one key, and step
+    (4) at most one row per session or slice, so a key holding a third of all
+    rows, even at a single instant, still spreads over many tasks.
     """
     gap_us = duration_micros(gap)
     slice_us = duration_micros(slice_size)
+    total = F.sum(value) if value else F.lit(None).cast("double")
     instants = (
-        with_values(readings)
-        .select("sensor_id", F.unix_micros("reading_timestamp").alias("t"), "reading_value")
-        .groupBy("sensor_id", "t")
-        .agg(F.sum("reading_value").alias("total"), F.count("reading_value").alias("n"))
+        rows.select(key, F.unix_micros(ts).alias("t"), *([value] if value else []))
+        .groupBy(key, "t")
+        .agg(total.alias("total"), (F.count(value) if value else F.count(F.lit(1))).alias("n"))
         .withColumn("slice", F.floor(F.col("t") / F.lit(slice_us)))
     )
-    in_slice = Window.partitionBy("sensor_id", "slice").orderBy("t")
+    in_slice = Window.partitionBy(key, "slice").orderBy("t")
     previous = F.lag("t").over(in_slice)
     starts = previous.isNull() | (F.col("t") - previous > gap_us)
     local = (
         instants.withColumn("starts", starts.cast("int"))
         .withColumn("local_id", F.sum("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("sensor_id", "slice", "local_id")
+        .groupBy(key, "slice", "local_id")
         .agg(
             F.min("t").alias("first_t"),
             F.max("t").alias("last_t"),
@@ -122,13 +129,30 @@ def session_means(readings: DataFrame, gap: str, slice_size: str = "1 hour") ->
             F.sum("n").alias("n"),
         )
     )
-    by_sensor = Window.partitionBy("sensor_id").orderBy("first_t")
-    prev_last = F.lag("last_t").over(by_sensor)
-    merged = (
+    by_key = Window.partitionBy(key).orderBy("first_t")
+    prev_last = F.lag("last_t").over(by_key)
+    return (
         local.withColumn("starts", (prev_last.isNull() | (F.col("first_t") - prev_last > gap_us)).cast("int"))
-        .withColumn("session", F.sum("starts").over(by_sensor.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("sensor_id", "session")
-        .agg(F.max("last_t").alias("last_t"), F.sum("total").alias("total"), F.sum("n").alias("n"))
+        .withColumn("session", F.sum("starts").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "session")
+        .agg(
+            F.min("first_t").alias("first_t"),
+            F.max("last_t").alias("last_t"),
+            F.sum("total").alias("total"),
+            F.sum("n").alias("n"),
+        )
+        .drop("session")
     )
+
+
+def session_means(readings: DataFrame, gap: str, slice_size: str = "1 hour") -> DataFrame:
+    """Mean per sensor session; a silence longer than ``gap`` starts a new one.
+
+    Readings exactly ``gap`` apart, or at equal times, share a session.  The
+    session is stamped with its last reading's time plus ``gap``.  Built on
+    ``sessions``, which keeps a hot sensor from landing in one task.
+    """
+    gap_us = duration_micros(gap)
+    found = sessions(with_values(readings), "sensor_id", "reading_timestamp", gap, slice_size, "reading_value")
     end = F.timestamp_micros(F.col("last_t") + F.lit(gap_us))
-    return _as_readings(merged, end, F.col("total") / F.col("n"))
+    return _as_readings(found, end, F.col("total") / F.col("n"))

@@ -134,3 +134,8 @@ def smoke_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def smoke_alerts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per sensor id text and one-minute window, for alarm dashboards."""
     return alerts.alerts_per_window(smoke_alerts(spark, tables_dir), "1 minute")
+
+
+def smoke_alert_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of smoke alerts per sensor id text no more than a minute apart: alarm incidents."""
+    return alerts.alert_bursts(smoke_alerts(spark, tables_dir), "1 minute")

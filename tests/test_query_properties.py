@@ -220,3 +220,27 @@ def test_command_line_backfill_compact_and_export(spark, sf001, tmp_path):
     lines, rejects = str(tmp_path / "lines"), str(tmp_path / "rejects")
     assert main(["export-lines", "--store", store_path, "--lines", lines, "--rejects", rejects], spark) == 0
     assert spark.read.text(lines).count() + spark.read.parquet(rejects).count() == points
+
+
+def test_smoke_alert_bursts_match_a_walk(spark, sf001):
+    from collections import defaultdict
+
+    alerts_rows = topics.smoke_alerts(spark, sf001).collect()
+    by_sensor = defaultdict(list)
+    for r in alerts_rows:
+        by_sensor[r["sensor_id"]].append(r["alert_ts"])
+    expected = []
+    for sensor, times in by_sensor.items():
+        times.sort()
+        start = last = times[0]
+        count = 1
+        for t in times[1:]:
+            if t - last > dt.timedelta(minutes=1):
+                expected.append((sensor, start, last, count))
+                start, count = t, 0
+            last = t
+            count += 1
+        expected.append((sensor, start, last, count))
+    got = [tuple(r) for r in topics.smoke_alert_bursts(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert sum(r[3] for r in got) == len(alerts_rows)
