@@ -190,6 +190,8 @@ def compact_store(spark: SparkSession, store_path: str, start=None, end=None) ->
     """
     fs, Path = _hadoop_fs(spark, store_path)
     root = store_path.rstrip("/")
+    if not fs.exists(Path(root)):
+        return store_path
     if start is not None or end is not None:
         bounds = spark.range(1).select(
             (utc_day(F.lit(start).cast("timestamp")) if start is not None else F.lit(None)).cast("string").alias("a"),

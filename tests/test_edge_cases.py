@@ -452,3 +452,13 @@ def test_late_readings_match_a_walk_for_any_slicing(spark, seed, slices):
         top = r[2] if top is None else max(top, r[2])
     got = {(r["source_partition"], r["source_offset"]) for r in late_readings(df, slices=slices).collect()}
     assert got == expected
+
+
+def test_store_operations_on_an_empty_store(spark, tmp_path):
+    from sensorlake.sinks.point_store import compact_store, latest_points, next_batch_id, read_store
+
+    path = str(tmp_path / "no-store-yet")
+    assert compact_store(spark, path) == path
+    assert read_store(spark, path).count() == 0
+    assert latest_points(read_store(spark, path)).count() == 0
+    assert next_batch_id(spark, path) == 0
