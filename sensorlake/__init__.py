@@ -20,6 +20,9 @@ Layout:
 * ``streaming`` - event time, streaming window means and the long-running jobs.
 * ``plans``     - ready-made queries over a folder of tables, one function per
                   query, each taking ``(spark, tables_dir)``.
+
+``python -m sensorlake`` runs the service, backfills, compaction and export
+from the command line.
 """
 
 __all__ = ["__version__"]
