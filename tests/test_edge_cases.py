@@ -462,3 +462,18 @@ def test_store_operations_on_an_empty_store(spark, tmp_path):
     assert read_store(spark, path).count() == 0
     assert latest_points(read_store(spark, path)).count() == 0
     assert next_batch_id(spark, path) == 0
+
+
+def test_jobs_work_under_the_sessions_checkpoint_folder(spark):
+    from sensorlake.session import new_work_dir, shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert shared_dir(spark) == configured
+    assert new_work_dir(spark, "job").startswith(configured + "/job-")
+
+
+def test_a_topic_read_needs_a_broker_or_a_landed_table(spark):
+    from sensorlake.sources import read_topic
+
+    with pytest.raises(ValueError):
+        read_topic(spark, "plant.smoke.alerts")
