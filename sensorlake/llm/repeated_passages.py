@@ -16,7 +16,8 @@ How it runs:
 3. Each shard indexes the segments whose anchor occurs in several documents in a
    compressed FM-index and streams all of them through it by backward search.
    A window's matches give the first document that holds it.
-4. The removed windows return to their documents, which are read once more.
+4. The removed windows return to their documents, whose texts travel once,
+   compressed, and meet them in a bucket of documents.
 
 Words travel as 32-bit hashes: two windows that differ in one word only are
 mistaken for each other with a chance of one in four billion.
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,10 @@ from sensorlake.llm.fm_index import FMIndex
 from sensorlake.llm.words import BETWEEN_BLANKS, gram_hashes, runs, slices, spans, split_words, whole_grams
 
 ANCHOR_WORDS = 3
-_SEGMENTS = "shard int, doc_ids binary, starts binary, sizes binary, anchors binary, words binary"
-_REMOVED = "doc_id long, windows binary"
+#: Runs of windows: documents, first windows, numbers of windows and, if undecided, words.
+_RUNS = "shard int, doc_ids binary, starts binary, sizes binary, words binary"
+#: Per bucket of documents either such runs, all to be removed, or one document's text.
+_BUCKETS = "bucket int, doc_ids binary, starts binary, sizes binary, doc_id long, text binary"
 
 
 def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -54,15 +58,19 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shards = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     removed = (
-        texts.mapInArrow(lambda batches: _cut(batches, size, shards), _SEGMENTS)
+        texts.mapInArrow(lambda batches: _cut(batches, size, shards), _RUNS)
         .repartition("shard")
-        .mapInArrow(lambda batches: _search(batches, size), _REMOVED)
-        .groupBy("doc_id")
-        .agg(F.collect_list("windows").alias("windows"))
+        .mapInArrow(lambda batches: _search(batches, size, shards), _BUCKETS)
     )
-    return texts.join(removed, "doc_id", "left").mapInArrow(
-        lambda batches: _keep(batches, size),
-        "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string",
+    return (
+        texts.mapInArrow(lambda batches: _pack_texts(batches, shards), _BUCKETS)
+        .union(removed)
+        .repartition("bucket")
+        .sortWithinPartitions(F.col("text").isNotNull())
+        .mapInArrow(
+            lambda batches: _keep(batches, size),
+            "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string",
+        )
     )
 
 
@@ -93,18 +101,30 @@ def _segments(batch: pa.RecordBatch, size: int, shards: int) -> Iterator[pa.Reco
     bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
 
     offset = words.bounds[:-1][words.text_of_word()]
-    rows = []
     if len(done):
         one = done[at]
-        rows.append((int(docs[one[0]] % shards), docs[one], one - offset[one], lengths, None, None))
+        yield _packed("shard", [int(docs[one[0]] % shards)], [(docs[one], one - offset[one], lengths, None)])
+    rows = []
     for low, high in zip(bounds[:-1], bounds[1:]):
         one, many = left[begin[low:high]], counts[low:high]
-        rows.append((int(shard[low]), docs[one], one - offset[one], many, anchors[begin[low:high]], codes[spans(one, many + size - 1)]))
-    kinds = (np.int64, np.int32, np.int32, np.uint32, np.uint32)
-    columns = [pa.array([row[0] for row in rows], pa.int32())]
-    for k, kind in enumerate(kinds, start=1):
-        columns.append(pa.array([None if row[k] is None else row[k].astype(kind).tobytes() for row in rows], pa.binary()))
-    yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_ids", "starts", "sizes", "anchors", "words"])
+        rows.append((docs[one], one - offset[one], many, codes[spans(one, many + size - 1)].tobytes()))
+    if rows:
+        yield _packed("shard", shard[bounds[:-1]].tolist(), rows)
+
+
+def _packed(name: str, keys: list[int], rows: list[tuple]) -> pa.RecordBatch:
+    """One row per key with its runs of windows as compressed arrays."""
+    press = zstandard.ZstdCompressor(level=1).compress
+    columns = [pa.array(keys, pa.int32())]
+    for k, kind in enumerate((np.int64, np.int32, np.int32)):
+        columns.append(pa.array([press(row[k].astype(kind)) for row in rows], pa.binary()))
+    columns.append(pa.array([row[3] for row in rows], pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, [name, "doc_ids", "starts", "sizes", "words"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    read = zstandard.ZstdDecompressor().decompress
+    return tuple(np.frombuffer(read(row[k]), kind) for k, kind in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32)))
 
 
 def _anchors(codes: np.ndarray, size: int) -> np.ndarray:
@@ -117,30 +137,34 @@ def _anchors(codes: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    parts: list[list[np.ndarray]] = []
+def _search(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    settled, parts = [], []
     for batch in batches:
         for row in batch.to_pylist():
-            docs, starts, sizes = (np.frombuffer(row[k], t) for k, t in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32)))
             if row["words"] is None:
-                yield from _windows_by_doc(docs, starts, sizes)
+                settled.append(_unpacked(row))
             else:
-                parts.append([docs, starts, sizes, np.frombuffer(row["anchors"], np.uint32), np.frombuffer(row["words"], np.uint32)])
-    if not parts:
-        return
-    docs, starts, sizes, anchors, codes = (np.concatenate(column) for column in zip(*parts))
-    parts.clear()
+                parts.append((*_unpacked(row), np.frombuffer(row["words"], np.uint32)))
+    if parts:
+        settled.append(_earlier_windows(*(np.concatenate(column) for column in zip(*parts)), size))
+    if settled:
+        yield from _by_bucket(*(np.concatenate(column) for column in zip(*settled)), buckets)
+
+
+def _earlier_windows(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Runs of the windows that a document with a smaller id holds as well."""
+    lengths = sizes.astype(np.int64) + size - 1
+    begin = np.cumsum(lengths) - lengths
+    anchors = _anchors(codes, size)[begin]
 
     # A segment whose anchor no other document has cannot match one.
     order = np.argsort(anchors, kind="stable")
-    edges = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
+    edges = np.flatnonzero(np.concatenate([[True], np.diff(anchors[order]) != 0]))
     low, high = np.minimum.reduceat(docs[order], edges), np.maximum.reduceat(docs[order], edges)
     shared = np.zeros(len(docs), bool)
     shared[order] = np.repeat(low < high, np.diff(np.append(edges, len(order))))
     if not shared.any():
-        return
-    lengths = sizes.astype(np.int64) + size - 1
-    begin = np.cumsum(lengths) - lengths
+        return docs[:0], starts[:0], sizes[:0]
     docs, starts, sizes, lengths, begin = docs[shared], starts[shared], sizes[shared], lengths[shared], begin[shared]
     codes = codes[spans(begin, lengths)]
     begin = np.cumsum(lengths) - lengths
@@ -158,7 +182,7 @@ def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     where = spans(starts, sizes)[earlier]
     owner = docs[segment[earlier]]
     at, many = runs(where, owner)
-    yield from _windows_by_doc(owner[at], where[at], many)
+    return owner[at], where[at], many
 
 
 def _first_documents(codes: np.ndarray, begin: np.ndarray, lengths: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
@@ -194,32 +218,60 @@ def _first_documents(codes: np.ndarray, begin: np.ndarray, lengths: np.ndarray,
     return found
 
 
-def _windows_by_doc(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with its (first window, number of windows) pairs."""
+def _by_bucket(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     if not len(docs):
         return
-    order = np.argsort(docs, kind="stable")
-    pairs = np.stack([starts[order], sizes[order]], axis=1).astype(np.int32)
-    edges = np.flatnonzero(np.diff(docs[order], prepend=docs.min() - 1))
-    packed = [pairs[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(order)))]
-    yield pa.RecordBatch.from_arrays([pa.array(docs[order][edges]), pa.array(packed, pa.binary())], ["doc_id", "windows"])
+    bucket = docs % buckets
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    rows = [(docs[own], starts[own], sizes[own], None) for own in np.split(order, edges[1:])]
+    packed = _packed("bucket", bucket[order][edges].tolist(), rows).drop_columns(["words"])
+    none = [pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())]
+    yield pa.RecordBatch.from_arrays([*packed.columns, *none], [*packed.schema.names, "doc_id", "text"])
 
 
-def _keep(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _pack_texts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    press = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        for piece in slices(batch, "text"):
-            yield _kept_texts(piece, size)
+        docs = batch.column("doc_id")
+        none = pa.nulls(batch.num_rows, pa.binary())
+        texts = pa.array([press(text.as_buffer() or b"") for text in batch.column("text").cast(pa.binary())], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs.to_numpy() % buckets, pa.int32()), none, none, none, docs, texts],
+            ["bucket", "doc_ids", "starts", "sizes", "doc_id", "text"],
+        )
 
 
-def _kept_texts(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+def _keep(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs come first in a partition, then the texts they belong to."""
+    read = zstandard.ZstdDecompressor().decompress
+    parts, removed = [], None
+    for batch in batches:
+        first = batch.column("text").null_count
+        parts += map(_unpacked, batch.slice(0, first).to_pylist())
+        if first == batch.num_rows:
+            continue
+        if removed is None:
+            columns = zip(*parts) if parts else [[np.empty(0, np.int64)]] * 3
+            removed = [np.concatenate(column) for column in columns]
+            order = np.argsort(removed[0], kind="stable")
+            removed = [column[order] for column in removed]
+            parts.clear()
+        texts = pa.array([read(text.as_buffer()) for text in batch.column("text").slice(first)], pa.binary())
+        whole = pa.record_batch([batch.column("doc_id").slice(first), texts.cast(pa.string())], ["doc_id", "text"])
+        for piece in slices(whole, "text"):
+            yield _kept_texts(piece, removed, size)
+
+
+def _kept_texts(batch: pa.RecordBatch, removed: list[np.ndarray], size: int) -> pa.RecordBatch:
     words = split_words(batch.column("text"), BETWEEN_BLANKS)
-    count = len(words.starts)
-    change = np.zeros(count + 1, np.int64)
-    for begin, lists in zip(words.bounds, batch.column("windows").to_pylist()):
-        if lists:
-            pairs = np.frombuffer(b"".join(lists), np.int32).reshape(-1, 2).astype(np.int64)
-            np.add.at(change, begin + pairs[:, 0], 1)
-            np.add.at(change, begin + pairs.sum(axis=1) + size - 1, -1)
+    ids = batch.column("doc_id").to_numpy()
+    low, high = np.searchsorted(removed[0], ids), np.searchsorted(removed[0], ids, "right")
+    own = spans(low, high - low)
+    first = np.repeat(words.bounds[:-1], high - low) + removed[1][own]
+    change = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, first + removed[2][own] + size - 1, -1)
     kept = np.cumsum(change[:-1]) == 0
 
     # Copy the bytes of the kept words, each with the byte after it as a blank.
