@@ -4,10 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.llm.decontamination import benchmark_matches
+from sensorlake.llm.line_templates import drop_template_lines
+from sensorlake.llm.near_duplicates import near_duplicate_groups
+from sensorlake.llm.quality_model import fit_quality_model, quality_score
+from sensorlake.llm.quality_rules import judge_documents
 from sensorlake.llm.repeated_passages import drop_repeated_passages
 from sensorlake.sources.tables import read_table
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, to keep evaluations honest."""
+    return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the chance that its text is good, and whether to keep it."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = documents.select("doc_id", quality_score(fit_quality_model(documents), "text").alias("quality"))
+    return scored.selectExpr("doc_id", "quality", "coalesce(quality >= 0.5, false) as kept")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of near-copies and whether it stands for the group."""
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.selectExpr("doc_id", "group_id", "copies", "doc_id = group_id as kept")
+
+
+def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that repeat a template across documents."""
+    return drop_template_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, counts over its text and whether they are normal for its kind."""
+    return judge_documents(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, what is left once 13-word passages of earlier documents go."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"), size=13)
