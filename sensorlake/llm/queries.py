@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.decontamination import benchmark_matches
@@ -10,6 +12,9 @@ from sensorlake.llm.near_duplicates import near_duplicate_groups
 from sensorlake.llm.quality_model import fit_quality_model, quality_score
 from sensorlake.llm.quality_rules import judge_documents
 from sensorlake.llm.repeated_passages import drop_repeated_passages
+from sensorlake.llm.sentencepiece_scan import decoded, encode_documents
+from sensorlake.llm.warc import archive_pages, archived_pages
+from sensorlake.session import new_work_dir
 from sensorlake.sources.tables import read_table
 
 
@@ -47,3 +52,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, what is left once 13-word passages of earlier documents go."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"), size=13)
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def archived_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, equal ones once, and list what was archived."""
+    path = f"{new_work_dir(spark, 'archives')}/pages"
+    archive_pages(read_table(spark, tables_dir, "pages"), path)
+    return archived_pages(spark, path)
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece token ids, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
+    again = encoded.withColumn("again", decoded("token_ids", "part", model))
+    return again.selectExpr("doc_id", "part", "size(token_ids) as n_tokens", "token_ids", "again = text as restored")
