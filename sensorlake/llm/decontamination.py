@@ -106,7 +106,7 @@ def _scan(batches: Iterator[pa.RecordBatch], index: dict[int, _Items], threshold
         for piece in slices(batch, "text"):
             words = split_words(piece.column("text"), LETTERS_AND_DIGITS)
             owners = words.text_of_word()
-            ids = piece.column("doc_id").to_numpy()
+            ids = piece.column("doc_id").to_pylist()
             rows = []
             for shingle, grams in known.items():
                 starts = whole_grams(words.bounds, shingle)
@@ -118,10 +118,11 @@ def _scan(batches: Iterator[pa.RecordBatch], index: dict[int, _Items], threshold
                 for text, own in zip(*_by_text(owners[hits], hits)):
                     low, high = words.bounds[text], words.bounds[text + 1] - shingle + 1
                     for found in _matches(hashes[low:high], own - low, of_size, shingle, threshold, radius):
-                        rows.append((int(ids[text]), *found))
+                        rows.append((ids[text], *found))
             if rows:
                 names = ["doc_id", "item_id", "similarity", "start_word", "n_words"]
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+                columns = dict(zip(names, map(list, zip(*rows))))
+                yield pa.RecordBatch.from_pydict(columns | {"doc_id": pa.array(columns["doc_id"], pa.int64())})
 
 
 def _sieve(grams: np.ndarray) -> np.ndarray:

@@ -11,10 +11,12 @@ the family's templates.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +108,8 @@ def license_notices(documents: DataFrame, model: LicenseModel, least_similarity:
     Columns: doc_id, paragraph (line number from 0), family, confidence,
     similarity (share of the best template's word pairs that the paragraph
     has) and text.  A paragraph the model is unsure of but that holds a template
-    has the family "unknown".  Null and empty texts give no rows.
+    has the family "unknown".  Null and empty texts give no rows; a row without
+    a doc_id is read like any other, and repeated rows are reported each.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(lambda batches: _scan(batches, model, least_similarity), _FOUND)
@@ -132,19 +135,31 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, np.concatenate(buckets), amount
 
 
-def _regress(row: np.ndarray, bucket: np.ndarray, amount: np.ndarray, labels: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
+def _regress(row: np.ndarray, bucket: np.ndarray, amount: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Multinomial logistic regression by full-batch Adam steps."""
-    kinds, size = len(FAMILIES), len(labels)
-    wanted = np.eye(kinds)[labels]
-    weights = np.zeros((kinds, BUCKETS + 1))
+    used, column = np.unique(bucket, return_inverse=True)
+    # The features in two orders, so that sums per text and per bucket are sums of neighbours.
+    by_text, by_column = np.argsort(row, kind="stable"), np.argsort(column, kind="stable")
+    texts, text_starts = np.unique(row[by_text], return_index=True)
+    column_starts = np.searchsorted(column[by_column], np.arange(len(used)))
+    text_column, text_amount = column[by_text], amount[by_text, None].astype(np.float32)
+    column_row, column_amount = row[by_column], amount[by_column, None].astype(np.float32)
+
+    wanted = np.eye(len(FAMILIES), dtype=np.float32)[labels]
+    weights = np.zeros((len(used) + 1, len(FAMILIES)), np.float32)
     slope, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, rounds + 1):
-        scores = np.stack([np.bincount(row, amount * own[bucket], size) + own[-1] for own in weights], axis=1)
-        error = (_softmax(scores) - wanted) / size
-        change = np.stack([np.append(np.bincount(bucket, amount * error[row, k], BUCKETS), error[:, k].sum()) for k in range(kinds)]) + 1e-5 * weights
+    for step in range(1, steps + 1):
+        scores = np.repeat(weights[-1:], len(labels), axis=0)
+        scores[texts] += np.add.reduceat(text_amount * weights[text_column], text_starts)
+        error = (_softmax(scores) - wanted) / len(labels)
+        change = 1e-5 * weights
+        change[:-1] += np.add.reduceat(column_amount * error[column_row], column_starts)
+        change[-1] += error.sum(axis=0)
         slope, square = 0.9 * slope + 0.1 * change, 0.99 * square + 0.01 * change**2
         weights -= 0.1 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return np.ascontiguousarray(weights[:, :-1].T, np.float32), weights[:, -1].astype(np.float32)
+    out = np.zeros((BUCKETS, len(FAMILIES)), np.float32)
+    out[used] = weights[:-1]
+    return out, weights[-1]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -163,6 +178,7 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return temperature, float(np.clip(np.quantile(wrong, 0.9) if len(wrong) else 0.5, 0.5, 0.95))
 
 
+@cache
 def _template_pairs() -> list[list[np.ndarray]]:
     """Per family and template, the hashes of its word pairs."""
     out = []
@@ -192,9 +208,9 @@ def _scan(batches: Iterator[pa.RecordBatch], model: LicenseModel, least_similari
         for piece in slices(batch, "text"):
             texts = [(text or "").split("\n") for text in piece.column("text").to_pylist()]
             numbers = np.concatenate([np.arange(len(lines)) for lines in texts])
-            owners = np.repeat(piece.column("doc_id").to_numpy(), [len(lines) for lines in texts])
+            owners = np.repeat(np.arange(len(texts)), [len(lines) for lines in texts])
             paragraphs = pa.array([line for lines in texts for line in lines], pa.string())
-            words = split_words(pa.compute.utf8_lower(paragraphs), LETTERS_AND_DIGITS)
+            words = split_words(pc.utf8_lower(paragraphs), LETTERS_AND_DIGITS)
             row, bucket, amount = _features(words)
             scores = np.zeros((len(paragraphs), len(FAMILIES)))
             for k in range(len(FAMILIES)):
@@ -210,7 +226,7 @@ def _scan(batches: Iterator[pa.RecordBatch], model: LicenseModel, least_similari
                 match = np.where(agreed[rows], family[rows] - 1, best[rows])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(owners[rows]),
+                        piece.column("doc_id").take(pa.array(owners[rows])),
                         pa.array(numbers[rows], pa.int32()),
                         pa.array([FAMILIES[k + 1] if ok else "unknown" for k, ok in zip(match, agreed[rows])]),
                         pa.array(chances[rows, np.where(agreed[rows], family[rows], match + 1)]),

@@ -79,6 +79,17 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: i
     )
 
 
+def keep_one_of_each_group(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``documents`` without near-copies: the least doc_id of each group stays.
+
+    All columns are kept.  Rows without a doc_id stay, and rows that repeat the
+    same doc_id stay or go together.
+    """
+    known = documents.where("doc_id is not null").select("doc_id", "text")
+    copies = near_duplicate_groups(known, threshold).where("doc_id != group_id").select("doc_id")
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+
+
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes and the text each belongs to; a short text is one shingle."""
     owners = words.text_of_word()

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.decontamination import benchmark_matches
+from sensorlake.llm.licenses import fit_license_model, license_notices
 from sensorlake.llm.line_templates import drop_template_lines
 from sensorlake.llm.near_duplicates import near_duplicate_groups
 from sensorlake.llm.quality_model import fit_quality_model, quality_score
@@ -36,6 +37,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "group_id", "copies", "doc_id = group_id as kept")
 
 
+def license_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that states a licence, and which, to respect its terms."""
+    documents = read_table(spark, tables_dir, "documents")
+    return license_notices(documents, fit_license_model(documents))
+
+
 def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat a template across documents."""
     return drop_template_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
