@@ -89,7 +89,7 @@ def fit_license_model(documents: DataFrame, training_documents: int = 2_000, see
     held = _similarities(split_words(pa.array(paragraphs, pa.string()), LETTERS_AND_DIGITS)).max(axis=1) if paragraphs else np.empty(0)
     plain = [text for text, alike in zip(paragraphs, held) if alike < 0.5]
     examples = [(text, 0) for text in plain]
-    fillers = " ".join(plain[:500]).split() or ["text"]
+    fillers = np.array(" ".join(plain[:500]).split() or ["text"])
     for family, templates in enumerate(TEMPLATES.values(), start=1):
         examples += [(_reworded(rng, str(rng.choice(templates)).lower(), fillers), family) for _ in range(400)]
     order = rng.permutation(len(examples))
@@ -115,7 +115,7 @@ def license_notices(documents: DataFrame, model: LicenseModel, least_similarity:
     return texts.mapInArrow(lambda batches: _scan(batches, model, least_similarity), _FOUND)
 
 
-def _reworded(rng: np.random.Generator, template: str, fillers: list[str]) -> str:
+def _reworded(rng: np.random.Generator, template: str, fillers: np.ndarray) -> str:
     """A template with words left out or put in and other text around it."""
     words = [word for word in template.split() if rng.random() > 0.05]
     around = [list(rng.choice(fillers, int(rng.integers(0, 12)))) if rng.random() < 0.4 else [] for _ in range(2)]
