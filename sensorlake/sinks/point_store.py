@@ -183,7 +183,7 @@ def compact_store(spark: SparkSession, store_path: str, start=None, end=None) ->
     With ``start`` or ``end`` given, only the UTC date folders from the day of
     ``start`` through the day of ``end`` are rewritten, each one whole.  The compacted rows are
     written and committed in a staging folder first, then moved into the
-    store as a new writer folder; only after that are the old date folders
+    store as a new writer folder; only after that are the files that were read
     moved aside to ``<store>.replaced-<id>`` (kept for the operator to remove
     after checking).  At every moment a reader sees every point: at worst a
     point is stored twice with the same write sequence, which reads the same.
@@ -216,10 +216,15 @@ def compact_store(spark: SparkSession, store_path: str, start=None, end=None) ->
     if not fs.rename(Path(f"{staging}/writer={writer}"), Path(f"{root}/writer={writer}")):
         raise OSError(f"could not move the compacted rows into the store: {store_path}")
     aside = f"{root}.replaced-{token}"
-    for folder in old_folders:
-        relative = folder[folder.index("/writer=") + 1 :]
-        target = Path(f"{aside}/{relative}")
+    # Files that a live job has added since the read are in no compacted row: they stay.
+    read_folders = set(old_folders)
+    for name in rows.inputFiles():
+        file = Path(spark.sparkContext._jvm.java.net.URI(name))
+        if file.getParent().toString() not in read_folders:
+            continue
+        path = file.toString()
+        target = Path(f"{aside}/{path[path.index('/writer=') + 1 :]}")
         fs.mkdirs(target.getParent())
-        if not fs.rename(Path(folder), target):
-            raise OSError(f"could not move an old folder aside: {folder}")
+        if not fs.rename(file, target):
+            raise OSError(f"could not move an old file aside: {path}")
     return store_path

@@ -25,7 +25,7 @@ def read_topic(
     topic: str,
     *,
     bootstrap_servers: str | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     tables_dir: str | None = None,
     table: str | None = None,
     streaming: bool = True,
@@ -34,8 +34,9 @@ def read_topic(
     """Read a topic's records as Kafka-shaped rows.
 
     With ``bootstrap_servers`` the Kafka source subscribes to ``topic`` and
-    starts at ``starting_offsets`` ("latest" by default, "earliest" to read
-    everything); a running query resumes from its checkpoint instead.  With
+    starts at ``starting_offsets``: by default "latest" for a stream and
+    "earliest" for a batch read.  A running query resumes from its checkpoint
+    instead.  With
     ``tables_dir`` and ``table`` the records come from a landed table of the
     same shape, filtered to ``topic``.
     """
@@ -45,7 +46,7 @@ def read_topic(
             reader.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
+            .option("startingOffsets", starting_offsets or ("latest" if streaming else "earliest"))
             .option("failOnDataLoss", "true")
         )
         for key, value in (kafka_options or {}).items():

@@ -184,8 +184,10 @@ def run_telemetry_job(
         start_smoke_job(smoke_records, paths, available_now=available_now, generation=generation),
     ]
     try:
-        for query in queries:
-            query.awaitTermination()
+        # Waiting raises a query's error, so neither runs on without the other.
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(1)
     finally:
         for query in queries:
             if query.isActive:

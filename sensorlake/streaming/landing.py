@@ -46,7 +46,7 @@ def append_new_records(
                 for r in ranges
             ],
         )
-        present = spark.read.parquet(target).where(window).select(*key)
+        present = spark.read.schema(batch.schema).parquet(target).where(window).select(*key)
         rows = rows.join(present, key, "left_anti")
     if partition_by:
         rows = rows.repartitionByRange(*partition_by, *key)

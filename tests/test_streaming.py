@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 
 from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
 from sensorlake.schemas import READING_FEED
@@ -129,3 +130,63 @@ def test_a_failed_table_read_fails_the_batch_and_a_restart_retries_it(spark, tmp
     assert run()
     out = [r["pressure"] for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert out == [42.0]
+
+
+def test_a_folder_table_streams_whatever_the_local_disk_says(spark, tmp_path, monkeypatch):
+    from sensorlake.sources.tables import stream_table
+
+    frame = spark.range(100).repartition(3)
+    frame.write.parquet(str(tmp_path / "ids.parquet"))
+    monkeypatch.setattr(os.path, "isdir", lambda path: False)
+    stream = stream_table(spark, str(tmp_path), "ids", frame.schema)
+    monkeypatch.undo()
+    query = stream.writeStream.format("memory").queryName("folder_table").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_table").count() == 100
+
+
+def test_landing_goes_on_after_a_first_batch_without_rows(spark, tmp_path):
+    from sensorlake.streaming.landing import append_new_records
+
+    target = str(tmp_path / "landed")
+    os.makedirs(target)
+    (tmp_path / "landed" / "_SUCCESS").touch()
+    append_new_records(spark.createDataFrame([(0, 1, "a")], "partition int, offset bigint, v string"), target)
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_a_dead_query_stops_the_other(spark, tmp_path, monkeypatch):
+    def start(name, fail):
+        def handle(batch, batch_id):
+            if fail:
+                raise ValueError("made to fail for the test")
+
+        source = spark.readStream.format("rate").load()
+        return source.writeStream.foreachBatch(handle).option("checkpointLocation", str(tmp_path / name)).start()
+
+    started = []
+    monkeypatch.setattr(jobs, "start_readings_job", lambda *a, **k: started.append(start("readings", False)) or started[-1])
+    monkeypatch.setattr(jobs, "start_smoke_job", lambda *a, **k: started.append(start("smoke", True)) or started[-1])
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.run_telemetry_job(None, None, {}, lambda: None, None)
+    assert len(started) == 2 and not any(query.isActive for query in started)
+
+
+def test_points_added_during_compaction_stay(spark, tmp_path, monkeypatch):
+    from sensorlake.schemas import POINT_STORE
+    from sensorlake.sinks import point_store
+
+    def point(value):
+        return spark.createDataFrame([("m", dt.datetime(2026, 1, 1, 0, 0, value), {"sensor": "1"}, "value", float(value), None, 0, 0, value)], POINT_STORE)
+
+    store = str(tmp_path / "store")
+    point_store.append_to_store(point(1), store)
+    append = point_store.append_to_store
+
+    def append_with_company(rows, path, writer="main"):
+        append(rows, path, writer)
+        append(point(2), store)
+
+    monkeypatch.setattr(point_store, "append_to_store", append_with_company)
+    point_store.compact_store(spark, store)
+    assert sorted(row.value_double for row in point_store.read_store(spark, store).collect()) == [1.0, 2.0]
