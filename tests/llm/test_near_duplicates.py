@@ -74,3 +74,13 @@ def test_signatures_estimate_weighted_similarity():
     one, other = signatures(unit_cells(elements, owners), owners, 2, 2_000)
     a, b = Counter(left), Counter(right)
     assert abs((one == other).mean() - sum((a & b).values()) / sum((a | b).values())) < 0.04
+
+
+def test_one_document_of_each_group_stays(spark):
+    from sensorlake.llm.near_duplicates import keep_one_of_each_group
+
+    rows = [(3, "one two three four five six", "a"), (1, "One two three, four five six", "b"), (2, "something else entirely is written here", None), (4, None, "c"), (None, "no number here at all today", "d")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, group_id string")
+    left = keep_one_of_each_group(frame)
+    assert left.columns == frame.columns
+    assert {row.group_id for row in left.collect()} == {"b", None, "c", "d"}
