@@ -6,9 +6,10 @@ agree in a band become candidates, and the exact weighted Jaccard similarity
 decides.  Linked texts form a group.
 
 Exact copies are folded into one text first.  In each band bucket a text is
-compared with the bucket's first text only, and after grouping, with one text
-of every other group left in the bucket.  So thousands of copies of one text
-cost as many comparisons as there are copies, not their square.
+compared with the bucket's first text only, so thousands of copies of one text
+cost as many comparisons as there are copies, not their square.  Where a bucket
+still holds several groups, texts of different groups are compared if they share
+one of their rarest shingles: similar texts always do.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from sensorlake.llm.tables import saved
 from sensorlake.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, mix, slices, split_words, whole_grams
 
 SHINGLE_WORDS = 5
+#: Counters, of 4 bytes each, in which shingles are counted to tell rare from frequent.
+COUNTERS = 1 << 18
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: int = 20, band_size: int = 5) -> DataFrame:
@@ -55,18 +58,11 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: i
     links = saved(similar_pairs(pairs, candidates, threshold), "links")
     groups = connected(links)
 
-    # Buckets that still hold several groups: compare across them as well.
-    grouped = shared.join(groups, shared.first_id == groups.doc_id, "left").select("band", "first_id", F.coalesce("group_id", "first_id").alias("group_id"))
-    heads = grouped.groupBy("band", "group_id").agg(F.min("first_id").alias("other_id")).withColumnRenamed("group_id", "other_group")
-    mixed = grouped.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("band")
-    across = (
-        grouped.join(mixed, "band")
-        .join(heads, "band")
-        .where("group_id != other_group")
-        .select(F.greatest("first_id", "other_id").alias("first_id"), F.least("first_id", "other_id").alias("other_id"))
-        .distinct()
-        .join(pairs, ["first_id", "other_id"], "left_anti")
-    )
+    # Buckets that still hold several groups: their texts may be linked past the center.
+    grouped = shared.join(groups, shared.first_id == groups.doc_id, "left").select("band", "first_id", "center", F.coalesce("group_id", "first_id").alias("group_id"))
+    mixed = grouped.where("first_id != center").groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    crowd = grouped.join(mixed, "band").select(F.col("first_id").alias("doc_id"), "group_id").distinct()
+    across = pairs_across_groups(candidates.join(crowd, "doc_id"), threshold).join(pairs, ["first_id", "other_id"], "left_anti")
     more = saved(similar_pairs(across, candidates, threshold), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
@@ -133,6 +129,68 @@ def _sketch(batches: Iterator[pa.RecordBatch], bands: int, band_size: int) -> It
             )
 
 
+def pairs_across_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different groups that may reach the similarity: first_id > other_id.
+
+    ``texts`` has doc_id, text and group_id.  With its shingles sorted from rare
+    to frequent, a text of weight ``n`` can lack at most ``n - threshold * n`` of
+    them in a similar text, so the first shingle that both hold comes early in
+    both.  How early bounds what they can share; no similar pair is left out.
+    """
+    counts = (
+        texts.mapInArrow(_count_shingles, "counts binary")
+        .rdd.map(lambda row: np.frombuffer(row.counts, np.uint32))
+        .treeAggregate(np.zeros(COUNTERS, np.uint32), np.add, np.add)
+    )
+    rare = saved(
+        texts.mapInArrow(lambda batches: _rarest(batches, counts, threshold), "doc_id long, group_id long, shingle long, place long, weight long"),
+        "rare_shingles",
+    )
+    # Texts of a shingle's largest group meet those of other groups only.
+    largest = rare.groupBy("shingle", "group_id").count().groupBy("shingle").agg(F.max_by("group_id", F.struct("count", "group_id")).alias("largest"), F.count("*").alias("groups"))
+    outside = rare.join(largest.where("groups > 1"), "shingle").where("group_id != largest").drop("largest", "groups")
+    other = rare.select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "group_id", "place", "weight")))
+    reachable = F.least(F.col("weight") - F.col("place"), F.col("other_weight") - F.col("other_place"))
+    needed = threshold / (1 + threshold) * (F.col("weight") + F.col("other_weight"))
+    return (
+        outside.join(other, (outside.shingle == other.shingle) & (F.col("group_id") != F.col("other_group_id")) & (reachable >= needed - 1e-6))
+        .select(F.greatest("doc_id", "other_doc_id").alias("first_id"), F.least("doc_id", "other_doc_id").alias("other_id"))
+        .distinct()
+    )
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.uint32)
+    for batch in batches:
+        for piece in slices(batch, "text"):
+            cells = unit_cells(*shingles(split_words(piece.column("text"), LETTERS_AND_DIGITS)))
+            counts += np.bincount((cells % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+    yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in slices(batch, "text"):
+            elements, owners = shingles(split_words(piece.column("text"), LETTERS_AND_DIGITS))
+            cells = unit_cells(elements, owners)
+            order = np.lexsort((cells, counts[(cells % np.uint64(COUNTERS)).astype(np.int64)], owners))
+            cells, owners = cells[order], owners[order]
+            weights = np.bincount(owners, minlength=piece.num_rows)
+            places = np.arange(len(cells)) - (np.cumsum(weights) - weights)[owners]
+            early = places <= (1 - threshold) * weights[owners] + 1e-6
+            owners = owners[early]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column("doc_id").take(pa.array(owners)),
+                    piece.column("group_id").take(pa.array(owners)),
+                    pa.array(cells[early].view(np.int64)),
+                    pa.array(places[early]),
+                    pa.array(weights[owners]),
+                ],
+                ["doc_id", "group_id", "shingle", "place", "weight"],
+            )
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The (first_id, other_id) pairs whose texts reach the similarity."""
     texts = texts.dropDuplicates(["doc_id"])

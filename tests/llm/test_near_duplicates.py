@@ -63,6 +63,17 @@ def test_one_large_group_of_near_copies(spark):
     assert all(got[5_000 + k] == 5_000 + k for k in range(30))
 
 
+def test_links_between_edited_copies_that_miss_the_bucket_center(spark):
+    """Made-up family tree: children far from the root, each with a close copy of its own."""
+    rng = random.Random(5)
+    root = " ".join(f"v{k}" for k in range(200))
+    children = [edited(rng, root, rng.choice([6, 9, 12])) for _ in range(60)]
+    texts = [root, *children, *(edited(rng, child, rng.choice([1, 3])) for child in children)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    assert run(spark, rows) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert run(spark, []) == {}
 
