@@ -81,8 +81,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         compact_store(spark, args.store, args.start, args.end)
     elif args.command == "export-lines":
         points = latest_points(read_store(spark, args.store))
-        line_protocol.write_lines_gzip(line_protocol.line_protocol_lines(points), args.lines)
-        line_protocol.write_rejects(line_protocol.line_protocol_rejects(points), args.rejects)
+        line_protocol.export_lines(points, args.lines, args.rejects)
     return 0
 
 

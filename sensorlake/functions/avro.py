@@ -8,10 +8,10 @@ small codec below, run batch-wise over Arrow record batches with
 ``mapInArrow``.  Arrow keeps null and NaN distinct, which a pandas round trip
 would not.
 
-The codec covers flat records of primitive fields and ``[null, T]`` unions,
-which is what the reading schemas use.  A reader schema is resolved against
-each writer schema by field name: writer-only fields are skipped, reader fields
-the writer lacks become null, and int/long/float/double promote as Avro allows.
+The fields of a reading are primitives or unions of them.  A reader schema is
+resolved against each writer schema by field name: writer-only fields of any
+Avro type are skipped, reader fields the writer lacks become null, and
+int/long/float/double promote as Avro allows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,6 +39,7 @@ _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 # Instants Spark timestamps can hold, in epoch milliseconds (years 1 to 9999).
 _MS_MIN, _MS_MAX = -62_135_596_800_000, 253_402_300_799_999
+_FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _PROMOTIONS = {
     "int": {"int", "long", "float", "double"},
     "long": {"long", "float", "double"},
@@ -104,27 +105,125 @@ def frame(schema_id: int, body: Column) -> Column:
 # Schemas.
 
 
-def _field_type(spec) -> tuple[str, ...]:
-    """A field's type as a tuple of branch names; one entry for non-unions."""
-    branches = spec if isinstance(spec, list) else [spec]
-    names = []
-    for branch in branches:
-        if isinstance(branch, dict):
-            branch = branch.get("type")
-        if branch not in _PRIMITIVES:
-            raise ValueError(f"unsupported Avro type in a flat record: {branch!r}")
-        names.append(branch)
-    return tuple(names) if isinstance(spec, list) else (names[0],)
+# Reads past one value: (body, position) -> position after it.
+Skip = Callable[[bytes, int], int]
 
 
-def record_fields(schema_json: str) -> list[tuple[str, tuple[str, ...], bool]]:
-    """``(name, branches, is_union)`` for each field of a flat record schema."""
+def _branches(spec, named: dict[str, Skip], space: str) -> tuple[str | Skip, ...]:
+    """The branches of a field's type: a primitive's name, or how to skip another type."""
+    found = []
+    for branch in spec if isinstance(spec, list) else [spec]:
+        name = branch.get("type") if isinstance(branch, dict) else branch
+        found.append(name if isinstance(name, str) and name in _PRIMITIVES else _skipper(branch, named, space))
+    return tuple(found)
+
+
+def record_fields(schema_json: str) -> list[tuple[str, tuple[str | Skip, ...], bool]]:
+    """``(name, branches, is_union)`` for each field of a record schema."""
     schema = json.loads(schema_json)
-    if schema.get("type") != "record":
+    if not isinstance(schema, dict) or schema.get("type") != "record":
         raise ValueError("writer schema is not a record")
-    return [
-        (f["name"], _field_type(f["type"]), isinstance(f["type"], list)) for f in schema["fields"]
-    ]
+    named: dict[str, Skip] = {}
+    space = _full_name(schema, "").rpartition(".")[0]
+    fields = [(f["name"], _branches(f["type"], named, space), isinstance(f["type"], list)) for f in schema["fields"]]
+    # A field may nest the whole record again.
+    named[_full_name(schema, "")] = _in_turn([_skipper(f["type"], named, space) for f in schema["fields"]])
+    return fields
+
+
+def _full_name(spec: dict, space: str) -> str:
+    name = spec.get("name", "")
+    space = spec.get("namespace", space)
+    return name if "." in name or not space else f"{space}.{name}"
+
+
+def _skipper(spec, named: dict[str, Skip], space: str) -> Skip:
+    """How to read past a value of any Avro type.
+
+    ``named`` collects the records, enums and fixed types met so far; a type
+    may refer to them by name, and a record to itself.
+    """
+    if isinstance(spec, list):
+        branches = [_skipper(branch, named, space) for branch in spec]
+
+        def union(body: bytes, pos: int) -> int:
+            index, pos = _read_long(body, pos)
+            if not 0 <= index < len(branches):
+                raise AvroError("union branch out of range")
+            return branches[index](body, pos)
+
+        return union
+    kind = spec.get("type") if isinstance(spec, dict) else spec
+    if isinstance(kind, (dict, list)):
+        return _skipper(kind, named, space)
+    if kind in _FIXED_SIZES:
+        return lambda body, pos: _step(body, pos, _FIXED_SIZES[kind])
+    if kind in ("int", "long"):
+        return lambda body, pos: _read_long(body, pos)[1]
+    if kind in ("string", "bytes"):
+        return _skip_sized
+    if kind in ("array", "map"):
+        item = _skipper(spec["items" if kind == "array" else "values"], named, space)
+        return _blocks(item if kind == "array" else _in_turn([_skip_sized, item]))
+    if kind in ("record", "enum", "fixed"):
+        name = _full_name(spec, space)
+        if kind == "fixed":
+            named[name] = lambda body, pos: _step(body, pos, spec["size"])
+        elif kind == "enum":
+            named[name] = lambda body, pos: _read_long(body, pos)[1]
+        else:
+            steps: list[Skip] = []
+            named[name] = _in_turn(steps)
+            steps += [_skipper(f["type"], named, name.rpartition(".")[0]) for f in spec["fields"]]
+        return named[name]
+    name = kind if "." in kind or not space else f"{space}.{kind}"
+
+    def by_name(body: bytes, pos: int) -> int:
+        if name not in named:
+            raise AvroError(f"unknown type {name}")
+        return named[name](body, pos)
+
+    return by_name
+
+
+def _step(body: bytes, pos: int, size: int) -> int:
+    if size < 0 or pos + size > len(body):
+        raise AvroError("bad length")
+    return pos + size
+
+
+def _skip_sized(body: bytes, pos: int) -> int:
+    size, pos = _read_long(body, pos)
+    return _step(body, pos, size)
+
+
+def _in_turn(steps: list[Skip]) -> Skip:
+    def skip(body: bytes, pos: int) -> int:
+        for step in steps:
+            pos = step(body, pos)
+        return pos
+
+    return skip
+
+
+def _blocks(item: Skip) -> Skip:
+    """Arrays and maps: blocks of items, each led by its count, until a count of 0."""
+
+    def skip(body: bytes, pos: int) -> int:
+        while True:
+            count, pos = _read_long(body, pos)
+            if count == 0:
+                return pos
+            if count < 0:  # the block's size in bytes follows
+                pos = _skip_sized(body, pos)
+                continue
+            for _ in range(count):
+                start = pos
+                pos = item(body, pos)
+                if pos == start:  # items without bytes, such as nulls
+                    break
+
+    return skip
 
 
 # Reader view of a reading: name -> (Avro primitive it resolves to, nullable).
@@ -164,7 +263,7 @@ class Resolver:
             want, nullable = None, True
             if target is not None:
                 _, want, nullable = reader[target]
-                usable = [b for b in branches if b == "null" or want in _PROMOTIONS[b]]
+                usable = [b for b in branches if b == "null" or want in _PROMOTIONS.get(b, ())]
                 if not [b for b in usable if b != "null"]:
                     raise ValueError(f"field {name!r} cannot resolve to {want}")
                 written.add(name)
@@ -228,9 +327,13 @@ class Resolver:
                 elif kind == "float":
                     value = struct.unpack_from("<f", body, pos)[0]
                     pos += 4
-                else:
+                elif kind == "boolean":
                     value = body[pos] != 0
                     pos += 1
+                else:
+                    if target is not None:
+                        raise AvroError("value of another type than the reader's")
+                    pos = kind(body, pos)
                 if target is not None:
                     if value is None:
                         if not nullable:

@@ -20,11 +20,17 @@ def drop_replayed_records(feed: DataFrame, columns: list[str] | None = None) ->
     Because copies are equal in every column, the rows are reduced with a
     plain ``distinct`` over the wanted ``columns`` plus the position: a hash
     aggregation on a narrow projection, combined map-side before the
-    shuffle, which spreads evenly however skewed the sensors are.
+    shuffle, which spreads evenly however skewed the sensors are.  Grouping
+    turns -0.0 into 0.0, so the sign of a zero value travels beside it.
     """
     if columns:
         feed = feed.select(*dict.fromkeys([*columns, *FEED_KEY]))
-    return feed.distinct()
+    if "reading_value" not in feed.columns:
+        return feed.distinct()
+    value = F.col("reading_value")
+    below_zero = F.when(value == 0, value.cast("string").startswith("-"))
+    rows = feed.select("*", below_zero.alias("_below_zero")).distinct()
+    return rows.withColumn("reading_value", F.when(F.col("_below_zero"), F.lit(-0.0)).otherwise(value)).drop("_below_zero")
 
 
 def readings_unique_by_id(feed: DataFrame) -> DataFrame:

@@ -124,8 +124,11 @@ POINT_STORE_COMPACTION_SQL = _latest_sql(
 
 
 def write_points_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest points as line-protocol text, one line per writable point."""
-    return line_protocol.line_protocol_lines(points_latest(spark, tables_dir))
+    """Export the latest points as gzip line-protocol files; the lines found in them."""
+    folder = new_work_dir(spark, "write_points_lines")
+    lines = line_protocol.export_lines(points_latest(spark, tables_dir), f"{folder}/lines", f"{folder}/rejects")
+    written = spark.read.text(f"{folder}/lines").withColumnRenamed("value", "line")
+    return lines.join(written, "line", "left_semi").select("measurement", "sensor", "time", "field", "line")
 
 
 # Lines of the writable latest points.  DuckDB prints a double's shortest

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.text import with_double_text
 from sensorlake.functions.timefn import epoch_ms
+from sensorlake.session import new_work_dir
 
 MAX_CHUNK = 1000
 
@@ -85,6 +86,22 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("errorifexists").parquet(path)
 
 
+def export_lines(points: DataFrame, lines_path: str, rejects_path: str) -> DataFrame:
+    """Write every point either as a line or as a reject; returns the lines with their keys.
+
+    Both outputs come from one copy of the points, so a point that changes in
+    the meantime is neither missing from both nor in both.
+    """
+    spark = points.sparkSession
+    copy = f"{new_work_dir(spark, 'exported_points')}/points"
+    points.write.parquet(copy)
+    points = spark.read.schema(points.schema).parquet(copy)
+    lines = line_protocol_lines(points)
+    write_lines_gzip(lines, lines_path)
+    write_rejects(line_protocol_rejects(points), rejects_path)
+    return lines
+
+
 def send_lines(
     lines: DataFrame,
     make_transport: Callable[[], Callable[[list[str]], None]],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 
@@ -13,6 +14,7 @@ from sensorlake.functions import avro
 from sensorlake.functions.text import with_double_text
 from sensorlake.operators import frames, lookup, windows
 from sensorlake.operators.lateness import late_readings
+from sensorlake.operators.records import drop_replayed_records
 from sensorlake.sinks import line_protocol
 from sensorlake.sources.topics import smoke_source
 
@@ -281,6 +283,50 @@ def test_decode_statuses_and_schema_resolution(spark):
         frames.decoded_readings(decoded, strict=True).collect()
 
 
+@pytest.mark.parametrize(
+    "extra, value",
+    [
+        ({"type": "array", "items": "string"}, "04" "0261" "046262" "00"),
+        ({"type": "array", "items": "long"}, "03" "04" "0204" "00"),  # a block that states its size
+        ({"type": "array", "items": "null"}, "feffffffffffffffff01" "00"),
+        ({"type": "map", "values": ["null", "double"]}, "02" "0261" "02" "000000000000f03f" "00"),
+        ({"type": "enum", "name": "Mode", "symbols": ["A", "B"]}, "02"),
+        ({"type": "fixed", "name": "Mac", "size": 3}, "010203"),
+        (["null", {"type": "array", "items": "int"}], "02" "02" "08" "00"),
+        (["null", {"type": "array", "items": "int"}], "00"),
+        ({"type": "record", "name": "Node", "fields": [{"name": "v", "type": "int"}, {"name": "next", "type": ["null", "Node"]}]}, "02" "02" "04" "00"),
+    ],
+)
+def test_writer_only_fields_of_any_type_are_skipped(extra, value):
+    schema = json.loads(SCHEMA_1)
+    schema["fields"].insert(0, {"name": "extra", "type": extra})
+    resolver = avro.Resolver(json.dumps(schema))
+    values, body = GOLDEN[0]
+    assert resolver.decode(bytes.fromhex(value + body)) == values
+    with pytest.raises(avro.AvroError):
+        resolver.decode(bytes.fromhex(value)[:-1])
+
+
+def test_negative_zero_survives_removing_copies(spark):
+    rows = feed(spark, [("7", 1000, -0.0), ("7", 2000, 0.0), ("7", 3000, None), ("7", 4000, float("nan"))])
+    left = drop_replayed_records(rows.union(rows))
+    sent = frames.encode_readings(left, 1, SCHEMA_1, keep=["source_offset"])
+    values = {r["source_offset"]: avro.Resolver(SCHEMA_1).decode(bytes(r["payload"])[5:])[3] for r in sent.collect()}
+    assert sorted(values) == [0, 1, 2, 3] and values[2] is None and math.isnan(values[3])
+    assert [math.copysign(1, values[k]) for k in (0, 1)] == [-1, 1]
+
+
+def test_export_writes_each_point_as_a_line_or_a_reject(spark, tmp_path):
+    points = spark.createDataFrame(
+        [("t", "a b", ms(1), "v", 1.5, None), ("t", None, ms(2), "v", None, 3), ("t", "x", ms(3), "v", float("nan"), None)],
+        "measurement string, sensor string, time timestamp, field string, value_double double, value_long long",
+    )
+    line_protocol.export_lines(points, f"{tmp_path}/lines", f"{tmp_path}/rejects")
+    assert {r.value for r in spark.read.text(f"{tmp_path}/lines").collect()} == {"t,sensor=a\\ b v=1.5 1", "t v=3i 2"}
+    assert [r.reason for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == ["non_finite"]
+    assert all(path.suffixes[-2:] == [".txt", ".gz"] for path in (tmp_path / "lines").glob("part-*"))
+
+
 def test_encode_round_trip_and_null_payload(spark):
     readings = feed(spark, [("7", 1704067201000, float("nan")), ("x", 5, None)])
     readings = readings.withColumn("reading_id", F.when(F.col("source_offset") == 1, F.lit(2**31)).otherwise(F.lit(1)))
