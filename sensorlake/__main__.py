@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         run_telemetry_job(
             read_topic(spark, args.readings_topic, bootstrap_servers=args.bootstrap_servers),
             read_topic(spark, args.smoke_topic, bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest"),
-            read_schema_registry(spark, args.registry_dir),
+            lambda: read_schema_registry(spark, args.registry_dir),
             lambda: pressure_table(spark, jdbc_url=args.jdbc_url, dbtable=args.pressure_table),
             paths,
         )
@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         backfill_points(
             reading_records(spark, args.tables_dir),
             smoke_records(spark, args.tables_dir),
-            read_schema_registry(spark, args.tables_dir),
+            lambda: read_schema_registry(spark, args.tables_dir),
             lambda: pressure_table(spark, tables_dir=args.tables_dir),
             JobPaths(args.store, args.quarantine, checkpoints=""),
             generation=args.generation,

@@ -66,7 +66,7 @@ def temperature_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, "temperature_point_job")
     query = jobs.start_readings_job(
         reading_records(spark, tables_dir, streaming=True),
-        read_schema_registry(spark, tables_dir),
+        lambda: read_schema_registry(spark, tables_dir),
         paths,
         available_now=True,
     )
@@ -88,7 +88,7 @@ def pressure_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, "pressure_point_job")
     query = jobs.start_readings_job(
         reading_records(spark, tables_dir, streaming=True),
-        read_schema_registry(spark, tables_dir),
+        lambda: read_schema_registry(spark, tables_dir),
         paths,
         temperature=False,
         pressure_table=_pressure_loader(spark, tables_dir),
@@ -106,7 +106,7 @@ def telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.run_telemetry_job(
         reading_records(spark, tables_dir, streaming=True),
         smoke_records(spark, tables_dir, streaming=True),
-        read_schema_registry(spark, tables_dir),
+        lambda: read_schema_registry(spark, tables_dir),
         _pressure_loader(spark, tables_dir),
         paths,
         available_now=True,
@@ -120,7 +120,7 @@ def telemetry_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.backfill_points(
         reading_records(spark, tables_dir),
         smoke_records(spark, tables_dir),
-        read_schema_registry(spark, tables_dir),
+        lambda: read_schema_registry(spark, tables_dir),
         _pressure_loader(spark, tables_dir),
         paths,
     )
@@ -135,7 +135,7 @@ def land_decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = f"{paths.store}-landed"
     query = jobs.land_decoded_readings(
         reading_records(spark, tables_dir, streaming=True),
-        read_schema_registry(spark, tables_dir),
+        lambda: read_schema_registry(spark, tables_dir),
         landed,
         paths.quarantine,
         f"{paths.checkpoints}/land",

@@ -31,7 +31,7 @@ from sensorlake.operators.lookup import join_pressure
 from sensorlake.operators.points import pressure_points, smoke_points, temperature_points
 from sensorlake.sinks.point_store import append_to_store, store_rows_from_points
 from sensorlake.sources.topics import smoke_messages
-from sensorlake.streaming.event_time import alerts_event_time, readings_event_time
+from sensorlake.streaming.event_time import alerts_event_time
 from sensorlake.streaming.landing import append_new_records
 
 RECORD_POSITION = ["partition", "offset"]
@@ -62,32 +62,25 @@ def start_batch_query(
     return writer.start()
 
 
-def decoded_reading_stream(records: DataFrame, writer_schemas: dict[int, str]) -> DataFrame:
-    """Readings-topic records decoded, with event time declared.
-
-    Every record stays, with its ``status``; decoding happens once here and
-    each micro-batch splits readings from quarantine.
-    """
-    return readings_event_time(decode_records(records, writer_schemas, keep=["value"]))
-
-
 def readings_batch_handler(
     paths: JobPaths,
+    writer_schemas: Callable[[], dict[int, str]],
     *,
     temperature: bool = True,
     pressure_table: Callable[[], DataFrame] | None = None,
     generation: int = 0,
     max_broadcast_rows: int = 2_000_000,
 ):
-    """The per-batch work of the readings job.
+    """The per-batch work of the readings job, on records as they arrived.
 
-    ``pressure_table`` is called once per batch, so table changes are seen
-    by the next batch and a failed read fails the batch (which is retried
-    from the checkpoint) instead of producing false misses.
+    ``writer_schemas`` and ``pressure_table`` are called once per batch: a
+    schema registered while the job runs decodes from the next batch on,
+    and table changes count from there too.  A failed read fails the batch, which is retried from
+    the checkpoint, instead of producing false misses.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.dropDuplicates(RECORD_POSITION).persist()
+        decoded = decode_records(batch.dropDuplicates(RECORD_POSITION), writer_schemas(), keep=["value"]).persist()
         try:
             readings = decoded_readings(decoded)
             outputs = []
@@ -126,7 +119,7 @@ def smoke_batch_handler(paths: JobPaths, generation: int = 0):
 
 def start_readings_job(
     records: DataFrame,
-    writer_schemas: dict[int, str],
+    writer_schemas: Callable[[], dict[int, str]],
     paths: JobPaths,
     *,
     temperature: bool = True,
@@ -136,11 +129,10 @@ def start_readings_job(
     name: str = "readings_points",
 ) -> StreamingQuery:
     """Start the readings query (temperature and/or pressure points)."""
-    stream = decoded_reading_stream(records, writer_schemas)
     handle = readings_batch_handler(
-        paths, temperature=temperature, pressure_table=pressure_table, generation=generation
+        paths, writer_schemas, temperature=temperature, pressure_table=pressure_table, generation=generation
     )
-    return start_batch_query(stream, handle, f"{paths.checkpoints}/readings", available_now, name)
+    return start_batch_query(records, handle, f"{paths.checkpoints}/readings", available_now, name)
 
 
 def start_smoke_job(
@@ -159,7 +151,7 @@ def start_smoke_job(
 def run_telemetry_job(
     reading_records: DataFrame,
     smoke_records: DataFrame,
-    writer_schemas: dict[int, str],
+    writer_schemas: Callable[[], dict[int, str]],
     pressure_table: Callable[[], DataFrame],
     paths: JobPaths,
     *,
@@ -200,7 +192,7 @@ def run_telemetry_job(
 def backfill_points(
     reading_records: DataFrame,
     smoke_records: DataFrame,
-    writer_schemas: dict[int, str],
+    writer_schemas: Callable[[], dict[int, str]],
     pressure_table: Callable[[], DataFrame],
     paths: JobPaths,
     *,
@@ -212,14 +204,13 @@ def backfill_points(
     backfill writes exactly the points the live jobs would have written;
     the point store's write sequence makes re-running it harmless.
     """
-    decoded = readings_event_time(decode_records(reading_records, writer_schemas, keep=["value"]))
-    readings = readings_batch_handler(paths, pressure_table=pressure_table, generation=generation)
+    readings = readings_batch_handler(paths, writer_schemas, pressure_table=pressure_table, generation=generation)
     smoke = smoke_batch_handler(paths, generation)
     # The two parts write to separate writer folders, so they run side by
     # side as concurrent Spark jobs, as the two live queries do.
     with ThreadPoolExecutor(max_workers=2) as pool:
         parts = [
-            pool.submit(readings, decoded, 0),
+            pool.submit(readings, reading_records, 0),
             pool.submit(smoke, smoke_alert_stream(smoke_records), 0),
         ]
         for part in parts:
@@ -228,7 +219,7 @@ def backfill_points(
 
 def land_decoded_readings(
     records: DataFrame,
-    writer_schemas: dict[int, str],
+    writer_schemas: Callable[[], dict[int, str]],
     landed: str,
     quarantine_path: str,
     checkpoint: str,
@@ -240,10 +231,8 @@ def land_decoded_readings(
     Each record lands once, even when a batch is replayed after a restart;
     undecodable records go to the quarantine table, also once.
     """
-    stream = decode_records(records, writer_schemas, keep=["value"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.dropDuplicates(RECORD_POSITION).persist()
+        decoded = decode_records(batch.dropDuplicates(RECORD_POSITION), writer_schemas(), keep=["value"]).persist()
         try:
             rows = decoded_readings(decoded).withColumn("date", utc_day(F.col("reading_timestamp")))
             append_new_records(rows, landed, partition_by=["date"])
@@ -251,7 +240,7 @@ def land_decoded_readings(
         finally:
             decoded.unpersist()
 
-    return start_batch_query(stream, handle, checkpoint, available_now, "land_decoded_readings")
+    return start_batch_query(records, handle, checkpoint, available_now, "land_decoded_readings")
 
 
 def land_stream(

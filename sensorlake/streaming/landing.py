@@ -9,7 +9,9 @@ key is already in the target is not written again.
 To keep the check cheap on a large target, only the key range the batch
 covers is read from it: per source partition, offsets between the batch's
 least and greatest.  Offsets ascend within a partition, so that range maps to
-few Parquet row groups, which the scan skips by their statistics.
+few Parquet row groups, which the scan skips by their statistics.  In a target
+partitioned by a column of the record, only the folders of the batch's own values
+are opened: copies of a record are equal, so they share its folder.
 """
 
 from __future__ import annotations
@@ -46,6 +48,9 @@ def append_new_records(
                 for r in ranges
             ],
         )
+        for column in partition_by or []:
+            values = [row[0] for row in rows.select(column).distinct().collect()]
+            window &= F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() if None in values else F.lit(False))
         present = spark.read.schema(batch.schema).parquet(target).where(window).select(*key)
         rows = rows.join(present, key, "left_anti")
     if partition_by:

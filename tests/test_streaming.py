@@ -155,6 +155,45 @@ def test_landing_goes_on_after_a_first_batch_without_rows(spark, tmp_path):
     assert spark.read.parquet(target).count() == 1
 
 
+def test_landing_opens_only_the_folders_of_the_batch(spark, tmp_path, monkeypatch):
+    from sensorlake.streaming.landing import append_new_records
+
+    def batch(*rows):
+        return spark.createDataFrame([(0, n, day and dt.date(2026, 1, day)) for n, day in rows], "partition int, offset bigint, date date")
+
+    target, plans = str(tmp_path / "landed"), []
+    append_new_records(batch((1, 1), (2, 2), (3, None)), target, partition_by=["date"])
+    kind = type(spark.range(1))
+    join = kind.join
+    monkeypatch.setattr(kind, "join", lambda self, other, *a: plans.append(other._jdf.queryExecution().toString()) or join(self, other, *a))
+    append_new_records(batch((2, 2), (3, None), (4, 2)), target, partition_by=["date"])
+    assert sorted(row.offset for row in spark.read.parquet(target).collect()) == [1, 2, 3, 4]
+    assert "PartitionFilters: [(date" in plans[0] or "PartitionFilters: [((date" in plans[0]
+
+
+def test_a_schema_registered_while_the_job_runs_decodes_the_next_batch(spark, tmp_path):
+    from sensorlake.functions import avro
+    from sensorlake.sinks.point_store import read_store
+
+    fields = ",".join(f'{{"name":"{name}","type":{kind}}}' for name, kind in [
+        ("reading_id", '"int"'), ("reading_timestamp", '"long"'), ("reading_value", '"double"'), ("sensor_id", '"string"')])
+    schema = f'{{"type":"record","name":"Reading","fields":[{fields}]}}'
+    body = avro.Encoder(schema).encode([1, None, 1704067201000, 21.5, None, "7"])
+
+    def batch(offset, schema_id):
+        row = (None, bytes([0, 0, 0, 0, schema_id]) + body, "t", 0, offset, dt.datetime(2024, 1, 1), 0)
+        return spark.createDataFrame([row], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+
+    registry = {1: schema}
+    paths = jobs.JobPaths(str(tmp_path / "store"), str(tmp_path / "quarantine"), "")
+    handle = jobs.readings_batch_handler(paths, lambda: registry)
+    handle(batch(0, 2), 0)
+    registry[2] = schema
+    handle(batch(1, 2), 1)
+    assert [row.source_offset for row in read_store(spark, paths.store).collect()] == [1]
+    assert [row.offset for row in spark.read.parquet(paths.quarantine).collect()] == [0]
+
+
 def test_a_dead_query_stops_the_other(spark, tmp_path, monkeypatch):
     def start(name, fail):
         def handle(batch, batch_id):
