@@ -341,6 +341,17 @@ def test_encode_round_trip_and_null_payload(spark):
 # -- smoke text --------------------------------------------------------------------------------
 
 
+def test_a_smoke_alert_becomes_a_count_at_its_time(spark):
+    from sensorlake.operators.points import smoke_points
+
+    alerts = spark.createDataFrame([("a b", 1, ms(1704067204000), 0, 5), (None, 1, ms(7), 1, 6)], "sensor_id string, count int, alert_ts timestamp, partition int, offset bigint")
+    points = smoke_points(alerts).selectExpr("measurement", "sensor", "unix_millis(time) as at", "field", "value_double", "value_long", "offset")
+    assert {tuple(row) for row in points.collect()} == {
+        ("smoke_alerts", "a b", 1704067204000, "count", None, 1, 5),
+        ("smoke_alerts", None, 7, "count", None, 1, 6),
+    }
+
+
 def test_smoke_payloads_keep_bad_bytes_visible(spark):
     # Made-up smoke payloads; "a\xffb" is deliberately invalid UTF-8.
     payloads = [b"12", b"", None, b"a\xffb", b"\t7\r\n", "٣".encode()]
