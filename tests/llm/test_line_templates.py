@@ -26,6 +26,12 @@ def test_rare_short_and_repeated_lines_stay(spark):
     assert {(row.doc_id, row.text) for row in drop_template_lines(frame).collect()} == set(rows)
 
 
+def test_sentences_with_a_common_opening_stay(spark):
+    ends = ["good example.", "bad idea.", "fine day.", "long story.", "new car.", "red house.", "tall tree.", "calm sea."]
+    rows = [(k, f"This is a {end}\nThis is a {end.split()[0]}") for k, end in enumerate(ends)]
+    assert template_lines(documents(spark, rows)).count() == 0
+
+
 def test_odd_texts_and_columns(spark):
     line = "this very line stands in all of them"
     rows = [(1, None), (2, ""), (3, "\n\n")] + [(k, f"{line}\r\n{'y ' * 40_000}") for k in range(10, 18)]
