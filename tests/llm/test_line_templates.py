@@ -32,6 +32,21 @@ def test_sentences_with_a_common_opening_stay(spark):
     assert template_lines(documents(spark, rows)).count() == 0
 
 
+def test_templates_are_found_among_other_lines_of_their_leaf(spark):
+    rows = [(k, "Read more about our terms of use") for k in range(8)]
+    rows += [(10 + k, f"Read more about {name} and {name} stories") for k, name in enumerate("abcdefgh")]
+    rows += [(100 + k, f"Read more about w{'x' * k} p{'y' * k} q{'z' * k} r{'v' * k}") for k in range(60)]
+    found = template_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.template for row in found} == {k: "Read more about our terms of use" for k in range(8)}
+
+
+def test_short_and_numeric_lines_count_if_equal(spark):
+    rows = [(k, f"All rights reserved.\n}}\n\nTel 030 123 456\nTel 030 123 {k}") for k in range(40)]
+    found = template_lines(documents(spark, rows)).collect()
+    assert {(row.doc_id, row.line) for row in found} == {(k, line) for k in range(40) for line in (0, 3)}
+    assert {row.first_id for row in found} == {0}
+
+
 def test_odd_texts_and_columns(spark):
     line = "this very line stands in all of them"
     rows = [(1, None), (2, ""), (3, "\n\n")] + [(k, f"{line}\r\n{'y ' * 40_000}") for k in range(10, 18)]
