@@ -3,7 +3,8 @@
 For each language and source, the minimum-covariance-determinant estimate gives
 the centre and covariance of the most typical three quarters of its documents,
 so junk does not shift them.  A document is rejected when its Mahalanobis
-distance from that centre is beyond what normal documents reach.
+distance from that centre is beyond what normal documents reach.  Sources with few
+documents are judged by the estimate for all documents of their language.
 
 Everything is column expressions and grouped sums: a source that holds a third
 of all documents is summed up within each task first.
@@ -100,8 +101,9 @@ def judge_documents(documents: DataFrame, trimmed: float = 0.25, false_rejects:
     ``base_failed``: under 50 words, or over half of the words in repeated
     windows; such documents are never kept and take no part in the estimates.
     Normal documents exceed the distance with a chance of ``false_rejects``.
-    Groups of fewer than ``least_group`` documents are too small to judge by:
-    their documents have a null distance and are kept.
+    Groups of fewer than ``least_group`` documents are judged by the estimate of
+    their language.  If the language has fewer documents than that as well, they
+    have a null distance and are kept.
     """
     counts = text_statistics(documents.select("doc_id", "text", *_GROUP), *_GROUP)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -109,6 +111,10 @@ def judge_documents(documents: DataFrame, trimmed: float = 0.25, false_rejects:
     typical = rows.where("not base_failed").select(*_GROUP, *(F.expr(value).alias(name) for name, (value, _) in STATISTICS.items()))
     limit = _chi_square(len(STATISTICS), false_rejects)
     shapes = _robust_shapes(typical, trimmed, least_group, steps)
+    small = _joined(typical.select(*_GROUP).distinct(), shapes.select(*_GROUP), "left_anti")
+    languages = _robust_shapes(typical.withColumn("source", F.lit(None).cast("string")), trimmed, least_group, steps)
+    languages = languages.drop("source").withColumnRenamed("lang", "of_lang")
+    shapes = shapes.unionByName(small.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).drop("of_lang"))
     judged = _distances(rows.withColumns({name: F.expr(value) for name, (value, _) in STATISTICS.items()}), shapes, "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -48,6 +48,21 @@ def test_outliers_are_rejected_within_their_group(spark):
     assert got[3_002].base_failed and got[3_002].n_repeat_words == 120
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(9)
+
+    def text(mark):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) + mark for _ in range(rng.randint(60, 400)))
+
+    rows = [(k, text(""), "en", f"site {k % 60}") for k in range(300)]
+    rows += [(1_000 + k, text("%%"), "en", f"site {k}") for k in range(20)]
+    got = {row.doc_id: row for row in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == len(rows)
+    assert all(row.distance is not None for row in got.values())
+    assert sum(got[k].kept for k in range(300)) >= 298
+    assert not any(got[1_000 + k].kept for k in range(20))
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
