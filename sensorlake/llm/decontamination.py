@@ -47,7 +47,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
     ignored.  Case and punctuation are ignored.  Shingles have five words, or as
     many as the item has if it is shorter.  Null and empty texts match nothing;
     items with equal texts are all reported; among equally similar windows the
-    first counts.  ``radius`` 20 of 64 bits leaves out about one in 2,000
+    first counts.  A document with fewer words than an item is compared with it as
+    a whole.  ``radius`` 20 of 64 bits leaves out about one in 2,000
     windows at a similarity of 0.8 and practically none above 0.9.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
@@ -148,8 +149,10 @@ def _matches(grams: np.ndarray, hits: np.ndarray, index: dict[int, _Items], shin
         stretch = grams[low : near[-1] + reach]
         votes = _votes(stretch)
         for size, items in index.items():
-            width = size - shingle + 1
-            if len(stretch) < width:
+            # A document shorter than the item is one window as a whole.
+            full = size - shingle + 1
+            width = min(full, len(stretch))
+            if width < threshold * full:
                 continue
             covers = np.zeros(len(stretch) + 1, np.int32)
             np.add.at(covers, np.maximum(near - low - width + 1, 0), 1)
@@ -166,7 +169,7 @@ def _matches(grams: np.ndarray, hits: np.ndarray, index: dict[int, _Items], shin
                 similarity = _weighted_jaccard(stretch[at : at + width], items.grams[which])
                 key = (size, which)
                 if similarity >= threshold and similarity > best.get(key, (0, 0))[1]:
-                    best[key] = (int(items.ids[which]), similarity, int(low + at), size)
+                    best[key] = (int(items.ids[which]), similarity, int(low + at), width + shingle - 1)
     yield from best.values()
 
 

@@ -63,6 +63,12 @@ def test_odd_rows(spark):
     assert got == {(doc, item): 1.0 for doc in (3, 4, 6) for item in (1, 2, 7)} | {(5, 5): 1.0}
 
 
+def test_documents_shorter_than_an_item(spark):
+    words = [f"w{k}" for k in range(59)]
+    documents = [(1, " ".join(words[:-1])), (2, " ".join(words[3:])), (3, " ".join(words[:40]))]
+    assert run(spark, documents, [(1, " ".join(words))]) == {(1, 1): round(54 / 55, 9), (2, 1): round(52 / 55, 9)}
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     documents = spark.createDataFrame([(1, "a b c d e f g", "s"), (2, "other words here", None)], "doc_id long, text string, source string")
     items = spark.createDataFrame([(9, "b c d e f")], "item_id long, text string")
