@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.words import LETTERS_AND_DIGITS, gram_hashes, slices, split_words, whole_grams
+from sensorlake.llm.words import LETTERS_AND_DIGITS, comparable, gram_hashes, slices, split_words, whole_grams
 
 SHINGLE_WORDS = 5
 BITS = 64
@@ -51,8 +51,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
     a whole.  ``radius`` 20 of 64 bits leaves out about one in 2,000
     windows at a similarity of 0.8 and practically none above 0.9.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text")).where("text is not null").distinct()
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), comparable("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), comparable("text").alias("text")).where("text is not null").distinct()
     n_items = items.count()
     passes = max(1, -(-n_items // ITEMS_AT_ONCE))
     found = None

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.dart_minhash import signatures, unit_cells
 from sensorlake.llm.tables import saved
-from sensorlake.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, mix, slices, split_words, whole_grams
+from sensorlake.llm.words import LETTERS_AND_DIGITS, Words, comparable, gram_hashes, mix, slices, split_words, whole_grams
 
 SHINGLE_WORDS = 5
 #: Counters, of 4 bytes each, in which shingles are counted to tell rare from frequent.
@@ -38,7 +38,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: i
     punctuation are ignored.  Texts under five words only match texts with the
     same words.  A text without words, null ones included, is its own group.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), comparable("text").alias("text"))
     sketches = saved(
         texts.mapInArrow(lambda batches: _sketch(batches, bands, band_size), "doc_id long, content binary, bands array<long>"),
         "sketches",

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes of text handled at once; it bounds the size of the working arrays.
 SLICE_BYTES = 2 << 20
@@ -18,7 +20,7 @@ SLICE_BYTES = 2 << 20
 _BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Words are what stands between spaces, tabs and line breaks.
 BETWEEN_BLANKS = ~_BLANKS
-#: Words are runs of letters and digits; every non-ASCII character counts as one.
+#: Words are runs of letters and digits; every non-ASCII character counts as one (see ``comparable``).
 LETTERS_AND_DIGITS = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
 _BLOCK = 1 << 20
@@ -27,6 +29,22 @@ _CODES = np.random.default_rng(20_240_117).integers(1, 1 << 63, 256, dtype=np.ui
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+#: Punctuation and blanks beyond ASCII, and scripts written without blanks.  The
+#: ranges in front settle most characters without a look at their properties.
+_MARKS = r"[\x{80}-\x{10FFFF}&&[\p{P}\p{Z}]]+"
+_UNSPACED = r"([\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
+
+
+def comparable(text: Column | str) -> Column:
+    """The text in lower case, ready to be split into runs of letters and digits.
+
+    Non-ASCII punctuation becomes blanks, so a curly apostrophe parts words like
+    a straight one.  In scripts without blanks every character is a word.
+    """
+    lower = F.lower(F.col(text).cast("string") if isinstance(text, str) else text.cast("string"))
+    return F.regexp_replace(F.regexp_replace(lower, _MARKS, " "), _UNSPACED, " $1 ")
+
+
 class Words(NamedTuple):
     """Words of several texts; those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
 

@@ -69,6 +69,14 @@ def test_documents_shorter_than_an_item(spark):
     assert run(spark, documents, [(1, " ".join(words))]) == {(1, 1): round(54 / 55, 9), (2, 1): round(52 / 55, 9)}
 
 
+def test_typographic_marks_and_scripts_without_blanks(spark):
+    words = [f"w{k}" for k in range(37)]
+    straight = " ".join([*words[:18], "don't", *words[18:]])
+    chinese = "今天天气很好我们一起去公园散步吧"
+    documents = [(1, straight.replace("'", "\u2019").replace("w5 w6", "w5\u2014w6")), (2, f"他说{chinese}。然后走了")]
+    assert run(spark, documents, [(1, straight), (2, chinese)]) == {(1, 1): 1.0, (2, 2): 1.0}
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     documents = spark.createDataFrame([(1, "a b c d e f g", "s"), (2, "other words here", None)], "doc_id long, text string, source string")
     items = spark.createDataFrame([(9, "b c d e f")], "item_id long, text string")
