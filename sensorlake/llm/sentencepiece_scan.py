@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from sensorlake.llm.tables import saved
 from sensorlake.llm.words import spans
 
-_PARTS = "doc_id long, part int, before string, text string, after string"
+_PARTS = "row long, doc_id long, part int, before string, text string, after string"
 _NEVER = -np.inf
 
 
@@ -86,8 +86,9 @@ def encode_documents(documents: DataFrame, model_path: str, part_chars: int = 8_
 
     The token_ids of a document's parts, in order, are what the SentencePiece
     library returns for the whole text.  ``text`` is the part's text.  Null and
-    empty texts have one part without tokens.  ``documents`` needs a unique
-    doc_id and text; other columns are ignored.
+    empty texts have one part without tokens.  ``documents`` needs doc_id and
+    text; other columns are ignored.  Rows without a doc_id and rows that repeat
+    one are encoded each.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -99,13 +100,14 @@ def encode_documents(documents: DataFrame, model_path: str, part_chars: int = 8_
     short = F.char_length("text") <= part_chars
     led = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(tokenizer.prefix), "text"))
     whole = texts.where(short).select("doc_id", F.lit(0).alias("part"), F.lit(0).alias("first"), F.lit(0).alias("last"), led.alias("text"), F.lit("").alias("after"))
-    parts = saved(texts.where(~short).mapInArrow(lambda batches: _cut(batches, model, part_chars), _PARTS).repartition("doc_id", "part"), "text-parts")
+    long = texts.where(~short).withColumn("row", F.monotonically_increasing_id())
+    parts = saved(long.mapInArrow(lambda batches: _cut(batches, model, part_chars), _PARTS).repartition("row", "part"), "text-parts")
     states = (
-        parts.mapInArrow(lambda batches: _transfers(batches, model), "doc_id long, part int, starts binary, matrix binary")
-        .groupBy("doc_id")
-        .applyInArrow(_resolve, "doc_id long, part int, first int, last int")
+        parts.mapInArrow(lambda batches: _transfers(batches, model), "row long, part int, starts binary, matrix binary")
+        .groupBy("row")
+        .applyInArrow(_resolve, "row long, part int, first int, last int")
     )
-    cut = parts.join(states, ["doc_id", "part"]).select("doc_id", "part", "first", "last", "text", "after")
+    cut = parts.join(states, ["row", "part"]).select("doc_id", "part", "first", "last", "text", "after")
     return whole.union(cut).mapInArrow(lambda batches: _encode(batches, model), result)
 
 
@@ -129,19 +131,20 @@ def _cut(batches: Iterator[pa.RecordBatch], model: bytes, size: int) -> Iterator
     reach = _tokenizer(model).reach
     prefix = _tokenizer(model).prefix
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text")):
             text = prefix + text.as_py()
             cuts = range(0, len(text), size)
             for low in range(0, len(cuts), 256):
                 some = cuts[low : low + 256]
                 columns = [
+                    pa.array([row] * len(some), pa.int64()),
                     pa.array([doc_id] * len(some), pa.int64()),
                     pa.array(range(low, low + len(some)), pa.int32()),
                     pa.array([text[max(0, at - reach) : at] for at in some]),
                     pa.array([text[at : at + size] for at in some]),
                     pa.array([text[at + size : at + size + reach] for at in some]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "before", "text", "after"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "part", "before", "text", "after"])
 
 
 def cut_states(tokenizer: Tokenizer, text: str, cut: int) -> list[tuple[int, int]]:
@@ -200,8 +203,8 @@ def _transfers(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.R
             starts.append(np.array([beyond for beyond, _ in states], np.int32).tobytes())
             matrices.append(matrix.astype(np.float32).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("part"), pa.array(starts, pa.binary()), pa.array(matrices, pa.binary())],
-            ["doc_id", "part", "starts", "matrix"],
+            [batch.column("row"), batch.column("part"), pa.array(starts, pa.binary()), pa.array(matrices, pa.binary())],
+            ["row", "part", "starts", "matrix"],
         )
 
 
@@ -224,7 +227,7 @@ def _resolve(table: pa.Table) -> pa.Table:
     chosen = [int(own[np.argmax(a[0] + b[:, 0])]) for own, a, b in zip(starts, reached, reversed(onward))]
     return pa.table(
         {
-            "doc_id": table.column("doc_id"),
+            "row": table.column("row"),
             "part": table.column("part"),
             "first": pa.array(chosen, pa.int32()),
             "last": pa.array([*chosen[1:], 0], pa.int32()),

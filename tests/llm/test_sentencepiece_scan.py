@@ -43,6 +43,15 @@ def test_odd_texts(spark, model_path):
     assert [row.token_ids for row in rows if row.doc_id < 2] == [[], []]
 
 
+def test_long_rows_without_or_with_repeated_ids(spark, model_path):
+    texts = [(None, "one long text " * 900), (None, "another text " * 1_000), (7, "some words here " * 800), (7, "some words here " * 800), (7, "and others " * 1_500)]
+    rows = encode_documents(spark.createDataFrame(texts, "doc_id long, text string"), model_path).collect()
+    for doc_id in (None, 7):
+        own = [text for k, text in texts if k == doc_id]
+        assert sum(len(row.text) for row in rows if row.doc_id == doc_id) == sum(map(len, own))
+        assert sum(row.part == 0 for row in rows if row.doc_id == doc_id) == len(own)
+
+
 def test_real_documents(spark, sf001, model_path):
     texts = [row.text for row in spark.read.parquet(f"{sf001}/documents.parquet").orderBy(F.desc("n_chars")).limit(60).collect()]
     check(spark, texts, model_path, 500)
