@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.llm.decontamination import benchmark_matches
+from sensorlake.llm.lexical_search import search_documents
 from sensorlake.llm.licenses import fit_license_model, license_notices
 from sensorlake.llm.line_templates import drop_template_lines
 from sensorlake.llm.near_duplicates import near_duplicate_groups
@@ -14,6 +16,8 @@ from sensorlake.llm.quality_model import fit_quality_model, quality_score
 from sensorlake.llm.quality_rules import judge_documents
 from sensorlake.llm.repeated_passages import drop_repeated_passages
 from sensorlake.llm.sentencepiece_scan import decoded, encode_documents
+from sensorlake.llm.target_sampling import draw_like_target
+from sensorlake.llm.vector_search import nearest_vectors
 from sensorlake.llm.warc import archive_pages, archived_pages
 from sensorlake.session import new_work_dir
 from sensorlake.sources.tables import read_table
@@ -74,3 +78,18 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_documents(read_table(spark, tables_dir, "documents"), model)
     again = encoded.withColumn("again", decoded("token_ids", "part", model))
     return again.selectExpr("doc_id", "part", "size(token_ids) as n_tokens", "token_ids", "again = text as restored")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, the likelier the more they resemble the benchmark."""
+    return draw_like_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest vectors of every fiftieth one, as ground truth for approximate search."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, vector="embedding")

@@ -124,9 +124,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def split_words(column: pa.Array, kind: np.ndarray) -> Words:
-    """The words of every text of a column; ``kind`` says which bytes are in words."""
-    data, offsets = text_bytes(column)
+def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start and end, and the bounds of each text's words."""
     inside = kind[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -134,8 +133,15 @@ def split_words(column: pa.Array, kind: np.ndarray) -> Words:
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    starts = np.flatnonzero(opens)
+    return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+def split_words(column: pa.Array, kind: np.ndarray) -> Words:
+    """The words of every text of a column; ``kind`` says which bytes are in words."""
+    data, offsets = text_bytes(column)
+    starts, ends, bounds = word_spans(data, offsets, kind)
+    return Words(data, starts, ends, hash_spans(data, starts, ends), bounds)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
