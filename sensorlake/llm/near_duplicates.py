@@ -54,9 +54,17 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: i
     shared = saved(buckets.join(centers.drop("size"), "band"), "buckets")
     candidates = saved(texts.join(shared.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id"), "candidates")
 
-    pairs = shared.where("first_id != center").select("first_id", F.col("center").alias("other_id")).distinct()
-    links = saved(similar_pairs(pairs, candidates, threshold), "links")
+    # Most texts are linked by the center they share most bands with.  After that,
+    # pairs within a group are settled and need no comparison.
+    pairs = shared.where("first_id != center").groupBy("first_id", F.col("center").alias("other_id")).count()
+    likely = pairs.groupBy("first_id").agg(F.max_by("other_id", F.struct("count", "other_id")).alias("other_id"))
+    links = saved(similar_pairs(likely, candidates, threshold), "links")
     groups = connected(links)
+    open_pairs = between_groups(pairs.join(likely, ["first_id", "other_id"], "left_anti"), groups)
+    more = saved(similar_pairs(open_pairs, candidates, threshold), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        groups = connected(links)
 
     # Buckets that still hold several groups: their texts may be linked past the center.
     grouped = shared.join(groups, shared.first_id == groups.doc_id, "left").select("band", "first_id", "center", F.coalesce("group_id", "first_id").alias("group_id"))
@@ -191,9 +199,17 @@ def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, threshold: fl
             )
 
 
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one group yet."""
+    for side in ("first", "other"):
+        own = groups.select(F.col("doc_id").alias(f"{side}_id"), F.col("group_id").alias(f"{side}_group"))
+        pairs = pairs.join(own, f"{side}_id", "left")
+    apart = F.coalesce("first_group", "first_id") != F.coalesce("other_group", "other_id")
+    return pairs.where(apart).select("first_id", "other_id")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The (first_id, other_id) pairs whose texts reach the similarity."""
-    texts = texts.dropDuplicates(["doc_id"])
+    """The (first_id, other_id) pairs whose texts reach the similarity; ``texts`` has each doc_id once."""
     first = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
     other = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
     return (

@@ -30,6 +30,8 @@ from sensorlake.llm.words import spans
 
 _PARTS = "row long, doc_id long, part int, before string, text string, after string"
 _NEVER = -np.inf
+#: Tokens decoded at once.
+SLICE_TOKENS = 1 << 19
 
 
 class Tokenizer:
@@ -122,7 +124,7 @@ def decoded(token_ids: Column | str, part: Column | str, model_path: str) -> Col
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array, parts: pa.Array) -> pa.Array:
-        return _decode(ids, parts.to_numpy(), _tokenizer(model))
+        return pa.concat_arrays(list(_decode(ids, parts.to_numpy(), _tokenizer(model))) or [pa.array([], pa.string())])
 
     return decode(token_ids, part)
 
@@ -250,10 +252,18 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
             )
 
 
-def _decode(ids: pa.Array, parts: np.ndarray, tokenizer: Tokenizer) -> pa.Array:
-    tokens = ids.flatten().to_numpy()
-    sizes = np.concatenate([[0], np.cumsum(tokenizer.lengths[tokens])])
-    data = tokenizer.bytes[spans(tokenizer.starts[tokens], tokenizer.lengths[tokens])]
-    edges = sizes[np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])]
-    skipped = np.where((parts == 0) & (np.diff(edges) > 0), len(tokenizer.prefix), 0)
-    return pa.array([data[a + skip : b].tobytes() for a, b, skip in zip(edges[:-1], edges[1:], skipped)], pa.binary()).cast(pa.string())
+def _decode(ids: pa.Array, parts: np.ndarray, tokenizer: Tokenizer) -> Iterator[pa.Array]:
+    """The texts, some at a time: the working arrays take many times their room."""
+    ends = np.cumsum(ids.value_lengths().to_numpy())
+    low = 0
+    while low < len(ids):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+        some = ids.slice(low, high - low)
+        tokens = some.flatten().to_numpy()
+        sizes = np.concatenate([[0], np.cumsum(tokenizer.lengths[tokens])])
+        data = tokenizer.bytes[spans(tokenizer.starts[tokens], tokenizer.lengths[tokens])]
+        edges = sizes[np.concatenate([[0], ends[low:high] - before])]
+        skipped = np.where((parts[low:high] == 0) & (np.diff(edges) > 0), len(tokenizer.prefix), 0)
+        yield pa.array([data[a + skip : b].tobytes() for a, b, skip in zip(edges[:-1], edges[1:], skipped)], pa.binary()).cast(pa.string())
+        low = high
