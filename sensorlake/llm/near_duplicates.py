@@ -52,11 +52,13 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, bands: i
     buckets = contents.select("first_id", F.explode("bands").alias("band"))
     centers = buckets.groupBy("band").agg(F.min("first_id").alias("center"), F.count("*").alias("size")).where("size > 1")
     shared = saved(buckets.join(centers.drop("size"), "band"), "buckets")
-    candidates = saved(texts.join(shared.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id"), "candidates")
+    # Saved ids and pairs have a known size: where they are small, texts need not be shuffled.
+    chosen = saved(shared.select(F.col("first_id").alias("doc_id")).distinct(), "chosen")
+    candidates = saved(texts.join(chosen, "doc_id"), "candidates")
 
     # Most texts are linked by the center they share most bands with.  After that,
     # pairs within a group are settled and need no comparison.
-    pairs = shared.where("first_id != center").groupBy("first_id", F.col("center").alias("other_id")).count()
+    pairs = saved(shared.where("first_id != center").groupBy("first_id", F.col("center").alias("other_id")).count(), "pairs")
     likely = pairs.groupBy("first_id").agg(F.max_by("other_id", F.struct("count", "other_id")).alias("other_id"))
     links = saved(similar_pairs(likely, candidates, threshold), "links")
     groups = connected(links)
@@ -210,6 +212,7 @@ def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The (first_id, other_id) pairs whose texts reach the similarity; ``texts`` has each doc_id once."""
+    pairs = saved(pairs, "pairs")
     first = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
     other = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
     return (
