@@ -37,8 +37,8 @@ BAD_BODY = "bad_body"
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
-# Instants Spark timestamps can hold, in epoch milliseconds (years 1 to 9999).
-_MS_MIN, _MS_MAX = -62_135_596_800_000, 253_402_300_799_999
+# Instants Spark timestamps can hold, in epoch milliseconds: 64 bits of microseconds.
+_MS_MIN, _MS_MAX = -(2**63 // 1000), (2**63 - 1) // 1000
 _FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _PROMOTIONS = {
     "int": {"int", "long", "float", "double"},

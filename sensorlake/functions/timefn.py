@@ -20,6 +20,12 @@ def from_epoch_ms(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of the instant's UTC hour."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")

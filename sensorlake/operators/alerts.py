@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.ids import sensor_key
+from sensorlake.operators.nearest import nearest_samples
 
 ARRIVAL = "arrival"
 PROCESSING = "processing"
@@ -69,3 +71,29 @@ def alert_bursts(alerts: DataFrame, gap: str = "1 minute", slice_size: str = "1
         F.timestamp_micros("last_t").alias("last_alert"),
         F.col("n").cast("long").alias("alerts"),
     )
+
+
+def alert_temperatures(alerts: DataFrame, readings: DataFrame, slices: int | None = None) -> DataFrame:
+    """Each alert with its sensor's last temperature before it and first one after it.
+
+    Tells fires from false alarms.  Sensor ids are compared by their key, so "007"
+    and "7" are one sensor; an alert without a key has no temperatures.  Readings
+    without a value are left out; of those at one instant the last in the feed
+    counts.  Copies of a reading do no harm.
+    """
+    samples = (
+        readings.where(F.col("reading_value").isNotNull())
+        .groupBy(sensor_key(F.col("sensor_id")).alias("key"), F.col("reading_timestamp").alias("at"))
+        .agg(F.max_by("reading_value", F.struct("source_partition", "source_offset")).alias("value"))
+    )
+    events = alerts.select(sensor_key(F.col("sensor_id")).alias("key"), F.col("alert_ts").alias("at"), "partition", "offset", "sensor_id")
+    return nearest_samples(events, samples, slices).select(
+        "partition",
+        "offset",
+        "sensor_id",
+        F.col("at").alias("alert_ts"),
+        F.col("before.at").alias("before_ts"),
+        F.col("before.value").alias("before_value"),
+        F.col("after.at").alias("after_ts"),
+        F.col("after.value").alias("after_value"),
+    )

@@ -11,22 +11,26 @@ a stored null; and null for a sensor id that is not an int32 key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.ids import invalid_reason, sensor_key
+from sensorlake.operators.nearest import steps_at
 from sensorlake.operators.sizing import bounded_broadcast
 
 OUTCOMES = ["hit", "stored_null", "miss", "bad_id"]
 
 
-def _pick_order():
-    # Greatest version; ties to the greatest pressure with null counted as
-    # 0.0; a stored value wins an exact tie with a stored null.
+def pick_order() -> Column:
+    """What a lookup picks the greatest of.
+
+    Greatest version; ties to the greatest pressure with null counted as 0.0; a
+    stored value wins an exact tie with a stored null.
+    """
     return F.struct(
         F.col("version"),
-        F.coalesce(F.col("pressure"), F.lit(0.0)),
-        F.col("pressure").isNotNull(),
+        F.coalesce(F.col("pressure"), F.lit(0.0)).alias("pressure"),
+        F.col("pressure").isNotNull().alias("stored"),
     )
 
 
@@ -38,7 +42,7 @@ def current_pressure(table: DataFrame) -> DataFrame:
     reduction is a partial aggregate, so duplicate rows are combined before
     the shuffle on the key.
     """
-    chosen = F.max_by(F.struct("pressure", "version"), _pick_order())
+    chosen = F.max_by(F.struct("pressure", "version"), pick_order())
     return (
         table.groupBy("sensor_id")
         .agg(chosen.alias("c"), F.count(F.lit(1)).alias("rows"))
@@ -171,7 +175,7 @@ def pressure_history(table: DataFrame) -> DataFrame:
     aggregate), so the running best per key orders one row per distinct
     update instant, however many rows a key has.
     """
-    order = _pick_order()
+    order = pick_order()
     steps = table.groupBy("sensor_id", F.col("updated_at").alias("valid_from")).agg(
         F.max_by(F.struct(F.col("pressure"), order.alias("o")), order).alias("step")
     )
@@ -193,34 +197,26 @@ def lookup_pressure_as_of(
 ) -> DataFrame:
     """Pressure for each reading as the table stood when the reading arrived.
 
-    Rebuilds the live lookup's answers after the fact.  Readings join the
-    history on the key with ``valid_from <= arrival_ts < valid_to``; each key
-    has one history row per table update, and the intervals do not overlap,
-    so every reading matches at most one row.
+    Rebuilds the live lookup's answers after the fact.  A key's history has one
+    row per table update, and its intervals do not overlap.  A history of more
+    than ``max_broadcast_rows`` rows is merged with the readings in time order
+    instead of being compared with them.
     """
-    history = pressure_history(table).where(F.col("sensor_id").between(-(2**31), 2**31 - 1))
-    side = bounded_broadcast(
-        history.select(
-            F.col("sensor_id").cast("int").alias("h_key"),
-            F.col("valid_from").alias("h_from"),
-            F.col("valid_to").alias("h_to"),
-            F.col("pressure").alias("h_pressure"),
-        ),
-        max_broadcast_rows,
-    )
-    keyed = readings.withColumn("h_probe", sensor_key(F.col("sensor_id")))
-    cond = (
-        (keyed["h_probe"] == side["h_key"])
-        & (side["h_from"].isNull() | (side["h_from"] <= keyed["arrival_ts"]))
-        & (side["h_to"].isNull() | (keyed["arrival_ts"] < side["h_to"]))
+    steps = pressure_history(table).select(F.col("sensor_id").alias("key"), "valid_from", "valid_to", F.col("pressure").alias("value"))
+    keyed = readings.select(
+        sensor_key(F.col("sensor_id")).cast("long").alias("key"),
+        F.col("arrival_ts").alias("at"),
+        "source_partition",
+        "source_offset",
+        "reading_id",
+        "sensor_id",
     )
-    joined = keyed.join(side, cond, "left")
-    pressure = F.when(F.col("h_probe").isNotNull(), F.coalesce(F.col("h_pressure"), F.lit(0.0)))
-    return joined.select(
+    pressure = F.when(F.col("key").isNotNull(), F.coalesce(F.col("step"), F.lit(0.0)))
+    return steps_at(keyed, steps, max_broadcast_rows).select(
         "source_partition",
         "source_offset",
         "reading_id",
         "sensor_id",
-        "arrival_ts",
+        F.col("at").alias("arrival_ts"),
         pressure.alias("pressure"),
     )

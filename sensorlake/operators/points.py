@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.timefn import hour_start
 from sensorlake.schemas import POINT_COLUMNS
 
 TEMPERATURE = ("temperature_readings", "temperature")
@@ -100,3 +101,28 @@ def with_tags(points: DataFrame) -> DataFrame:
 
 def point_columns(points: DataFrame) -> DataFrame:
     return points.select(*POINT_COLUMNS)
+
+
+def hourly_overview(points: DataFrame) -> DataFrame:
+    """Temperature, alerts and pressure of each sensor side by side per UTC hour.
+
+    Columns: sensor, hour, mean_temperature, alerts (0 if none) and pressure, the
+    latest one in the hour.  ``points`` holds each point once; null values count
+    for nothing but keep their hour's row.  All three come from one grouping that
+    is combined before the shuffle.
+    """
+
+    def of(kind: tuple[str, str], value: str):
+        return F.when((F.col("measurement") == kind[0]) & (F.col("field") == kind[1]), F.col(value))
+
+    known = [F.struct(F.lit(measurement), F.lit(field)) for measurement, field in (TEMPERATURE, SMOKE, PRESSURE)]
+    pressure = of(PRESSURE, "value_double")
+    return (
+        points.where(F.struct("measurement", "field").isin(known))
+        .groupBy("sensor", hour_start(F.col("time")).alias("hour"))
+        .agg(
+            F.avg(of(TEMPERATURE, "value_double")).alias("mean_temperature"),
+            F.coalesce(F.sum(of(SMOKE, "value_long")), F.lit(0)).alias("alerts"),
+            F.max_by(pressure, F.when(pressure.isNotNull(), F.col("time"))).alias("pressure"),
+        )
+    )

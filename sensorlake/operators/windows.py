@@ -7,7 +7,7 @@ windowing (a null would otherwise make the mean null and bridge sessions);
 NaN and infinities follow IEEE arithmetic.  The key is the sensor id text
 exactly as sent, null being its own group.
 
-Tumbling and sliding windows are a grouped average, which Spark combines
+Tumbling and sliding windows are grouped sums, which Spark combines
 map-side, so a hot sensor is reduced in every task before the shuffle.
 Sessions need the order of a sensor's readings; to keep a hot sensor from
 landing in one task, sessions are first found within short time slices per
@@ -16,6 +16,8 @@ sensor and then stitched across slice boundaries (see ``session_means``).
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,21 @@ def window_means(readings: DataFrame, size: str, slide: str | None = None) -> Da
     """Mean per sensor and epoch-aligned window ``[start, start + size)``.
 
     Without ``slide`` the windows tumble; with it a reading counts in every
-    window that contains it.
+    window that contains it.  Overlapping windows are put together from panes:
+    readings are added up once per pane, and only the sums are copied into the
+    windows.
     """
-    w = F.window("reading_timestamp", size, slide) if slide else F.window("reading_timestamp", size)
-    grouped = with_values(readings).groupBy("sensor_id", w.alias("w")).agg(
-        F.avg("reading_value").alias("mean")
+    readings = with_values(readings)
+    if not slide:
+        grouped = readings.groupBy("sensor_id", F.window("reading_timestamp", size).alias("w")).agg(F.avg("reading_value").alias("mean"))
+        return _as_readings(grouped, F.col("w.end"), F.col("mean"))
+    pane = F.window("reading_timestamp", f"{gcd(duration_micros(size), duration_micros(slide))} microseconds")
+    panes = (
+        readings.groupBy("sensor_id", pane.alias("pane"))
+        .agg(F.sum("reading_value").alias("total"), F.count("*").alias("readings"))
+        .select("sensor_id", F.col("pane.start").alias("pane"), "total", "readings")
     )
+    grouped = panes.groupBy("sensor_id", F.window("pane", size, slide).alias("w")).agg((F.sum("total") / F.sum("readings")).alias("mean"))
     return _as_readings(grouped, F.col("w.end"), F.col("mean"))
 
 

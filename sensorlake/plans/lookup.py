@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import lookup
+from sensorlake.operators import lookup, presence
+from sensorlake.operators.points import point_columns
 from sensorlake.operators.points import pressure_points as to_pressure_points
 from sensorlake.plans.readings import _FEED, distinct_feed
+from sensorlake.session import new_work_dir
+from sensorlake.sinks.point_store import latest_points, read_store, write_changed_points
 from sensorlake.sources.pressure import pressure_table
+from sensorlake.sources.tables import read_table
 
 # Feed columns a lookup reads, besides the feed position.
 LOOKUP_INPUT = ["reading_id", "sensor_id", "reading_timestamp", "arrival_ts"]
@@ -178,3 +182,67 @@ SELECT sensor_id, valid_from,
        coalesce(pressure, 0.0) AS pressure
 FROM best WHERE rn = 1
 """
+
+
+def _rows_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return presence.rows_over_time(_table(spark, tables_dir), read_table(spark, tables_dir, "sensor_pressure_deleted"))
+
+
+_ROWS_OVER_TIME = """
+r AS (SELECT sensor_id, pressure, version, updated_at, deleted_at FROM (
+        SELECT sensor_id, pressure, version, updated_at, NULL AS deleted_at FROM sensor_pressure
+        UNION ALL
+        SELECT sensor_id, pressure, version, updated_at, deleted_at FROM sensor_pressure_deleted)
+      WHERE updated_at IS NULL OR deleted_at IS NULL OR updated_at < deleted_at)
+"""
+
+
+def pressure_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each change of a looked-up pressure as a point, to show next to the readings."""
+    store = f"{new_work_dir(spark, 'pressure_change_points')}/store"
+    write_changed_points(presence.pressure_change_points(_rows_over_time(spark, tables_dir)), store)
+    return point_columns(latest_points(read_store(spark, store)))
+
+
+# At every instant of a key, the best row present then; kept where it differs from before.
+PRESSURE_CHANGE_POINTS_SQL = f"""
+WITH {_ROWS_OVER_TIME},
+t AS (SELECT sensor_id, NULL AS t FROM r UNION SELECT sensor_id, updated_at FROM r UNION SELECT sensor_id, deleted_at FROM r),
+best AS (
+  SELECT t.sensor_id, t.t, coalesce(r.pressure, 0.0) AS pressure,
+         row_number() OVER (PARTITION BY t.sensor_id, t.t
+                            ORDER BY r.version DESC NULLS LAST, coalesce(r.pressure, 0.0) DESC) AS rn
+  FROM t LEFT JOIN r
+    ON r.sensor_id = t.sensor_id AND (r.updated_at IS NULL OR r.updated_at <= t.t)
+   AND (r.deleted_at IS NULL OR t.t IS NULL OR t.t < r.deleted_at)),
+steps AS (
+  SELECT *, lag(pressure) OVER (PARTITION BY sensor_id ORDER BY t NULLS FIRST) AS before FROM best WHERE rn = 1)
+SELECT 'sensor_pressure' AS measurement, t AS time, CAST(sensor_id AS VARCHAR) AS sensor, 'pressure' AS field,
+       pressure AS value_double, CAST(NULL AS BIGINT) AS value_long
+FROM steps WHERE t IS NOT NULL AND pressure <> before
+"""
+
+
+def readings_after_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors that keep sending after their key was removed from the lookup table."""
+    feed = distinct_feed(spark, tables_dir, LOOKUP_INPUT)
+    return presence.readings_after_removal(feed, _rows_over_time(spark, tables_dir))
+
+
+# A removal is a delete that leaves its key without a row.
+READINGS_AFTER_REMOVAL_SQL = f"""
+WITH {_ROWS_OVER_TIME},
+gone AS (
+  SELECT DISTINCT d.sensor_id, d.deleted_at AS removed_at,
+         (SELECT min(n.updated_at) FROM r n WHERE n.sensor_id = d.sensor_id AND n.updated_at > d.deleted_at) AS restored_at
+  FROM r d
+  WHERE d.deleted_at IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM r o
+    WHERE o.sensor_id = d.sensor_id AND (o.updated_at IS NULL OR o.updated_at <= d.deleted_at)
+      AND (o.deleted_at IS NULL OR o.deleted_at > d.deleted_at)))
+SELECT g.sensor_id, g.removed_at, g.restored_at, count(*) AS records,
+       min(f.arrival_ts) AS first_arrival, max(f.arrival_ts) AS last_arrival
+FROM gone g JOIN {_KEYED_FEED} f
+  ON f.k = g.sensor_id AND f.arrival_ts >= g.removed_at AND (g.restored_at IS NULL OR f.arrival_ts < g.restored_at)
+GROUP BY g.sensor_id, g.removed_at, g.restored_at
+"""

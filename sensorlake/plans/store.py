@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.points import point_columns, temperature_points
+from sensorlake.operators.points import hourly_overview, point_columns, temperature_points
 from sensorlake.plans.readings import VALUE_COLUMNS, distinct_feed
 from sensorlake.schemas import POINT_STORE
 from sensorlake.session import new_work_dir
@@ -51,6 +51,22 @@ WHERE rn = 1
 """
 
 
+def sensor_hourly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature, smoke alerts and pressure of each sensor side by side per hour, for dashboards."""
+    return hourly_overview(points_latest(spark, tables_dir))
+
+
+SENSOR_HOURLY_OVERVIEW_SQL = f"""
+SELECT sensor, date_trunc('hour', time) AS hour,
+       avg(value_double) FILTER (measurement = 'temperature_readings') AS mean_temperature,
+       CAST(coalesce(sum(value_long) FILTER (measurement = 'smoke_alerts'), 0) AS BIGINT) AS alerts,
+       arg_max(value_double, time) FILTER (measurement = 'sensor_pressure') AS pressure
+FROM ({POINTS_LATEST_SQL})
+WHERE (measurement, field) IN (('temperature_readings', 'temperature'), ('smoke_alerts', 'count'), ('sensor_pressure', 'pressure'))
+GROUP BY ALL
+"""
+
+
 def _import_store(spark: SparkSession, tables_dir: str, name: str) -> str:
     store = f"{new_work_dir(spark, name)}/store"
     append_to_store(stored_points(spark, tables_dir), store)

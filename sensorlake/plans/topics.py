@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import alerts, frames, offsets
 from sensorlake.operators.points import smoke_points as to_smoke_points
-from sensorlake.plans.readings import SIX_FIELDS, distinct_feed, window_average_tumbling
+from sensorlake.plans.readings import SIX_FIELDS, distinct_feed, reading_feed, window_average_tumbling
 from sensorlake.sources.pressure import read_schema_registry
 from sensorlake.sources.topics import (
     READINGS_TOPIC,
@@ -139,3 +139,25 @@ def smoke_alerts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def smoke_alert_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of smoke alerts per sensor id text no more than a minute apart: alarm incidents."""
     return alerts.alert_bursts(smoke_alerts(spark, tables_dir), "1 minute")
+
+
+def smoke_alert_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each smoke alert beside its sensor's temperatures around it, to tell fires from false alarms."""
+    return alerts.alert_temperatures(smoke_alerts(spark, tables_dir), reading_feed(spark, tables_dir))
+
+
+# Over the rows of smoke_alerts as a table of that name.
+SMOKE_ALERT_TEMPERATURES_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN regexp_full_match(sensor_id, '[+-]?[0-9]+') THEN TRY_CAST(sensor_id AS INTEGER) END AS k
+  FROM smoke_alerts),
+f AS (
+  SELECT CASE WHEN regexp_full_match(sensor_id, '[+-]?[0-9]+') THEN TRY_CAST(sensor_id AS INTEGER) END AS k,
+         reading_timestamp AS t, reading_value AS v
+  FROM reading_feed WHERE reading_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY k, t ORDER BY source_partition DESC, source_offset DESC) = 1),
+b AS (SELECT a.*, f.t AS before_ts, f.v AS before_value FROM a ASOF LEFT JOIN f ON a.k = f.k AND a.alert_ts >= f.t)
+SELECT b."partition", b."offset", b.sensor_id, b.alert_ts, b.before_ts, b.before_value,
+       f.t AS after_ts, f.v AS after_value
+FROM b ASOF LEFT JOIN f ON b.k = f.k AND b.alert_ts < f.t
+"""

@@ -11,6 +11,8 @@ nothing a reader sees, and compaction later keeps one row per point.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +81,22 @@ def append_to_store(rows: DataFrame, store_path: str, writer: str = "main") -> N
     )
 
 
+def write_changed_points(points: DataFrame, store_path: str, writer: str = "main") -> None:
+    """Append the points that the store does not show yet, as one newer batch.
+
+    Running it again with the same points writes nothing.  Only the measurements
+    of ``points`` are read from the store.
+    """
+    spark = points.sparkSession
+    measurements = [row.measurement for row in points.select("measurement").distinct().collect()]
+    stored = latest_points(read_store(spark, store_path).where(F.col("measurement").isin(measurements)))
+    columns = [*POINT_KEY, "value_double", "value_long"]
+    same = reduce(and_, [points[name].eqNullSafe(stored[name]) for name in columns])
+    changed = points.join(stored, same, "left_anti")
+    if not changed.isEmpty():
+        append_to_store(store_rows_from_points(changed, next_batch_id(spark, store_path), None, None), store_path, writer)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,15 @@ import pytest
 from compare import rows_match
 from sensorlake.plans import jobs, lookup, readings, store, topics
 
-TABLES = ["reading_feed", "reading_messages", "smoke_messages", "sensor_pressure", "points", "schema_registry"]
+TABLES = [
+    "reading_feed",
+    "reading_messages",
+    "smoke_messages",
+    "sensor_pressure",
+    "sensor_pressure_deleted",
+    "points",
+    "schema_registry",
+]
 
 CASES = {
     "temperature_points": (readings.temperature_points, readings.TEMPERATURE_POINTS_SQL),
@@ -57,6 +65,10 @@ CASES = {
     ),
     "sensor_health_daily": (readings.sensor_health_daily, readings.SENSOR_HEALTH_DAILY_SQL),
     "pressure_history": (lookup.pressure_history, lookup.PRESSURE_HISTORY_SQL),
+    "pressure_change_points": (lookup.pressure_change_points, lookup.PRESSURE_CHANGE_POINTS_SQL),
+    "readings_after_removal": (lookup.readings_after_removal, lookup.READINGS_AFTER_REMOVAL_SQL),
+    "sensor_hourly_overview": (store.sensor_hourly_overview, store.SENSOR_HOURLY_OVERVIEW_SQL),
+    "smoke_alert_temperatures": (topics.smoke_alert_temperatures, topics.SMOKE_ALERT_TEMPERATURES_SQL),
 }
 
 
@@ -79,6 +91,8 @@ def tables(request, data_dir):
 def test_query_matches_sql(spark, tables, name):
     folder, con = tables
     query, sql = CASES[name]
+    if name == "smoke_alert_temperatures":
+        con.register("smoke_alerts", topics.smoke_alerts(spark, folder).toArrow())
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
     expected = result.fetchall()
