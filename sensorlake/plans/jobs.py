@@ -11,6 +11,7 @@ run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators.alerts import smoke_alerts
 from sensorlake.plans.readings import (
@@ -23,6 +24,7 @@ from sensorlake.operators.points import point_columns
 from sensorlake.plans.topics import reading_records, smoke_records
 from sensorlake.schemas import READING_FEED, TOPIC_RECORD
 from sensorlake.session import new_work_dir
+from sensorlake.sinks.line_protocol import folder_transport
 from sensorlake.sinks.point_store import latest_points, read_store
 from sensorlake.sources.pressure import pressure_table, read_schema_registry
 from sensorlake.sources.tables import stream_table
@@ -114,6 +116,27 @@ def telemetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_view(spark, paths.store)
 
 
+def telemetry_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service sending live: points of both topics go out as line protocol.
+
+    The chunks are kept as files in place of a database; the result is each line
+    in them, with its measurement.
+    """
+    paths = _paths(spark, "telemetry_lines_job")
+    received = f"{paths.store}-received"
+    jobs.run_telemetry_job(
+        reading_records(spark, tables_dir, streaming=True),
+        smoke_records(spark, tables_dir, streaming=True),
+        lambda: read_schema_registry(spark, tables_dir),
+        _pressure_loader(spark, tables_dir),
+        paths,
+        available_now=True,
+        write=jobs.to_database(folder_transport(received), f"{paths.store}-rejects"),
+    )
+    lines = spark.read.schema("line string").text(received).distinct()
+    return lines.select(F.regexp_extract("line", "^[^, ]+", 0).alias("measurement"), "line")
+
+
 def telemetry_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole service as one batch over the landed topics (a backfill)."""
     paths = _paths(spark, "telemetry_backfill")

@@ -10,8 +10,11 @@ output with the reason, and lines plus rejects cover every point once.
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 from collections.abc import Callable, Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from sensorlake.functions.timefn import epoch_ms
 from sensorlake.session import new_work_dir
 
 MAX_CHUNK = 1000
+REJECT_COLUMNS = ["measurement", "sensor", "time", "field", "value_double", "value_long", "reason"]
 
 
 def _reason():
@@ -38,22 +42,19 @@ def with_reject_reason(points: DataFrame) -> DataFrame:
 
 def line_protocol_rejects(points: DataFrame) -> DataFrame:
     """Points that cannot be written as lines, with the first reason that applies."""
-    return with_reject_reason(points).where(F.col("reason").isNotNull()).select(
-        "measurement", "sensor", "time", "field", "value_double", "value_long", "reason"
-    )
+    return with_reject_reason(points).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def escape_tag(text):
     return F.regexp_replace(text, "([ ,=])", "\\\\$1")
 
 
-def line_protocol_lines(points: DataFrame) -> DataFrame:
-    """One ``line`` per writable point, with the point's key columns."""
-    writable = with_reject_reason(points).where(F.col("reason").isNull())
-    writable = with_double_text(
-        writable.withColumn(
-            "finite_double", F.when(F.col("value_long").isNull(), F.col("value_double"))
-        ),
+def with_lines(points: DataFrame) -> DataFrame:
+    """All points with their ``line``, or the ``reason`` why they have none."""
+    judged = with_reject_reason(points)
+    writable = F.col("reason").isNull()
+    judged = with_double_text(
+        judged.withColumn("finite_double", F.when(writable & F.col("value_long").isNull(), F.col("value_double"))),
         "finite_double",
         "double_text",
     )
@@ -74,7 +75,12 @@ def line_protocol_lines(points: DataFrame) -> DataFrame:
         F.lit(" "),
         epoch_ms(F.col("time")).cast("string"),
     )
-    return writable.select("measurement", "sensor", "time", "field", line.alias("line"))
+    return judged.select(*points.columns, "reason", F.when(writable, line).alias("line"))
+
+
+def line_protocol_lines(points: DataFrame) -> DataFrame:
+    """One ``line`` per writable point, with the point's key columns."""
+    return with_lines(points.where(_reason().isNull())).select("measurement", "sensor", "time", "field", "line")
 
 
 def write_lines_gzip(lines: DataFrame, path: str) -> None:
@@ -89,17 +95,19 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def export_lines(points: DataFrame, lines_path: str, rejects_path: str) -> DataFrame:
     """Write every point either as a line or as a reject; returns the lines with their keys.
 
-    Both outputs come from one copy of the points, so a point that changes in
-    the meantime is neither missing from both nor in both.
+    Lines are worked out once, by many tasks, and saved beside their points.  Both
+    outputs come from that copy, so a point that changes in the meantime is neither
+    missing from both nor in both.
     """
     spark = points.sparkSession
     copy = f"{new_work_dir(spark, 'exported_points')}/points"
-    points.write.parquet(copy)
-    points = spark.read.schema(points.schema).parquet(copy)
-    lines = line_protocol_lines(points)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with_lines(points.repartition(tasks)).write.parquet(copy)
+    saved = spark.read.parquet(copy)
+    lines = saved.where(F.col("reason").isNull())
     write_lines_gzip(lines, lines_path)
-    write_rejects(line_protocol_rejects(points), rejects_path)
-    return lines
+    write_rejects(saved.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), rejects_path)
+    return lines.select("measurement", "sensor", "time", "field", "line")
 
 
 def send_lines(
@@ -130,3 +138,46 @@ def send_lines(
             send(chunk)
 
     lines.select("line").foreachPartition(send_partition)
+
+
+def send_lines_in_order(
+    lines: DataFrame,
+    make_transport: Callable[[], Callable[[bytes], None]],
+    order: tuple[str, ...] = ("partition", "offset"),
+    chunk_size: int = MAX_CHUNK,
+) -> None:
+    """Send lines as gzip chunks, those of one measurement, sensor and time in ``order``.
+
+    The database keeps the last line it receives for a point, so lines that
+    overwrite each other go through one task.  Other lines spread freely, also
+    those of a busy sensor.  ``make_transport`` is as for ``send_lines``, but its
+    function gets the compressed text of a chunk.
+    """
+    point = ["measurement", "sensor", "time"]
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def make_compressed() -> Callable[[list[str]], None]:
+        send = make_transport()
+        return lambda chunk: send(gzip.compress("\n".join(chunk).encode(), mtime=0))
+
+    send_lines(lines.repartition(tasks, *point).sortWithinPartitions(*point, *order), make_compressed, chunk_size)
+
+
+def folder_transport(folder: str) -> Callable[[], Callable[[bytes], None]]:
+    """A transport that keeps every chunk as a file, for dry runs and archives.
+
+    Files are named by their content: a chunk that is sent again is kept once.
+    ``folder`` is a path or URI that executors can write to.
+    """
+
+    def make() -> Callable[[bytes], None]:
+        system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path)
+
+        def send(chunk: bytes) -> None:
+            with system.open_output_stream(f"{path}/{hashlib.sha256(chunk).hexdigest()}.gz", compression=None) as file:
+                file.write(chunk)
+
+        return send
+
+    return make

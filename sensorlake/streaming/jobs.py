@@ -29,6 +29,7 @@ from sensorlake.operators.alerts import smoke_alerts
 from sensorlake.operators.frames import decode_records, decoded_readings, quarantine
 from sensorlake.operators.lookup import join_pressure
 from sensorlake.operators.points import pressure_points, smoke_points, temperature_points
+from sensorlake.sinks.line_protocol import REJECT_COLUMNS, send_lines_in_order, with_lines
 from sensorlake.sinks.point_store import append_to_store, store_rows_from_points
 from sensorlake.sources.topics import smoke_messages
 from sensorlake.streaming.event_time import alerts_event_time
@@ -62,6 +63,38 @@ def start_batch_query(
     return writer.start()
 
 
+#: Takes a batch's points, with their record's partition and offset, and the name of the job.
+WritePoints = Callable[[DataFrame, str], None]
+
+
+def to_store(paths: JobPaths, generation: int = 0) -> WritePoints:
+    """Write points to the job's point store."""
+
+    def write(points: DataFrame, writer: str) -> None:
+        append_to_store(store_rows_from_points(points, generation, "partition", "offset"), paths.store, writer)
+
+    return write
+
+
+def to_database(make_transport: Callable[[], Callable[[bytes], None]], rejects: str) -> WritePoints:
+    """Send points to the time-series database as line protocol, in gzip chunks.
+
+    A failed send fails the batch, which is then sent again as a whole.  Points
+    that have no line go to the ``rejects`` table with the reason, each once.
+    """
+
+    def write(points: DataFrame, writer: str) -> None:
+        judged = with_lines(points).persist()
+        try:
+            send_lines_in_order(judged.where("reason is null"), make_transport)
+            rejected = judged.where("reason is not null").select(*RECORD_POSITION, *REJECT_COLUMNS)
+            append_new_records(rejected, f"{rejects.rstrip('/')}/{writer}", more_keys=("measurement",))
+        finally:
+            judged.unpersist()
+
+    return write
+
+
 def readings_batch_handler(
     paths: JobPaths,
     writer_schemas: Callable[[], dict[int, str]],
@@ -70,9 +103,12 @@ def readings_batch_handler(
     pressure_table: Callable[[], DataFrame] | None = None,
     generation: int = 0,
     max_broadcast_rows: int = 2_000_000,
+    write: WritePoints | None = None,
 ):
     """The per-batch work of the readings job, on records as they arrived.
 
+    Points go to the job's store, or to ``write`` if given.
+
     ``writer_schemas`` and ``pressure_table`` are called once per batch: a
     schema registered while the job runs decodes from the next batch on,
     and table changes count from there too.  A failed read fails the batch, which is retried from
@@ -93,9 +129,7 @@ def readings_batch_handler(
                 points = outputs[0]
                 for more in outputs[1:]:
                     points = points.unionByName(more)
-                append_to_store(
-                    store_rows_from_points(points, generation, "partition", "offset"), paths.store, "readings"
-                )
+                (write or to_store(paths, generation))(points, "readings")
             append_new_records(quarantine(decoded), paths.quarantine)
         finally:
             decoded.unpersist()
@@ -108,11 +142,11 @@ def smoke_alert_stream(records: DataFrame) -> DataFrame:
     return alerts_event_time(smoke_alerts(smoke_messages(records)))
 
 
-def smoke_batch_handler(paths: JobPaths, generation: int = 0):
+def smoke_batch_handler(paths: JobPaths, generation: int = 0, write: WritePoints | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = batch.dropDuplicates(RECORD_POSITION)
         points = smoke_points(alerts, carry=RECORD_POSITION)
-        append_to_store(store_rows_from_points(points, generation, "partition", "offset"), paths.store, "smoke")
+        (write or to_store(paths, generation))(points, "smoke")
 
     return handle
 
@@ -127,10 +161,11 @@ def start_readings_job(
     available_now: bool = False,
     generation: int = 0,
     name: str = "readings_points",
+    write: WritePoints | None = None,
 ) -> StreamingQuery:
     """Start the readings query (temperature and/or pressure points)."""
     handle = readings_batch_handler(
-        paths, writer_schemas, temperature=temperature, pressure_table=pressure_table, generation=generation
+        paths, writer_schemas, temperature=temperature, pressure_table=pressure_table, generation=generation, write=write
     )
     return start_batch_query(records, handle, f"{paths.checkpoints}/readings", available_now, name)
 
@@ -142,10 +177,11 @@ def start_smoke_job(
     available_now: bool = False,
     generation: int = 0,
     name: str = "smoke_points",
+    write: WritePoints | None = None,
 ) -> StreamingQuery:
     """Start the smoke query: one alert point per smoke message."""
     stream = smoke_alert_stream(records)
-    return start_batch_query(stream, smoke_batch_handler(paths, generation), f"{paths.checkpoints}/smoke", available_now, name)
+    return start_batch_query(stream, smoke_batch_handler(paths, generation, write), f"{paths.checkpoints}/smoke", available_now, name)
 
 
 def run_telemetry_job(
@@ -157,12 +193,14 @@ def run_telemetry_job(
     *,
     available_now: bool = False,
     generation: int = 0,
+    write: WritePoints | None = None,
 ) -> None:
     """The whole service: start both queries and wait on them.
 
     One read and decode of each readings batch feeds temperature and
     pressure points; smoke messages run as a second query.  With
     ``available_now`` both stop once the input present at start is consumed.
+    Points go to the store, or to ``write`` if given (see ``to_database``).
     """
     queries = [
         start_readings_job(
@@ -172,8 +210,9 @@ def run_telemetry_job(
             pressure_table=pressure_table,
             available_now=available_now,
             generation=generation,
+            write=write,
         ),
-        start_smoke_job(smoke_records, paths, available_now=available_now, generation=generation),
+        start_smoke_job(smoke_records, paths, available_now=available_now, generation=generation, write=write),
     ]
     try:
         # Waiting raises a query's error, so neither runs on without the other.

@@ -30,10 +30,14 @@ def append_new_records(
     partition_col: str = "partition",
     offset_col: str = "offset",
     partition_by: list[str] | None = None,
+    more_keys: tuple[str, ...] = (),
 ) -> None:
-    """Append rows of ``batch`` whose (partition, offset) key is not in ``target``."""
+    """Append rows of ``batch`` whose (partition, offset) key is not in ``target``.
+
+    ``more_keys`` names further columns, never null, that tell rows of one record apart.
+    """
     spark: SparkSession = batch.sparkSession
-    key = [partition_col, offset_col]
+    key = [partition_col, offset_col, *more_keys]
     rows = batch.dropDuplicates(key)
     if _exists(spark, target):
         ranges = rows.groupBy(partition_col).agg(

@@ -4,6 +4,7 @@ watermarked windows and replay-safe landing."""
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -229,3 +230,60 @@ def test_points_added_during_compaction_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(point_store, "append_to_store", append_with_company)
     point_store.compact_store(spark, store)
     assert sorted(row.value_double for row in point_store.read_store(spark, store).collect()) == [1.0, 2.0]
+
+
+def test_live_lines_survive_a_failing_database_and_keep_their_order(spark, tmp_path):
+    from sensorlake.operators.points import temperature_points
+    from sensorlake.sinks.line_protocol import folder_transport
+
+    folder, received = str(tmp_path / "feed"), str(tmp_path / "received")
+    # Made-up readings: four writes of one point, a busy sensor, and one value without a line.
+    rows = [("7", 1_000, float(k), k) for k in range(4)] + [("4242", 5_000 + k, 1.0, 10 + k) for k in range(2_500)] + [("7", 2_000, float("nan"), 9_000)]
+    _write_batches(spark, folder, [rows, [("8", 1_000, 3.0, 9_001)]])
+    broken = tmp_path / "broken"
+    broken.touch()
+
+    def flaky():
+        send = folder_transport(received)()
+
+        def deliver(chunk):
+            send(chunk)
+            if os.path.exists(broken):
+                raise ConnectionError("made-up outage")
+
+        return deliver
+
+    write = jobs.to_database(flaky, str(tmp_path / "rejects"))
+
+    def handle(batch, batch_id):
+        readings = batch.withColumnsRenamed({"source_partition": "partition", "source_offset": "offset"})
+        write(temperature_points(readings, carry=jobs.RECORD_POSITION), "readings")
+
+    def run():
+        jobs.start_batch_query(_stream(spark, folder), handle, str(tmp_path / "checkpoint"), True, "lines").awaitTermination()
+
+    with pytest.raises(Exception, match="made-up outage"):
+        run()
+    broken.unlink()
+    run()
+    chunks = [gzip.decompress(file.read_bytes()).decode().split("\n") for file in (tmp_path / "received").iterdir()]
+    assert max(map(len, chunks)) <= 1_000 and len({line for chunk in chunks for line in chunk}) == 4 + 2_500 + 1
+    (ordered,) = [[line for line in chunk if line.endswith(" 1000") and "=7 " in line] for chunk in chunks if any("=7 " in line for line in chunk)]
+    assert ordered == [f"temperature_readings,sensor=7 temperature={k}.0 1000" for k in range(4)]
+    assert [(row.offset, row.reason) for row in spark.read.parquet(f"{tmp_path}/rejects/readings").collect()] == [(9_000, "non_finite")]
+
+
+def test_live_lines_are_the_lines_of_the_points(spark, sf001):
+    from sensorlake.plans.jobs import telemetry_lines_job
+    from sensorlake.sources.tables import read_table
+    from sensorlake.operators.points import pressure_points, smoke_points, temperature_points
+    from sensorlake.operators.lookup import join_pressure
+    from sensorlake.plans.topics import decode_readings, smoke_alerts
+    from sensorlake.sinks.line_protocol import line_protocol_lines
+
+    readings = decode_readings(spark, sf001)
+    points = temperature_points(readings, ()).union(pressure_points(join_pressure(readings, read_table(spark, sf001, "sensor_pressure")), ()))
+    points = points.union(smoke_points(smoke_alerts(spark, sf001), ()))
+    expected = {(row.measurement, row.line) for row in line_protocol_lines(points).collect()}
+    got = [tuple(row) for row in telemetry_lines_job(spark, sf001).collect()]
+    assert set(got) == expected and len(got) == len(expected)
