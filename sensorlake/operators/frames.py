@@ -61,8 +61,8 @@ def decode_records(
     )
 
 
-def decoded_readings(decoded: DataFrame, strict: bool = False) -> DataFrame:
-    """The readings of decodable records: six fields, partition, offset, arrival.
+def decoded_readings(decoded: DataFrame, strict: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
+    """The readings of decodable records: six fields, partition, offset, arrival, and ``more`` columns.
 
     In strict mode the first undecodable record fails the job (and a
     streaming batch, which is then retried); otherwise such records are
@@ -80,7 +80,7 @@ def decoded_readings(decoded: DataFrame, strict: bool = False) -> DataFrame:
             )
         )
         decoded = decoded.where(F.when(F.col("status") != OK, failure).otherwise(F.lit(True)))
-    return decoded.where(F.col("status") == OK).select(*DECODED_READING_COLUMNS)
+    return decoded.where(F.col("status") == OK).select(*DECODED_READING_COLUMNS, *more)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

@@ -22,15 +22,16 @@ from sensorlake.plans.readings import (
 from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
 from sensorlake.operators.points import point_columns
 from sensorlake.plans.topics import reading_records, smoke_records
-from sensorlake.schemas import READING_FEED, TOPIC_RECORD
+from sensorlake.schemas import DECODED_READING_COLUMNS, READING_FEED, TOPIC_RECORD
 from sensorlake.session import new_work_dir
 from sensorlake.sinks.line_protocol import folder_transport
 from sensorlake.sinks.point_store import latest_points, read_store
 from sensorlake.sources.pressure import pressure_table, read_schema_registry
-from sensorlake.sources.tables import stream_table
-from sensorlake.sources.topics import smoke_messages
+from sensorlake.sources.tables import read_table, stream_table
+from sensorlake.sources.topics import READINGS_TOPIC, read_topic, smoke_messages
 from sensorlake.streaming import jobs
 from sensorlake.streaming import event_time
+from sensorlake.streaming.rollout import WriterSchema, land_during_rollout
 from sensorlake.streaming.windows import streaming_session_means, streaming_window_means
 
 
@@ -168,6 +169,34 @@ def land_decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(landed).drop("date")
 
 
+def _upgraded_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+    return read_topic(spark, READINGS_TOPIC, tables_dir=tables_dir, table="upgraded_messages", streaming=streaming)
+
+
+def schema_rollout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land readings from producers that upgrade before their schemas are registered.
+
+    The stream runs while only the first schemas are known.  Once the later ones
+    are registered, the job goes on where it stopped and empties the quarantine.
+    """
+    paths = _paths(spark, "schema_rollout_job")
+    landed = f"{paths.store}-landed"
+    registry = {key: WriterSchema(schema) for key, schema in read_schema_registry(spark, tables_dir).items()}
+    updates = read_table(spark, tables_dir, "schema_updates").select("schema_id", "schema", "registered_at").collect()
+    for known in (registry, registry | {row.schema_id: WriterSchema(row.schema, row.registered_at) for row in updates}):
+        _await(
+            land_during_rollout(
+                _upgraded_records(spark, tables_dir, streaming=True),
+                lambda known=known: known,
+                landed,
+                paths.quarantine,
+                f"{paths.checkpoints}/rollout",
+                available_now=True,
+            )
+        )
+    return spark.read.parquet(landed).select(*DECODED_READING_COLUMNS, "schema_id", "recovered")
+
+
 # -- pass-through streams ------------------------------------------------------------
 
 
