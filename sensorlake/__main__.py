@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ def _parser() -> argparse.ArgumentParser:
     telemetry.add_argument("--registry-dir", required=True, help="folder holding schema_registry.parquet")
     telemetry.add_argument("--jdbc-url", required=True, help="database holding the pressure table")
     telemetry.add_argument("--pressure-table", default="sensor_pressure")
+    telemetry.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
+                           help="option of the database connection, such as user=... or driver=...; may repeat")
+    telemetry.add_argument("--jdbc-password-env", help="environment variable that holds the database password")
+    telemetry.add_argument("--jdbc-partitions", type=int, help="read the pressure table with this many connections")
+    telemetry.add_argument("--jdbc-key-bounds", type=int, nargs=2, metavar=("LOW", "HIGH"), help="range of sensor keys to split")
+    telemetry.add_argument("--generation", type=int, default=0, help="at least that of any backfill whose points may be rewritten")
     telemetry.add_argument("--store", required=True)
     telemetry.add_argument("--quarantine", required=True)
     telemetry.add_argument("--checkpoints", required=True)
@@ -59,12 +66,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     if args.command == "telemetry":
         paths = JobPaths(args.store, args.quarantine, args.checkpoints)
+        options = dict(option.split("=", 1) for option in args.jdbc_option)
+        if args.jdbc_password_env:
+            options["password"] = os.environ[args.jdbc_password_env]
         run_telemetry_job(
             read_topic(spark, args.readings_topic, bootstrap_servers=args.bootstrap_servers),
             read_topic(spark, args.smoke_topic, bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest"),
             lambda: read_schema_registry(spark, args.registry_dir),
-            lambda: pressure_table(spark, jdbc_url=args.jdbc_url, dbtable=args.pressure_table),
+            lambda: pressure_table(
+                spark,
+                jdbc_url=args.jdbc_url,
+                dbtable=args.pressure_table,
+                jdbc_properties=options,
+                num_partitions=args.jdbc_partitions,
+                key_bounds=args.jdbc_key_bounds,
+            ),
             paths,
+            generation=args.generation,
         )
     elif args.command == "backfill":
         from sensorlake.plans.topics import reading_records, smoke_records

@@ -56,6 +56,17 @@ def current_pressure(table: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_batch(table: DataFrame, readings: DataFrame, max_keys: int = 10_000) -> DataFrame:
+    """The rows of the lookup table that a micro-batch of readings can ask for.
+
+    The batch's keys become a filter that a database or a Parquet scan applies
+    itself, so a small batch does not fetch a large table.  A batch with more than
+    ``max_keys`` keys reads the table whole.
+    """
+    keys = readings.select(sensor_key(F.col("sensor_id")).alias("key")).where("key is not null").distinct().limit(max_keys + 1).collect()
+    return table if len(keys) > max_keys else table.where(F.col("sensor_id").isin([row.key for row in keys]))
+
+
 def _lookup_side(current: DataFrame, max_broadcast_rows: int) -> DataFrame:
     side = current.where(F.col("sensor_id").between(-(2**31), 2**31 - 1)).select(
         F.col("sensor_id").cast("int").alias("lk_key"),

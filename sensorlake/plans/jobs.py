@@ -19,7 +19,7 @@ from sensorlake.plans.readings import (
     WINDOW_AVERAGE_SLIDING_SQL,
     WINDOW_AVERAGE_TUMBLING_SQL,
 )
-from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure
+from sensorlake.operators.lookup import LOOKUP_COLUMNS, lookup_pressure, rows_of_batch
 from sensorlake.operators.points import point_columns
 from sensorlake.plans.topics import reading_records, smoke_records
 from sensorlake.schemas import DECODED_READING_COLUMNS, READING_FEED, TOPIC_RECORD
@@ -278,7 +278,7 @@ def streaming_lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame
         partition_col="source_partition",
         offset_col="source_offset",
         transform=lambda batch: lookup_pressure(
-            batch.dropDuplicates(["source_partition", "source_offset"]), load()
+            batch.dropDuplicates(["source_partition", "source_offset"]), rows_of_batch(load(), batch)
         ),
         available_now=True,
         name="streaming_lookup_pressure",

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.timefn import utc_day
 from sensorlake.operators.alerts import smoke_alerts
 from sensorlake.operators.frames import decode_records, decoded_readings, quarantine
-from sensorlake.operators.lookup import join_pressure
+from sensorlake.operators.lookup import join_pressure, rows_of_batch
 from sensorlake.operators.points import pressure_points, smoke_points, temperature_points
 from sensorlake.sinks.line_protocol import REJECT_COLUMNS, send_lines_in_order, with_lines
 from sensorlake.sinks.point_store import append_to_store, store_rows_from_points
@@ -123,7 +123,7 @@ def readings_batch_handler(
             if temperature:
                 outputs.append(temperature_points(readings, carry=RECORD_POSITION))
             if pressure_table is not None:
-                looked_up = join_pressure(readings, pressure_table(), max_broadcast_rows)
+                looked_up = join_pressure(readings, rows_of_batch(pressure_table(), readings), max_broadcast_rows)
                 outputs.append(pressure_points(looked_up, carry=RECORD_POSITION))
             if outputs:
                 points = outputs[0]

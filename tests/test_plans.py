@@ -46,3 +46,21 @@ def test_window_means_stay_in_the_jvm_and_read_only_needed_columns(spark, sf001)
 def test_sessions_and_lateness_have_no_python(spark, sf001):
     for df in [readings.window_average_session(spark, sf001), readings.late_readings(spark, sf001)]:
         assert not any(node in plan_text(df) for node in PYTHON_NODES)
+
+
+def test_a_batch_asks_the_lookup_table_for_its_own_keys(spark, sf001):
+    table = pressure_table(spark, tables_dir=sf001)
+    batch = spark.createDataFrame([("007",), ("7",), ("11",), ("x",), (None,)], "sensor_id string")
+    rows = lookup.rows_of_batch(table, batch)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(sensor_id, \[(7,11|11,7)\]\)", plan_text(rows))
+    assert {row.sensor_id for row in rows.collect()} == {7, 11}
+    assert lookup.rows_of_batch(table, batch, max_keys=1).count() == table.count()
+
+
+def test_alerts_pass_the_event_time_stream_unchanged_also_late_ones(spark, sf001):
+    from sensorlake.plans import jobs, topics
+
+    def rows(frame):
+        return sorted(map(str, frame.select("partition", "offset", "sensor_id", "count", "alert_ts").collect()))
+
+    assert rows(jobs.alerts_event_time(spark, sf001)) == rows(topics.smoke_alerts(spark, sf001))
