@@ -6,6 +6,8 @@ a line are ranked by how many lines have them at the same place.  The fixed toke
 of a template are in all of its lines, so they come before the values of its
 variable fields, and the lines of "Posted by * on *" agree in the first of them.
 A leaf can hold any number of templates, and the other lines in it hide none.
+Words count as variable fields only in lines that also hold a number, such as a date
+or a count: "There is a lot of * here" is how people write, not a template.
 
 Short lines, and lines with little besides numbers, are compared as they stand.
 
@@ -88,6 +90,8 @@ def _templates(lines: DataFrame, min_documents: int, depth: int, agreement: floa
         forms.join(ranked, "form").select("form", "tokens", "rest", F.explode(levels).alias("level"))
         .withColumn("kept", kept)
         .where((F.col("kept") >= agreement * after) & (F.col("kept") + leading >= agreement * F.size("tokens")))
+        # Words alone vary in any prose; next to a number they are fields of a template.
+        .where((F.col("kept") == after) | F.array_contains("tokens", VARIABLE))
         .select("form", "kept", template.alias("template"))
         .withColumn("key", F.xxhash64("template")),
         "line-templates",

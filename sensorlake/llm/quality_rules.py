@@ -102,8 +102,9 @@ def judge_documents(documents: DataFrame, trimmed: float = 0.25, false_rejects:
     windows; such documents are never kept and take no part in the estimates.
     Normal documents exceed the distance with a chance of ``false_rejects``.
     Groups of fewer than ``least_group`` documents are judged by the estimate of
-    their language.  If the language has fewer documents than that as well, they
-    have a null distance and are kept.
+    their language, and those of a language with fewer than that by the estimate of
+    all documents.  Only a table that is smaller as a whole has null distances, and
+    keeps what has not failed.
     """
     counts = text_statistics(documents.select("doc_id", "text", *_GROUP), *_GROUP)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -114,7 +115,13 @@ def judge_documents(documents: DataFrame, trimmed: float = 0.25, false_rejects:
     small = _joined(typical.select(*_GROUP).distinct(), shapes.select(*_GROUP), "left_anti")
     languages = _robust_shapes(typical.withColumn("source", F.lit(None).cast("string")), trimmed, least_group, steps)
     languages = languages.drop("source").withColumnRenamed("lang", "of_lang")
-    shapes = shapes.unionByName(small.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).drop("of_lang"))
+    same_language = F.col("lang").eqNullSafe(F.col("of_lang"))
+    shapes = shapes.unionByName(small.join(languages, same_language).drop("of_lang"))
+    rare = saved(small.join(languages, same_language, "left_anti"), "rare-languages")
+    if not rare.isEmpty():
+        whole = _robust_shapes(typical.withColumns({name: F.lit(None).cast("string") for name in _GROUP}), trimmed, least_group, steps)
+        whole = whole.drop(*_GROUP).withColumn("of_all", F.lit(True))  # one row
+        shapes = shapes.unionByName(rare.withColumn("of_all", F.lit(True)).join(whole, "of_all").drop("of_all"))
     judged = _distances(rows.withColumns({name: F.expr(value) for name, (value, _) in STATISTICS.items()}), shapes, "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -49,13 +49,15 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
 
     ``documents`` needs doc_id and text; other columns are ignored.  A null or
     empty text has no words and keeps an empty text.  Rows that share a doc_id
-    are judged alike and never remove each other's words.  Texts shorter than
+    are judged alike and never remove each other's words; rows without one count as
+    documents of their own after all others.  Texts shorter than
     ``size`` words stay whole.  ``kept_text`` is the words left, joined by one
     space, and ``kept_sha256`` the hash of its UTF-8 bytes.
     """
     if size < ANCHOR_WORDS:
         raise ValueError(f"a window needs at least {ANCHOR_WORDS} words")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    unnamed = F.lit(1 << 62) + F.monotonically_increasing_id()
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc_id"), F.col("text").cast("string").alias("text"))
     shards = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     removed = (
         texts.mapInArrow(lambda batches: _cut(batches, size, shards), _RUNS)
@@ -71,6 +73,7 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
             lambda batches: _keep(batches, size),
             "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string",
         )
+        .withColumn("doc_id", F.when(F.col("doc_id") < 1 << 62, F.col("doc_id")))
     )
 
 

@@ -32,6 +32,21 @@ def test_sentences_with_a_common_opening_stay(spark):
     assert template_lines(documents(spark, rows)).count() == 0
 
 
+def test_sentences_that_differ_in_one_word_stay_and_templates_go(spark):
+    """Against a plain rule: lines equal but for numbers, and for words beside a number."""
+    things = ["people.", "music.", "snow.", "work.", "fruit.", "noise.", "traffic.", "hope."]
+    lines = [
+        lambda k, thing: f"There is a lot of {thing}",
+        lambda k, thing: f"She told me that the {thing[:-1]} was gone by then",
+        lambda k, thing: f"Moved to the shelf {thing[:-1]} on day {k}",
+        lambda k, thing: "Sign up for our free weekly letter",
+        lambda k, thing: f"Page {k} of {k + 9} in this issue",
+    ]
+    rows = [(k, "\n".join(line(k, thing) for line in lines)) for k, thing in enumerate(things)]
+    found = {(row.doc_id, row.line) for row in template_lines(documents(spark, rows)).collect()}
+    assert found == {(k, line) for k in range(8) for line in (2, 3, 4)}
+
+
 def test_templates_are_found_among_other_lines_of_their_leaf(spark):
     rows = [(k, "Read more about our terms of use") for k in range(8)]
     rows += [(10 + k, f"Read more about {name} and {name} stories") for k, name in enumerate("abcdefgh")]

@@ -43,12 +43,12 @@ def test_outliers_are_rejected_within_their_group(spark):
     assert sum(got[k].kept for k in range(300)) >= 298
     assert not any(got[1_000 + k].kept for k in range(40))
     assert all(got[2_000 + k].kept for k in range(120))
-    assert got[3_000].kept and got[3_000].distance is None
+    assert got[3_000].distance is not None  # the only one in its language: judged by all documents
     assert got[3_001].base_failed and not got[3_001].kept
     assert got[3_002].base_failed and got[3_002].n_repeat_words == 120
 
 
-def test_small_sources_are_judged_by_their_language(spark):
+def test_small_sources_and_languages_are_judged_by_larger_groups(spark):
     rng = random.Random(9)
 
     def text(mark):
@@ -56,9 +56,11 @@ def test_small_sources_are_judged_by_their_language(spark):
 
     rows = [(k, text(""), "en", f"site {k % 60}") for k in range(300)]
     rows += [(1_000 + k, text("%%"), "en", f"site {k}") for k in range(20)]
+    rows += [(2_000 + k, text("%%" if k % 2 else ""), f"rare language {k}", None) for k in range(10)] * 2  # each row twice
     got = {row.doc_id: row for row in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
-    assert len(got) == len(rows)
+    assert len(got) == len(rows) - 10
     assert all(row.distance is not None for row in got.values())
+    assert all(got[2_000 + k].kept == (k % 2 == 0) for k in range(10))
     assert sum(got[k].kept for k in range(300)) >= 298
     assert not any(got[1_000 + k].kept for k in range(20))
 

@@ -41,6 +41,13 @@ def test_matches_brute_force_on_random_texts(spark):
         assert run(spark, rows, size) == brute_force(rows, size)
 
 
+def test_rows_without_an_id_come_last(spark):
+    passage = " ".join(f"w{k}" for k in range(13))
+    frame = spark.createDataFrame([(None, f"one {passage}"), (None, "y " * 20), (5, passage)], "doc_id long, text string")
+    got = sorted((row.doc_id or 0, row.n_words, row.n_removed) for row in drop_repeated_passages(frame).collect())
+    assert got == [(0, 14, 13), (0, 20, 0), (5, 13, 0)]
+
+
 def test_odd_texts(spark):
     passage = " ".join(f"w{k}" for k in range(13))
     rows = [
