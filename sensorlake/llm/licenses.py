@@ -84,7 +84,7 @@ ORDINARY = [
     "They agreed on a version of the story and published it in the spring.",
 ]
 FAMILIES = ["none", *TEMPLATES, "unknown"]
-#: Licence text without a known template needs this many words and this confidence.
+#: Licence text without a known template needs this many different words and this confidence.
 UNKNOWN_WORDS, UNKNOWN_CONFIDENCE = 10, 0.95
 BUCKETS = 1 << 15
 _GRAMS = (1, 2, 3)
@@ -281,7 +281,8 @@ def _scan(batches: Iterator[pa.RecordBatch], model: LicenseModel, least_similari
             if len(first):
                 joined = pa.array([" ".join(lines.slice(parts[at], size).to_pylist()) for at, size in zip(first, sizes)], pa.string())
                 judged = _judge(joined, model, templates, least_similarity)
-                unknown = (judged.words >= UNKNOWN_WORDS) & (judged.licence >= UNKNOWN_CONFIDENCE)
+                different = np.array([len(set(text.lower().split())) for text in joined.to_pylist()])
+                unknown = (different >= UNKNOWN_WORDS) & (judged.licence >= UNKNOWN_CONFIDENCE)
                 judged = judged._replace(family=np.where((judged.family == 0) & unknown, len(FAMILIES) - 1, judged.family))
                 found = np.flatnonzero(judged.family)
                 start = parts[first[found]]
