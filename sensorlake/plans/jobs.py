@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.alerts import smoke_alerts
 from sensorlake.plans.readings import (
     WINDOW_AVERAGE_SESSION_SQL,
     WINDOW_AVERAGE_SLIDING_SQL,
@@ -28,10 +27,13 @@ from sensorlake.sinks.line_protocol import folder_transport
 from sensorlake.sinks.point_store import latest_points, read_store
 from sensorlake.sources.pressure import pressure_table, read_schema_registry
 from sensorlake.sources.tables import read_table, stream_table
-from sensorlake.sources.topics import READINGS_TOPIC, read_topic, smoke_messages
+from sensorlake.sources.topics import READINGS_TOPIC, read_topic
 from sensorlake.streaming import jobs
 from sensorlake.streaming import event_time
+from sensorlake.streaming.landing import distinct_stream
+from sensorlake.streaming.means import latest_means, publish_to_folder, start_publishing_means
 from sensorlake.streaming.rollout import WriterSchema, land_during_rollout
+from sensorlake.streaming.silence import silence_alerts, watch_silent_sensors
 from sensorlake.streaming.windows import streaming_session_means, streaming_window_means
 
 
@@ -200,20 +202,19 @@ def schema_rollout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- pass-through streams ------------------------------------------------------------
 
 
+def _append(stream: DataFrame, target: str) -> DataFrame:
+    _await(jobs.append_stream_table(stream, target, f"{target}-checkpoint", available_now=True))
+    return stream.sparkSession.read.schema(stream.schema).parquet(target)
+
+
+def _land_distinct(stream: DataFrame, target: str, key: list[str]) -> DataFrame:
+    return _append(distinct_stream(stream, key), target)
+
+
 def readings_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings topic's records, each once, landed from the stream."""
     work = new_work_dir(spark, "readings_source")
-    query = jobs.land_stream(
-        reading_records(spark, tables_dir, streaming=True),
-        f"{work}/records",
-        f"{work}/checkpoint",
-        partition_col="partition",
-        offset_col="offset",
-        available_now=True,
-        name="readings_source",
-    )
-    _await(query)
-    return spark.read.parquet(f"{work}/records").select(*TOPIC_RECORD.fieldNames())
+    return _land_distinct(reading_records(spark, tables_dir, streaming=True), f"{work}/records", ["topic", "partition", "offset"])
 
 
 # Each distinct topic record once, all columns unchanged.
@@ -224,47 +225,22 @@ FROM reading_messages
 
 
 def readings_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings with event time declared pass through the stream unchanged."""
-    work = new_work_dir(spark, "readings_event_time")
-    query = jobs.land_stream(
-        readings_event_time_stream(spark, tables_dir),
-        f"{work}/readings",
-        f"{work}/checkpoint",
-        partition_col="source_partition",
-        offset_col="source_offset",
-        available_now=True,
-        name="readings_event_time",
-    )
-    _await(query)
-    return spark.read.parquet(f"{work}/readings").select(*READING_FEED.fieldNames())
-
+    """Readings with event time declared pass through the stream unchanged.
 
-def readings_event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed stream with reading_timestamp declared as event time (5-second bound)."""
-    return event_time.readings_event_time(feed_stream(spark, tables_dir))
+    Each reading is landed once first; a second stream declares the event time.
+    """
+    work = new_work_dir(spark, "readings_event_time")
+    _land_distinct(feed_stream(spark, tables_dir), f"{work}/distinct", ["source_partition", "source_offset"])
+    distinct = spark.readStream.schema(READING_FEED).parquet(f"{work}/distinct")
+    return _append(event_time.readings_event_time(distinct), f"{work}/readings")
 
 
 def alerts_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts with event time declared pass through the stream unchanged."""
+    """Alerts with event time declared pass through the stream unchanged, as readings do."""
     work = new_work_dir(spark, "alerts_event_time")
-    stream = alerts_event_time_stream(spark, tables_dir)
-    query = jobs.land_stream(
-        stream,
-        f"{work}/alerts",
-        f"{work}/checkpoint",
-        partition_col="partition",
-        offset_col="offset",
-        available_now=True,
-        name="alerts_event_time",
-    )
-    _await(query)
-    return spark.read.parquet(f"{work}/alerts")
-
-
-def alerts_event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Smoke alerts as a stream with alert_ts declared as event time (5-second bound)."""
-    messages = smoke_messages(smoke_records(spark, tables_dir, streaming=True))
-    return event_time.alerts_event_time(smoke_alerts(messages))
+    _land_distinct(smoke_records(spark, tables_dir, streaming=True), f"{work}/distinct", ["topic", "partition", "offset"])
+    distinct = spark.readStream.schema(TOPIC_RECORD).parquet(f"{work}/distinct")
+    return _append(jobs.smoke_alert_stream(distinct), f"{work}/alerts")
 
 
 def streaming_lookup_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,3 +321,51 @@ def downsample_to_point_store(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     _await(query)
     return _store_view(spark, paths.store)
+
+
+# -- means as readings, and silent sensors --------------------------------------------
+
+
+def publish_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish hourly means of the readings topic as readings, corrected when late ones come.
+
+    The output topic is kept as files; the result is the last mean per sensor and hour in it.
+    """
+    paths = _paths(spark, "publish_means_job")
+    published = f"{paths.store}-published"
+    schemas = read_schema_registry(spark, tables_dir)
+    queries = start_publishing_means(
+        reading_records(spark, tables_dir, streaming=True),
+        schemas,
+        publish_to_folder(published, "hourly-means"),
+        paths.quarantine,
+        paths.checkpoints,
+        available_now=True,
+    )
+    for query in queries:
+        _await(query)
+    return latest_means(spark.read.schema(TOPIC_RECORD).parquet(published), schemas)
+
+
+def silent_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors that sent nothing for more than 12 hours, and when they returned."""
+    work = new_work_dir(spark, "silent_sensors_job")
+    _await(
+        watch_silent_sensors(
+            feed_stream(spark, tables_dir), f"{work}/alerts", f"{work}/last_seen", f"{work}/checkpoint", available_now=True
+        )
+    )
+    return silence_alerts(spark, f"{work}/alerts")
+
+
+# Silences between neighbouring arrivals of a key, and those that still last at the end.
+SILENT_SENSORS_SQL = """
+SELECT CAST(k AS BIGINT) AS sensor_id, arrival_ts AS last_arrival, next_arrival AS resumed_at
+FROM (
+  SELECT k, arrival_ts, lead(arrival_ts) OVER (PARTITION BY k ORDER BY arrival_ts) AS next_arrival
+  FROM (
+    SELECT DISTINCT TRY_CAST(sensor_id AS INTEGER) AS k, arrival_ts
+    FROM reading_feed WHERE regexp_full_match(sensor_id, '[+-]?[0-9]+'))
+  WHERE k IS NOT NULL)
+WHERE coalesce(next_arrival, (SELECT max(arrival_ts) FROM reading_feed)) > arrival_ts + INTERVAL 12 HOUR
+"""

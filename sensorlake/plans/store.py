@@ -7,6 +7,8 @@ the session's shared folder first, so the landed table is never modified.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from sensorlake.sinks.point_store import (
     read_store,
     store_rows_from_points,
 )
+from sensorlake.sinks.retention import read_retained, summarise_before
 from sensorlake.sources.tables import read_table
 
 
@@ -139,6 +142,30 @@ POINT_STORE_COMPACTION_SQL = _latest_sql(
 )
 
 
+RETENTION_CUTOFF = dt.datetime(2026, 11, 22, tzinfo=dt.timezone.utc)
+
+
+def point_store_retention_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Replace old points in a copy of the store by hourly summaries and read it back."""
+    store = _import_store(spark, tables_dir, "point_store_retention_job")
+    summarise_before(spark, store, cutoff)
+    return read_retained(spark, store)
+
+
+POINT_STORE_RETENTION_SQL = f"""
+WITH p AS ({POINTS_LATEST_SQL})
+SELECT measurement, sensor, time, field, 'raw' AS resolution, value_double, value_long,
+       CAST(NULL AS BIGINT) AS points, CAST(NULL AS DOUBLE) AS lowest, CAST(NULL AS DOUBLE) AS highest
+FROM p WHERE time >= '{RETENTION_CUTOFF.isoformat()}'
+UNION ALL
+SELECT measurement, sensor, time_bucket(INTERVAL 1 HOUR, time) + INTERVAL 1 HOUR, field, 'hour',
+       avg(value_double), CAST(sum(value_long) AS BIGINT), count(*),
+       min(value_double) FILTER (NOT isnan(value_double)), max(value_double) FILTER (NOT isnan(value_double))
+FROM p WHERE time < '{RETENTION_CUTOFF.isoformat()}'
+GROUP BY measurement, sensor, time_bucket(INTERVAL 1 HOUR, time), field
+"""
+
+
 def write_points_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the latest points as gzip line-protocol files; the lines found in them."""
     folder = new_work_dir(spark, "write_points_lines")

@@ -48,7 +48,7 @@ class JobPaths:
 
 
 def start_batch_query(
-    stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str
+    stream: DataFrame, handle, checkpoint: str, available_now: bool, name: str, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query with its own checkpoint location.
 
@@ -58,6 +58,7 @@ def start_batch_query(
     if name in {query.name for query in stream.sparkSession.streams.active}:
         name = f"{name}-{uuid.uuid4().hex[:8]}"
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.outputMode(output_mode)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -24,6 +24,18 @@ from pyspark.sql import functions as F
 from sensorlake.sinks.point_store import _exists
 
 
+def distinct_stream(stream: DataFrame, key: list[str], copies_within: str = "7 days") -> DataFrame:
+    """The stream's records, each once, without reading what was written before.
+
+    Keys are remembered for ``copies_within`` after a record is processed.  The time
+    of processing, not that of the record, ends it: a record is never too late, and a
+    copy that comes later still than that is kept.  The stream can declare no other
+    event time.
+    """
+    seen = stream.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", copies_within)
+    return seen.dropDuplicatesWithinWatermark(key).drop("processed_at")
+
+
 def append_new_records(
     batch: DataFrame,
     target: str,

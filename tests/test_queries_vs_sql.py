@@ -68,6 +68,8 @@ CASES = {
     "pressure_change_points": (lookup.pressure_change_points, lookup.PRESSURE_CHANGE_POINTS_SQL),
     "readings_after_removal": (lookup.readings_after_removal, lookup.READINGS_AFTER_REMOVAL_SQL),
     "sensor_hourly_overview": (store.sensor_hourly_overview, store.SENSOR_HOURLY_OVERVIEW_SQL),
+    "point_store_retention_job": (store.point_store_retention_job, store.POINT_STORE_RETENTION_SQL),
+    "silent_sensors_job": (jobs.silent_sensors_job, jobs.SILENT_SENSORS_SQL),
     "smoke_alert_temperatures": (topics.smoke_alert_temperatures, topics.SMOKE_ALERT_TEMPERATURES_SQL),
 }
 
