@@ -41,7 +41,7 @@ def template_lines(
     texts = texts.where(F.col("value").rlike(r"\p{L}") | F.col("value").rlike(rf"(\S+\s+){{{min_tokens - 1}}}\S"))
     # Only lines with a digit or the mark itself have anything to generalise.
     variable = F.col("value").rlike(r"[0-9]|<\*>")
-    general = F.when(variable, F.transform("words", _general)).otherwise(F.col("words"))
+    general = F.when(variable, _general_words("value")).otherwise(F.col("words"))
     size = F.size("words")
     fixed = (_fixed(F.col("general")) >= agreement * size) & (_fixed(F.slice("general", depth + 1, size)) > 0)
     has_fields = (size >= min_tokens) & F.when(variable, fixed).otherwise(size > depth)
@@ -58,8 +58,8 @@ def template_lines(
         .where(F.col("documents") >= enough).select("leaf", "first_id"),
         "busy-leaves",
     )
-    tokens = F.when(F.col("has_fields"), F.transform("words", _general)).otherwise(F.col("words"))
-    inside = lines.join(busy, "leaf").withColumn("words", _words("value")).select("doc_id", "line", "leaf", "has_fields", "first_id", tokens.alias("tokens"))
+    tokens = F.when(F.col("has_fields"), _general_words("value")).otherwise(_words("value"))
+    inside = lines.join(busy, "leaf").select("doc_id", "line", "leaf", "has_fields", "first_id", tokens.alias("tokens"))
     inside = saved(inside.withColumn("form", F.xxhash64("tokens")), "leaf-lines")
     equal = inside.where("not has_fields").select("doc_id", "line", F.array_join("tokens", " ").alias("template"), "first_id")
     fielded = inside.where("has_fields").drop("first_id")
@@ -131,15 +131,15 @@ def drop_template_lines(documents: DataFrame, min_documents: int = 6, **options)
     )
 
 
-def _words(line: str):
+def _words(line):
     return F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"\s+")
 
 
-def _general(token):
-    """The token, or the variable mark for tokens that hold a digit."""
-    return F.when(token.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(token)
+def _general_words(line: str):
+    """The words, those that hold a digit replaced by the variable mark."""
+    return _words(F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", VARIABLE))
 
 
 def _fixed(tokens):
     """How many of the tokens are not variable."""
-    return F.size(F.filter(tokens, lambda token: token != VARIABLE))
+    return F.size(F.array_remove(tokens, VARIABLE))
