@@ -7,6 +7,7 @@ import random
 import struct
 from decimal import Decimal
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,6 +62,22 @@ def test_a_cut_body_never_decodes(record, cut):
     raise AssertionError("a truncated body decoded")
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(records, st.integers(0, 40)), max_size=30))
+def test_a_batch_reads_like_its_bodies_one_by_one(batch):
+    """Bodies cut short, on purpose, must not disturb their neighbours."""
+    encoder, resolver = avro.Encoder(SCHEMA_1), avro.Resolver(SCHEMA_1)
+    bodies = [body[: len(body) - cut // 4 if cut % 4 else None] for body, cut in ((encoder.encode(list(r)), cut) for r, cut in batch)]
+    side_by_side = resolver.decode_all(pa.array(bodies, pa.binary()))
+    for body, together in zip(bodies, side_by_side, strict=True):
+        try:
+            alone = resolver.decode(body)
+        except avro.AvroError:
+            alone = None
+        assert (alone is None) == (together is None)
+        assert alone is None or all(same(a, b) for a, b in zip(alone, together))
+
+
 def java_style(value: float) -> str:
     """Python's shortest repr re-spelled in line protocol's number format."""
     if value == 0:
