@@ -4,8 +4,10 @@ A long text is cut every ``part_chars`` characters, usually inside a token.  The
 state at a cut is the token across it: how far it reaches beyond the cut and how
 long it is.  Each part works out, without knowing its neighbours, which state at
 its end can follow which state at its start: a max-plus matrix of 0 (possible)
-and minus infinity.  Products of these matrices, taken along the document, leave
-exactly one state per cut, and then every part is encoded on its own.
+and minus infinity.  Products of these matrices leave exactly one state per cut,
+and then every part is encoded on its own.  The products form a tree: blocks of
+parts are multiplied in separate tasks, the blocks' products settle the states
+between blocks, and each block then settles the cuts inside it.
 
 This is exact for byte-pair models because of two facts.  A sequence of tokens is
 the encoding of its text if and only if each pair of neighbours is the encoding
@@ -16,7 +18,7 @@ other in no piece of the vocabulary, so most questions are settled within a word
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from sensorlake.llm.words import spans
 
 _PARTS = "row long, doc_id long, part int, before string, text string, after string"
 _NEVER = -np.inf
+#: Parts whose matrices are multiplied in one task.
+BLOCK_PARTS = 256
 #: Tokens decoded at once.
 SLICE_TOKENS = 1 << 19
 
@@ -104,11 +108,15 @@ def encode_documents(documents: DataFrame, model_path: str, part_chars: int = 8_
     whole = texts.where(short).select("doc_id", F.lit(0).alias("part"), F.lit(0).alias("first"), F.lit(0).alias("last"), led.alias("text"), F.lit("").alias("after"))
     long = texts.where(~short).withColumn("row", F.monotonically_increasing_id())
     parts = saved(long.mapInArrow(lambda batches: _cut(batches, model, part_chars), _PARTS).repartition("row", "part"), "text-parts")
-    states = (
-        parts.mapInArrow(lambda batches: _transfers(batches, model), "row long, part int, starts binary, matrix binary")
+    matrices = parts.mapInArrow(lambda batches: _transfers(batches, model), "row long, part int, starts binary, matrix binary")
+    matrices = saved(matrices.withColumn("block", F.floor(F.col("part") / BLOCK_PARTS).cast("int")), "part-matrices")
+    borders = (
+        matrices.groupBy("row", "block")
+        .applyInArrow(_combined, "row long, block int, starts binary, matrix binary")
         .groupBy("row")
-        .applyInArrow(_resolve, "row long, part int, first int, last int")
+        .applyInArrow(_block_borders, "row long, block int, entry int, exit int, beyond int")
     )
+    states = matrices.join(borders, ["row", "block"]).groupBy("row", "block").applyInArrow(_part_borders, "row long, part int, first int, last int")
     cut = parts.join(states, ["row", "part"]).select("doc_id", "part", "first", "last", "text", "after")
     return whole.union(cut).mapInArrow(lambda batches: _encode(batches, model), result)
 
@@ -203,7 +211,7 @@ def _transfers(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.R
         for row in batch.select(["before", "text", "after"]).to_pylist():
             states, matrix = transfer(tokenizer, row["before"], row["text"], row["after"])
             starts.append(np.array([beyond for beyond, _ in states], np.int32).tobytes())
-            matrices.append(matrix.astype(np.float32).tobytes())
+            matrices.append(_packed(matrix))
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("part"), pa.array(starts, pa.binary()), pa.array(matrices, pa.binary())],
             ["row", "part", "starts", "matrix"],
@@ -211,30 +219,65 @@ def _transfers(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.R
 
 
 def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Max-plus product: the best way through any state in between."""
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
+    """Max-plus product of matrices of 0 and minus infinity: is there a way through any state in between?"""
+    ways = (left == 0).astype(np.float32) @ (right == 0).astype(np.float32)
+    return np.where(ways > 0, 0, _NEVER)
 
 
-def _resolve(table: pa.Table) -> pa.Table:
-    """The state at every cut of one document, from its parts' matrices."""
-    table = table.sort_by("part")
+def _packed(matrix: np.ndarray) -> bytes:
+    """One bit per entry, set where it is 0."""
+    return np.packbits(matrix == 0).tobytes() + np.int32(matrix.shape[1]).tobytes()
+
+
+def _unpacked(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per row, how far the states at its start reach, and its matrix."""
     starts = [np.frombuffer(x, np.int32) for x in table.column("starts").to_pylist()]
-    matrices = [np.frombuffer(x, np.float32).reshape(len(own), -1) for x, own in zip(table.column("matrix").to_pylist(), starts)]
-    reached = [np.zeros((1, 1), np.float32)]
-    for matrix in matrices:
+    matrices = []
+    for own, packed in zip(starts, table.column("matrix").to_pylist()):
+        columns = int(np.frombuffer(packed[-4:], np.int32)[0])
+        bits = np.unpackbits(np.frombuffer(packed[:-4], np.uint8), count=len(own) * columns)
+        matrices.append(np.where(bits.reshape(len(own), columns) == 1, 0, _NEVER))
+    return starts, matrices
+
+
+def _combined(table: pa.Table) -> pa.Table:
+    """The matrix of a block: the product of its parts' matrices."""
+    table = table.sort_by("part")
+    _, matrices = _unpacked(table)
+    first = table.slice(0, 1)
+    product = pa.array([_packed(reduce(times, matrices))], pa.binary())
+    return first.select(["row", "block", "starts"]).append_column("matrix", product)
+
+
+def settled(matrices: list[np.ndarray], entry: int, leave: int) -> list[int]:
+    """The state at the start of each matrix, given the first one and the one after the last."""
+    reached = [np.where(np.arange(len(matrices[0])) == entry, 0, _NEVER)[None, :]]
+    for matrix in matrices[:-1]:
         reached.append(times(reached[-1], matrix))
-    onward = [np.zeros((1, 1), np.float32)]
+    onward = [np.where(np.arange(matrices[-1].shape[1]) == leave, 0, _NEVER)[:, None]]
     for matrix in reversed(matrices):
         onward.append(times(matrix, onward[-1]))
-    chosen = [int(own[np.argmax(a[0] + b[:, 0])]) for own, a, b in zip(starts, reached, reversed(onward))]
-    return pa.table(
-        {
-            "row": table.column("row"),
-            "part": table.column("part"),
-            "first": pa.array(chosen, pa.int32()),
-            "last": pa.array([*chosen[1:], 0], pa.int32()),
-        }
-    )
+    return [int(np.argmax(a[0] + b[:, 0])) for a, b in zip(reached, reversed(onward[1:]))]
+
+
+def _block_borders(table: pa.Table) -> pa.Table:
+    """The states at both ends of each block of a document, and how far the latter reaches."""
+    table = table.sort_by("block")
+    starts, matrices = _unpacked(table)
+    entry = settled(matrices, 0, 0)
+    beyond = [int(own[state]) for own, state in zip(starts, entry)]
+    columns = [pa.array(column, pa.int32()) for column in (entry, [*entry[1:], 0], [*beyond[1:], 0])]
+    return pa.table([table.column("row"), table.column("block"), *columns], ["row", "block", "entry", "exit", "beyond"])
+
+
+def _part_borders(table: pa.Table) -> pa.Table:
+    """How far the tokens at both ends of each part of a block reach beyond the cut."""
+    table = table.sort_by("part")
+    starts, matrices = _unpacked(table)
+    entry, leave, beyond = (table.column(name)[0].as_py() for name in ("entry", "exit", "beyond"))
+    first = [int(own[state]) for own, state in zip(starts, settled(matrices, entry, leave))]
+    columns = [pa.array(column, pa.int32()) for column in (first, [*first[1:], beyond])]
+    return pa.table([table.column("row"), table.column("part"), *columns], ["row", "part", "first", "last"])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from sensorlake.llm import sentencepiece_scan
 from sensorlake.llm.sentencepiece_scan import decoded, encode_documents
 
 
@@ -43,6 +44,14 @@ def test_odd_texts(spark, model_path):
     assert [row.token_ids for row in rows if row.doc_id < 2] == [[], []]
 
 
+def test_a_document_of_many_blocks(spark, model_path, monkeypatch):
+    monkeypatch.setattr(sentencepiece_scan, "BLOCK_PARTS", 3)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["the ", "token", "aaaa", "ization", " ", "0000", "ing"], k=n)) for n in (40, 400, 2_000)]
+    rows = check(spark, [*texts, "a" * 3_000], model_path, 64)
+    assert max(row.part for row in rows) > 9
+
+
 def test_long_rows_without_or_with_repeated_ids(spark, model_path):
     texts = [(None, "one long text " * 900), (None, "another text " * 1_000), (7, "some words here " * 800), (7, "some words here " * 800), (7, "and others " * 1_500)]
     rows = encode_documents(spark.createDataFrame(texts, "doc_id long, text string"), model_path).collect()
