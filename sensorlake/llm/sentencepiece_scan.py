@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2
 from sensorlake.llm.tables import saved
 from sensorlake.llm.words import spans
 
-_PARTS = "row long, doc_id long, part int, before string, text string, after string"
+_PARTS = "row long, doc_id long, part int, parts int, before string, text string, after string"
 _NEVER = -np.inf
 #: Parts whose matrices are multiplied in one task.
 BLOCK_PARTS = 256
@@ -108,15 +108,24 @@ def encode_documents(documents: DataFrame, model_path: str, part_chars: int = 8_
     whole = texts.where(short).select("doc_id", F.lit(0).alias("part"), F.lit(0).alias("first"), F.lit(0).alias("last"), led.alias("text"), F.lit("").alias("after"))
     long = texts.where(~short).withColumn("row", F.monotonically_increasing_id())
     parts = saved(long.mapInArrow(lambda batches: _cut(batches, model, part_chars), _PARTS).repartition("row", "part"), "text-parts")
-    matrices = parts.mapInArrow(lambda batches: _transfers(batches, model), "row long, part int, starts binary, matrix binary")
+    matrices = parts.mapInArrow(lambda batches: _transfers(batches, model), "row long, part int, parts int, starts binary, matrix binary")
     matrices = saved(matrices.withColumn("block", F.floor(F.col("part") / BLOCK_PARTS).cast("int")), "part-matrices")
     borders = (
-        matrices.groupBy("row", "block")
+        matrices.where(F.col("parts") > BLOCK_PARTS)
+        .groupBy("row", "block")
         .applyInArrow(_combined, "row long, block int, starts binary, matrix binary")
         .groupBy("row")
         .applyInArrow(_block_borders, "row long, block int, entry int, exit int, beyond int")
     )
-    states = matrices.join(borders, ["row", "block"]).groupBy("row", "block").applyInArrow(_part_borders, "row long, part int, first int, last int")
+    # The matrices are small but take long to multiply: keep every partition, however few bytes it has.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    states = (
+        matrices.repartition(tasks, "row", "block")
+        .join(borders, ["row", "block"], "left")
+        .fillna(0, ["entry", "exit", "beyond"])  # a text of one block has one state at either end
+        .groupBy("row", "block")
+        .applyInArrow(_part_borders, "row long, part int, first int, last int")
+    )
     cut = parts.join(states, ["row", "part"]).select("doc_id", "part", "first", "last", "text", "after")
     return whole.union(cut).mapInArrow(lambda batches: _encode(batches, model), result)
 
@@ -150,11 +159,12 @@ def _cut(batches: Iterator[pa.RecordBatch], model: bytes, size: int) -> Iterator
                     pa.array([row] * len(some), pa.int64()),
                     pa.array([doc_id] * len(some), pa.int64()),
                     pa.array(range(low, low + len(some)), pa.int32()),
+                    pa.array([len(cuts)] * len(some), pa.int32()),
                     pa.array([text[max(0, at - reach) : at] for at in some]),
                     pa.array([text[at : at + size] for at in some]),
                     pa.array([text[at + size : at + size + reach] for at in some]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "part", "before", "text", "after"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "part", "parts", "before", "text", "after"])
 
 
 def cut_states(tokenizer: Tokenizer, text: str, cut: int) -> list[tuple[int, int]]:
@@ -213,8 +223,8 @@ def _transfers(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.R
             starts.append(np.array([beyond for beyond, _ in states], np.int32).tobytes())
             matrices.append(_packed(matrix))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("part"), pa.array(starts, pa.binary()), pa.array(matrices, pa.binary())],
-            ["row", "part", "starts", "matrix"],
+            [*(batch.column(name) for name in ("row", "part", "parts")), pa.array(starts, pa.binary()), pa.array(matrices, pa.binary())],
+            ["row", "part", "parts", "starts", "matrix"],
         )
 
 
